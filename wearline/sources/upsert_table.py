@@ -1,0 +1,133 @@
+"""A Parquet table that takes inserts, updates and deletes without rewriting what it already holds.
+
+Each commit is a numbered folder of changed rows and counts once Spark has marked it complete. A commit
+that was interrupted is thus invisible, and one that is repeated is skipped, which is what gives restarted
+jobs their exactly-once results. Reads resolve the commits; now and then they are folded into a snapshot.
+A table has one writer at a time.
+"""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wearline.filesystem import Folder
+from wearline.functions.columns import quoted
+from wearline.operators.ordering import last_row
+
+_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+_VERSION = "_version"
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+class AppendTable:
+    """A table whose commits only add rows."""
+
+    _bookkeeping = f"{_VERSION} bigint"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_every: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.snapshot_every = snapshot_every
+        self._columns = [quoted(name) for name in StructType.fromDDL(schema).names]
+        self._stored_schema = StructType.fromDDL(f"{schema}, {self._bookkeeping}")
+        self._folder = Folder(spark, self.path)
+
+    def _live_folders(self) -> list[str]:
+        """The newest complete snapshot and the complete commits after it, newest first."""
+        live = []
+        for name in sorted(filter(_FOLDER_NAME.fullmatch, self._folder.entries()), reverse=True):
+            if self._folder.holds(f"{name}/_SUCCESS"):
+                live.append(name)
+                if name.endswith("snapshot"):
+                    break
+        return live
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        stored = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).to(self._stored_schema)
+        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version:012d}-{kind}")
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def version(self) -> int:
+        """The number of the newest commit; -1 for an empty table."""
+        live = self._live_folders()
+        return int(_FOLDER_NAME.fullmatch(live[0])[1]) if live else -1
+
+    def commit(self, changes: DataFrame, version: int | None = None) -> None:
+        """Store `changes` as the next commit, or as commit `version` unless that has been made already."""
+        newest = self.version()
+        version = newest + 1 if version is None else version
+        if version <= newest:
+            return
+        self._write(changes, version, "changes")
+        if len(self._live_folders()) > self.snapshot_every:
+            self.snapshot()
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one commit brought."""
+        return self._scan([f"{version:012d}-changes"]).selectExpr(*self._columns)
+
+    def log(self) -> DataFrame:
+        """Everything stored, including rows that later commits replaced. Reading it takes no shuffle."""
+        return self._scan(self._live_folders()).selectExpr(*self._columns)
+
+    def read(self, only: RowFilter | None = None) -> DataFrame:
+        """The table's current rows. `only` picks rows by their key before commits are resolved."""
+        live = self._live_folders()
+        stored = only(self._scan(live)) if only else self._scan(live)
+        return self._resolve(stored).selectExpr(*self._columns)
+
+    def snapshot(self) -> None:
+        """Fold the commits into one folder, so that reads open fewer files."""
+        live = self._live_folders()
+        if len(live) > 1:
+            self._write(self._resolve(self._scan(live)), self.version(), "snapshot")
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new read or restart needs. They are left for a retention policy to clear."""
+        oldest = min((name.partition("-")[0] for name in self._live_folders()), default="")
+        names = sorted(filter(_FOLDER_NAME.fullmatch, self._folder.entries()))
+        return [f"{self.path}/{name}" for name in names if name < oldest]
+
+
+class UpsertTable(AppendTable):
+    """A table of one row per `key`. The row with the largest `sequence` wins, then the newest commit."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], sequence: Sequence[str] = (), **options
+    ):
+        super().__init__(spark, path, schema, **options)
+        self.key = list(key)
+        self.sequence = list(sequence)
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        return last_row(stored, self.key, [*self.sequence, _VERSION])
+
+
+class GroupTable(AppendTable):
+    """A table in which a commit replaces all rows of the groups it names."""
+
+    _bookkeeping = f"{_VERSION} bigint, _is_marker boolean"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, group: Sequence[str], **options):
+        super().__init__(spark, path, schema, **options)
+        self.group = list(group)
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        replaced = stored.where("_is_marker").groupBy(*self.group).agg(F.max(_VERSION).alias("_replaced_in"))
+        rows = stored.where(F.col("_is_marker").isNull()).join(replaced, self.group, "left")
+        return rows.where(F.col("_replaced_in").isNull() | (F.col(_VERSION) >= F.col("_replaced_in")))
+
+    def replace(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:
+        """Commit `rows` as the whole new content of `groups`; a group without rows is emptied."""
+        markers = groups.select(*self.group, F.lit(True).alias("_is_marker"))
+        self.commit(rows.unionByName(markers, allowMissingColumns=True), version)
