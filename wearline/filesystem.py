@@ -19,3 +19,6 @@ class Folder:
 
     def holds(self, relative_path: str) -> bool:
         return self.file_system.exists(self._to_path(self.hadoop_path, relative_path))
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self.file_system.globStatus(self._to_path(self.hadoop_path, pattern)))

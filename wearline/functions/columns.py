@@ -22,6 +22,16 @@ def array_sql(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def unfused(sql: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Spark fuses a scan, a join and a projection into one method. With arithmetic on every channel that
+    method outgrows what the JVM will compile and runs five times slower. A projection that holds a lambda
+    is generated on its own instead, as many small methods.
+    """
+    return f"filter(array({sql}), item -> true)[0]"
+
+
 def require_columns(available: Iterable[str], wanted: Iterable[str], owner: str = "the table") -> None:
     """Raise `KeyError` for absent columns. Unlike Spark's resolver, this minds case."""
     known = set(available)
@@ -42,9 +52,17 @@ def aggregate_sql(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
     return df.groupBy(*keys).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in columns.items()))
 
 
-def row_per_channel(
-    df: DataFrame, keep: Sequence[str], channels: Sequence[str], value: str = "value"
-) -> DataFrame:
-    """Turn channel columns into rows of (`keep`..., channel, `value`); missing values keep their row."""
-    pairs = ", ".join(f"{text_literal(name)}, {quoted(name)}" for name in channels)
-    return df.selectExpr(*map(quoted, keep), f"stack({len(channels)}, {pairs}) AS (channel, {quoted(value)})")
+def row_per_cell(df: DataFrame, keep: Sequence[str], channels: Sequence[str], value: str = "value") -> DataFrame:
+    """Turn channel columns into rows of (`keep`..., `place`, `value`); missing values keep their row.
+
+    One aggregate over such rows compiles to far less code than one per column. Channels go by their place
+    because a number is a cheaper key than a name; `name_channels` restores the names afterwards.
+    """
+    cells = f"posexplode({array_sql(map(quoted, channels))}) AS (place, {quoted(value)})"
+    return df.selectExpr(*map(quoted, keep), cells)
+
+
+def name_channels(df: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Replace the column `place` of `row_per_cell` with `channel`."""
+    name = f"{array_sql(map(text_literal, channels))}[place] AS channel"
+    return df.selectExpr(*(name if column == "place" else quoted(column) for column in df.columns))

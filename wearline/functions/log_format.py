@@ -21,7 +21,7 @@ READABLE = (WELL_FORMED, PADDED)
 # Nearly every line looks like this: whole keys and plain decimals too short to overflow.
 _USUAL_LINE = (
     r"\A[ \t]*+[0-9]{1,15}+[ \t]++[0-9]{1,15}+"
-    rf"(?:[ \t]++-?+[0-9]{{1,300}}+\.?+[0-9]*+){{{len(CHANNELS)}}}+[ \t\r]*+\z"
+    rf"(?:[ \t]++-?+[0-9]{{1,99}}+\.?+[0-9]{{0,99}}+){{{len(CHANNELS)}}}+[ \t\r]*+\z"
 )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -37,27 +37,31 @@ def lifetime_drift(readings: DataFrame, cycles: int = 20) -> DataFrame:
     return drifts.selectExpr("*", "sqrt(aggregate(drift, 0D, (sum, x) -> sum + x * x)) AS drift_size")
 
 
-def _clearest_clustering(directions: DataFrame, counts: Sequence[int], seed: int) -> KMeansModel:
-    """The k-means model with the best silhouette."""
-
-    def silhouette(model: KMeansModel) -> float:
-        if np.count_nonzero(model.summary.clusterSizes) < 2:
-            return -1.0
-        return ClusteringEvaluator().evaluate(model.transform(directions))
-
-    return max((KMeans(k=count, seed=seed).fit(directions) for count in counts), key=silhouette)
-
-
-def _name_patterns(model: KMeansModel) -> list[tuple]:
-    """Number the clusters from the commonest, and name the sensors that set each apart from the others."""
-    centres, sizes = np.array(model.clusterCenters()), model.summary.clusterSizes
-    traits = centres - centres.mean(axis=0) if len(centres) > 1 else centres
+def _cluster(directions: DataFrame, counts: Sequence[int], seed: int) -> DataFrame:
+    """Add `prediction` from the k-means model with the best silhouette; all 0 if there is too little to divide."""
+    engines, different = directions.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("direction"))).first()
+    feasible = [count for count in counts if count < different]
+    if not feasible:
+        return directions.withColumn("prediction", F.lit(0))
+    vectors = directions.withColumn("features", array_to_vector("direction"))
+    with training_set(vectors, ENGINE, engines) as rows:
+        models = (KMeans(k=count, seed=seed, tol=1e-2).fit(rows) for count in feasible)
+        return max(models, key=lambda model: ClusteringEvaluator().evaluate(model.transform(rows))).transform(vectors)
+
+
+def _name_patterns(clustered: DataFrame) -> DataFrame:
+    """Number the few clusters from the commonest, and name the sensors that set each apart from the others."""
+    mean_direction = array_sql(f"avg(direction[{place}])" for place in range(len(SENSORS)))
+    clusters = aggregate_sql(clustered, ["prediction"], {"size": "count(*)", "centre": mean_direction}).collect()
+    clusters.sort(key=lambda cluster: (-cluster.size, cluster.prediction))
+    common = np.mean([cluster.centre for cluster in clusters], axis=0) if len(clusters) > 1 else 0.0
     patterns = []
-    for number, cluster in enumerate(sorted(range(len(centres)), key=lambda at: -sizes[at]), 1):
-        leading = np.argsort(-np.abs(traits[cluster]))[:_LEADING_SENSORS]
-        sensors = ", ".join(f"{SENSORS[at]} {'rises' if centres[cluster, at] > 0 else 'falls'}" for at in leading)
-        patterns.append((cluster, number, sensors, centres[cluster] / (np.linalg.norm(centres[cluster]) or 1.0)))
-    return patterns
+    for number, cluster in enumerate(clusters, 1):
+        centre = np.array(cluster.centre)
+        leading = np.argsort(-np.abs(centre - common))[:_LEADING_SENSORS]
+        sensors = ", ".join(f"{SENSORS[at]} {'rises' if centre[at] > 0 else 'falls'}" for at in leading)
+        patterns.append((cluster.prediction, number, sensors, centre / (np.linalg.norm(centre) or 1.0)))
+    return local_table(clustered.sparkSession, patterns, _PATTERN_DDL)
 
 
 def group_failure_patterns(
@@ -70,17 +74,9 @@ def group_failure_patterns(
     """
     engines = materialize(lifetime_drift(readings), "drifts")
     has_drifted = F.col("drift_size") > min_drift
-    directions = (
-        engines.where(has_drifted)
-        .withColumn("direction", F.expr("transform(drift, x -> x / drift_size)"))
-        .withColumn("features", array_to_vector("direction"))
-    )
-    clustered, patterns = directions.withColumn("prediction", F.lit(0)), []
-    if count := directions.count():
-        with training_set(directions, ENGINE, count) as rows:
-            model = _clearest_clustering(rows, counts, seed)
-            clustered, patterns = model.transform(directions), _name_patterns(model)
-    named = clustered.join(F.broadcast(local_table(readings.sparkSession, patterns, _PATTERN_DDL)), "prediction")
+    directions = engines.where(has_drifted).withColumn("direction", F.expr("transform(drift, x -> x / drift_size)"))
+    clustered = _cluster(directions, counts, seed)
+    named = clustered.join(F.broadcast(_name_patterns(clustered)), "prediction")
     cosine = "aggregate(zip_with(direction, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
     described = [*ENGINE, "last_cycle", "drift_size"]
     return named.selectExpr(*described, "pattern", "leading_sensors", f"{cosine} AS similarity").unionByName(

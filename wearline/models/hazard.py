@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import aggregate_sql, array_sql
 from wearline.models.newton import Points, Slope, maximize
-from wearline.operators.features import fill_missing
+from wearline.operators.features import pack_features
 from wearline.operators.life import add_rul
 from wearline.operators.lookups import few_rows, local_table, lookup
 from wearline.operators.ordering import last_row
 from wearline.operators.rolling import starts_run
-from wearline.operators.scaling import Scaler
+from wearline.operators.scaling import MISSING_AS_MEAN, Scaler
 from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, SUBSET
 from wearline.scratch import materialize, scratch_scope
 
 _RISK_SET = (*SUBSET, "cycle")
+_BLOCK_DDL = "subset string, cycle bigint, n_failed bigint, block binary"
 _TILT_DDL = "subset string, cycle bigint, n_failed bigint, log_weight double, mean array<double>, spread array<double>"
 _TERMS_DDL = "subset string, log_weight double, mean array<double>, spread array<double>"
 _SIZE = len(CHANNELS)
@@ -111,7 +112,7 @@ def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> D
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.column_stack([batch[name].to_numpy() for name in CHANNELS])
+            values = batch["z"].flatten().to_numpy().reshape(-1, _SIZE)
             labels = batch.select([*_RISK_SET, "n_failed"])
             starts = np.flatnonzero(starts_run(labels, _RISK_SET))
             blocks = pa.array([block.tobytes() for block in np.split(values, starts[1:])])
@@ -120,9 +121,7 @@ def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> D
     at_risk = lookup(z_scores, sizes, _RISK_SET, "inner")
     shard = F.pmod(F.xxhash64("unit"), F.ceil(F.col("n_at_risk") / block_rows))
     together = at_risk.repartition(*_RISK_SET, shard).sortWithinPartitions(*_RISK_SET)
-    return together.selectExpr(*_RISK_SET, "n_failed", *CHANNELS).mapInArrow(
-        pack, "subset string, cycle bigint, n_failed bigint, block binary"
-    )
+    return together.select(*_RISK_SET, "n_failed", "z").mapInArrow(pack, _BLOCK_DDL)
 
 
 def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int = 50_000) -> DataFrame:
@@ -135,11 +134,12 @@ def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int
     with scratch_scope(spark):
         distinct_cycles = last_row(readings, ENGINE_CYCLE, ["reading_id"])
         kept = materialize(add_rul(distinct_cycles, Groups.of(readings, ENGINE)), "kept-readings")
-        z_scores = fill_missing(Scaler.fit(kept).transform(kept))
+        z_scores = pack_features(Scaler.fit(kept).transform(kept, finish=MISSING_AS_MEAN), CHANNELS, "z")
         is_failure = F.col("rul") == 0
         sizes = kept.groupBy(*_RISK_SET).agg(F.count("*").alias("n_at_risk"), F.count_if(is_failure).alias("n_failed"))
         blocks = materialize(_pack_risk_sets(z_scores, sizes.where("n_failed > 0"), block_rows), "risk-sets")
-        totals = aggregate_sql(z_scores.where(is_failure), SUBSET, {"z": array_sql(f"sum({c})" for c in CHANNELS)})
+        sums = array_sql(f"sum(z[{place}])" for place in range(_SIZE))
+        totals = aggregate_sql(z_scores.where(is_failure), SUBSET, {"z": sums})
         at_failures = {row.subset: np.array(row.z) for row in few_rows(totals, "subsets")}
 
         def evaluate(coefs: Points) -> dict[str, Slope]:

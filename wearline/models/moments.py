@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearline.operators.rolling import FeatureBatch, FeatureScan
-from wearline.operators.scaling import EPSILON
+from wearline.operators.scaling import EPSILON, divisor
 
 MOMENTS_DDL = "n_rows bigint, means array<double>, products array<double>"
 _TASKS_PER_MERGE = 256
@@ -98,6 +98,15 @@ def merge_moments(parts: DataFrame, keys: Sequence[str], lanes: Sequence[str] =
     return parts.groupBy(*keys, *lanes).applyInArrow(merge, schema)
 
 
+def with_divisors(moments: DataFrame) -> DataFrame:
+    """Add the array `divisors`, as in `Moments.divisors`, to a table of moments."""
+
+    def of_variable(_, place):
+        return divisor(F.sqrt(F.col("products")[place * (F.size("means") + 1)] / F.col("n_rows")))
+
+    return moments.withColumn("divisors", F.transform("means", of_variable))
+
+
 def group_moments(scan: FeatureScan, keys: Sequence[str], names: Sequence[str], counts: str | None = None) -> DataFrame:
     """One row of `MOMENTS_DDL` per group, over the named features with 0 for missing values."""
     schema = StructType([*scan.fields(keys), *StructType.fromDDL(MOMENTS_DDL)])

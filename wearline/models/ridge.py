@@ -20,7 +20,6 @@ from wearline.models.linear import LinearModel
 from wearline.models.moments import Moments, group_moments, keyed_moments
 from wearline.operators.features import training_scan
 from wearline.operators.rolling import FeatureScan
-from wearline.operators.scaling import EPSILON
 from wearline.operators.skew import GroupsLike
 from wearline.schema import ENGINE, HISTORY_ORDER, MODEL_DDL, SUBSET
 
@@ -88,27 +87,6 @@ def train_rul_models(
     return fit_ridge(training_scan(histories, window, by, order), names, l2)
 
 
-def gram_matrix(histories: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Per subset, the upper triangle of product sums of the standardised features and the centred label.
-
-    The label takes the position after the last feature.
-    """
-    names = [*model_feature_names(window), "rul"]
-    size = len(names)
-
-    def divisor(position: str) -> str:
-        deviation = f"sqrt(products[{position} * {size + 1}] / n_rows)"
-        return f"if({position} < {size - 1} AND {deviation} > {EPSILON}, {deviation}, 1D)"
-
-    moments = group_moments(training_scan(histories, window), SUBSET, names)
-    cells = moments.selectExpr("*", "posexplode(products) AS (at, product)").selectExpr(
-        "*", f"CAST(at DIV {size} AS int) AS pos_a", f"at % {size} AS pos_b"
-    )
-    return cells.where("pos_a <= pos_b").selectExpr(
-        *SUBSET, "pos_a", "pos_b", "n_rows", f"product / {divisor('pos_a')} / {divisor('pos_b')} AS product_sum"
-    )
-
-
 def _validation_rmse(folds: Sequence[Moments], names: Sequence[str], l2: float) -> float | None:
     if len(folds) < 2:
         return None

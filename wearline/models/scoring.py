@@ -14,7 +14,7 @@ from wearline.functions.columns import array_sql, quoted, require_columns, text_
 from wearline.functions.feature_names import RollingFeature
 from wearline.models.linear import LinearModel, inspect_models
 from wearline.operators.feed import RECENCY, current_scan, recent_scan
-from wearline.operators.lookups import few_rows, lookup, rows_if_few
+from wearline.operators.lookups import lookup, rows_if_few
 from wearline.operators.rolling import FeatureBatch, FeatureScan
 from wearline.schema import ENGINE_CYCLE, SUBSET
 
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 
 def _names_in_use(models: DataFrame) -> list[str]:
-    names = models.select(F.explode("feature_names").alias("name")).distinct()
-    return sorted(row.name for row in few_rows(names, "different features"))
+    """These become columns, so they are few however many models share them."""
+    return sorted(name for (name,) in models.select(F.explode("feature_names")).distinct().collect())
 
 
 def add_predictions(

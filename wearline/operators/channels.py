@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import aggregate_sql, quoted, row_per_channel
+from wearline.functions.columns import aggregate_sql, name_channels, quoted, row_per_cell
 from wearline.operators.lookups import lookup
 from wearline.operators.ordering import add_running, running_sum
-from wearline.operators.scaling import EPSILON
+from wearline.operators.scaling import divisor
 from wearline.schema import CHANNELS, ENGINE, SUBSET
 from wearline.scratch import materialize
 
-SUBSET_CHANNEL = (*SUBSET, "channel")
+_SUBSET_CHANNEL = (*SUBSET, "place")
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -31,12 +31,13 @@ def channel_quantiles(
     lanes = readings.withColumn("_lane", F.floor(F.spark_partition_id() / 256))
     partial = aggregate_sql(lanes, [*SUBSET, "_lane"], {c: sketch.format(quoted(c), sketch_size) for c in channels})
     merged = aggregate_sql(
-        row_per_channel(partial, SUBSET, channels, "sketch"),
-        SUBSET_CHANNEL,
+        row_per_cell(partial, SUBSET, channels, "sketch"),
+        _SUBSET_CHANNEL,
         {"sketch": f"if(count(sketch) > 0, kll_merge_agg_double(sketch, {sketch_size}), NULL)"},
     )
     estimates = (f"kll_sketch_get_quantile_double(sketch, {q}D) AS {quoted(name)}" for name, q in quantiles.items())
-    return merged.selectExpr(*SUBSET_CHANNEL, "coalesce(kll_sketch_get_n_double(sketch), 0L) AS n_values", *estimates)
+    count = "coalesce(kll_sketch_get_n_double(sketch), 0L) AS n_values"
+    return name_channels(merged.selectExpr(*_SUBSET_CHANNEL, count, *estimates), channels)
 
 
 def wear_correlation(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -47,17 +48,18 @@ def wear_correlation(readings: DataFrame, channels: Sequence[str] = CHANNELS) ->
     """
     correlation = "-try_divide(covar_pop(value, cycle), stddev_pop(value) * stddev_pop(valued_cycle))"
     varies = "min(value) < max(value) AND min(valued_cycle) < max(valued_cycle)"
-    cells = row_per_channel(readings, (*ENGINE, "cycle"), channels)
+    cells = row_per_cell(readings, (*ENGINE, "cycle"), channels)
     per_engine = aggregate_sql(
         cells.withColumn("valued_cycle", F.when(F.col("value").isNotNull(), F.col("cycle"))),
-        (*ENGINE, "channel"),
+        (*ENGINE, "place"),
         {"corr": f"if({varies}, {correlation}, NULL)"},
     )
-    return per_engine.groupBy(*SUBSET_CHANNEL).agg(
+    means = per_engine.groupBy(*_SUBSET_CHANNEL).agg(
         F.count("corr").alias("n_engines"),
         F.avg("corr").alias("mean_corr"),
         F.avg(F.abs("corr")).alias("mean_abs_corr"),
     )
+    return name_channels(means, channels)
 
 
 def drift(train: DataFrame, service: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -69,8 +71,8 @@ def drift(train: DataFrame, service: DataFrame, channels: Sequence[str] = CHANNE
     wanted = [*SUBSET, *map(quoted, channels)]
     both = train.selectExpr(*wanted, "true AS is_train").union(service.selectExpr(*wanted, "false AS is_train"))
     counts = materialize(
-        row_per_channel(both, (*SUBSET, "is_train"), channels)
-        .groupBy(*SUBSET_CHANNEL, "value")
+        row_per_cell(both, (*SUBSET, "is_train"), channels)
+        .groupBy(*_SUBSET_CHANNEL, "value")
         .agg(
             F.expr("count(value) FILTER (WHERE is_train) AS in_train"),
             F.expr("count(value) FILTER (WHERE NOT is_train) AS in_service"),
@@ -78,7 +80,7 @@ def drift(train: DataFrame, service: DataFrame, channels: Sequence[str] = CHANNE
         "value-counts",
     )
     value = F.col("value")
-    totals = counts.groupBy(*SUBSET_CHANNEL).agg(
+    totals = counts.groupBy(*_SUBSET_CHANNEL).agg(
         F.sum("in_train").alias("n_train"),
         F.sum("in_service").alias("n_service"),
         # Sums are taken around the commonest training value, so a constant channel sums to exactly zero.
@@ -86,7 +88,7 @@ def drift(train: DataFrame, service: DataFrame, channels: Sequence[str] = CHANNE
     )
     cumulative = add_running(
         counts,
-        SUBSET_CHANNEL,
+        _SUBSET_CHANNEL,
         ["value"],
         train_so_far=running_sum(F.col("in_train")),
         service_so_far=running_sum(F.col("in_service")),
@@ -100,10 +102,11 @@ def drift(train: DataFrame, service: DataFrame, channels: Sequence[str] = CHANNE
     train_std = F.sqrt(F.abs(F.sum(offset * offset * share("in_train", "n_train")) - train_mean * train_mean))
     shift = F.sum(offset * share("in_service", "n_service")) - train_mean
     return (
-        lookup(cumulative, totals, SUBSET_CHANNEL)
-        .groupBy(*SUBSET_CHANNEL, "n_train", "n_service")
+        lookup(cumulative, totals, _SUBSET_CHANNEL)
+        .groupBy(*_SUBSET_CHANNEL, "n_train", "n_service")
         .agg(
-            (shift / F.when(train_std > EPSILON, train_std).otherwise(1.0)).alias("mean_shift"),
+            (shift / divisor(train_std)).alias("mean_shift"),
             F.max(F.abs(share("train_so_far", "n_train") - share("service_so_far", "n_service"))).alias("ks_distance"),
         )
+        .transform(name_channels, channels)
     )

@@ -14,7 +14,7 @@ from wearline.operators.rolling import FeatureScan
 from wearline.operators.skew import GroupsLike
 from wearline.schema import CHANNELS, ENGINE, HISTORY_ORDER
 
-_NAMES_KEY = "feature_names"
+NAMES_METADATA = "feature_names"
 
 
 def channel_columns(df: DataFrame) -> list[str]:
@@ -45,7 +45,7 @@ def fill_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def pack_features(df: DataFrame, columns: Sequence[str], name: str = "features") -> DataFrame:
     """Add numeric columns as one array that carries their names; see `feature_names_of`."""
     vector = F.expr(array_sql(map(quoted, columns))).cast("array<double>")
-    return df.select("*", vector.alias(name, metadata={_NAMES_KEY: list(columns)}))
+    return df.select("*", vector.alias(name, metadata={NAMES_METADATA: list(columns)}))
 
 
 def add_feature_vector(
@@ -59,7 +59,7 @@ def add_feature_vector(
 
 def feature_names_of(df: DataFrame, name: str = "features") -> list[str]:
     """The names behind the positions of a feature vector. They survive a round trip through Parquet."""
-    return list(df.schema[name].metadata[_NAMES_KEY])
+    return list(df.schema[name].metadata[NAMES_METADATA])
 
 
 def training_scan(

@@ -56,6 +56,12 @@ def starts_run(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def as_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    count, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 class FeatureBatch:
     """Some rows and, on demand, their features. Context rows only feed the frames of the others."""
 

@@ -5,18 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import aggregate_sql, array_sql, quoted, require_columns, text_literal
-from wearline.functions.feature_names import DEFAULT_WINDOW, model_feature_names
-from wearline.operators.features import fill_missing, pack_features, training_frame
+from wearline.functions.columns import (
+    array_sql,
+    name_channels,
+    quoted,
+    require_columns,
+    row_per_cell,
+    text_literal,
+    unfused,
+)
 from wearline.operators.lookups import compute_once, few_rows, lookup
-from wearline.schema import CHANNELS, READING_KEYS, SUBSET
-from wearline.scratch import materialize
+from wearline.schema import CHANNELS, SUBSET
 
 # A column whose deviation is no larger than this counts as constant and is divided by 1.
 EPSILON = 1e-12
+MISSING_AS_MEAN = "coalesce({z}, 0D)"
+
+
+def divisor(deviation: Column | str, epsilon: float = EPSILON) -> Column:
+    """What to divide by for a z-score."""
+    return F.when(F.abs(deviation) > epsilon, F.abs(deviation)).otherwise(1.0)
 
 
 def column_statistics(
@@ -25,14 +36,18 @@ def column_statistics(
     """One row per group and column (`channel`): counts, mean and population standard deviation."""
     require_columns(df.columns, columns)
     # Rounding in the running sums must not give a constant column a spread or move its mean.
-    summary = (
-        "struct({name} AS channel, count({x}) AS n_values, count(*) - count({x}) AS n_missing, "
-        "if(min({x}) = max({x}), min({x}), avg({x})) AS mean_value, "
-        "if(min({x}) = max({x}), 0D, stddev_pop({x})) AS std_value)"
+    is_flat = F.min("value") == F.max("value")
+    statistics = (
+        row_per_cell(df, keys, columns)
+        .groupBy(*keys, "place")
+        .agg(
+            F.count("value").alias("n_values"),
+            (F.count("*") - F.count("value")).alias("n_missing"),
+            F.when(is_flat, F.min("value")).otherwise(F.avg("value")).alias("mean_value"),
+            F.when(is_flat, 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
+        )
     )
-    summaries = array_sql(summary.format(name=text_literal(name), x=quoted(name)) for name in columns)
-    rows = aggregate_sql(df, keys, {"_columns": summaries}).select(*keys, F.inline("_columns"))
-    return rows.withColumn("is_constant", (F.col("std_value") <= epsilon).eqNullSafe(True))
+    return name_channels(statistics, columns).withColumn("is_constant", (F.col("std_value") <= epsilon).eqNullSafe(True))
 
 
 @dataclass(frozen=True)
@@ -56,34 +71,22 @@ class Scaler:
         columns = sorted(row.channel for row in few_rows(statistics.select("channel").distinct(), "scaled columns"))
         return cls(statistics, tuple(columns), tuple(keys), epsilon)
 
-    def parameters(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """Per group, the arrays `feature_names`, `x_mean` and `x_std`, the last being the divisor in use."""
+    def transform(self, df: DataFrame, columns: Sequence[str] | None = None, finish: str = "{z}") -> DataFrame:
+        """Replace columns with z-scores: null where the value is, or where its group has no statistics.
+
+        `finish` is SQL that is applied to each z-score `{z}`, such as `MISSING_AS_MEAN`.
+        """
         columns = list(self.columns if columns is None else columns)
         require_columns(self.columns, columns, "the statistics")
-        divisor = F.when(F.col("std_value") > self.epsilon, F.col("std_value")).otherwise(1.0)
-        entry = F.struct("channel", F.struct(F.col("mean_value").alias("x_mean"), divisor.alias("x_std")))
-        by_column = self.statistics.groupBy(*self.keys).agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
-        names = array_sql(map(text_literal, columns))
-        in_order = by_column.selectExpr(*map(quoted, self.keys), f"transform({names}, name -> known[name]) AS found")
-        return in_order.selectExpr(*map(quoted, self.keys), f"{names} AS feature_names", "found.x_mean", "found.x_std")
-
-    def transform(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Replace columns with z-scores: null where the value is, or where its group has no statistics."""
-        columns = list(self.columns if columns is None else columns)
         require_columns(df.columns, columns)
-        parameters = self.parameters(columns).selectExpr(*map(quoted, self.keys), "x_mean AS _mean", "x_std AS _std")
-        scaled = {name: f"({quoted(name)} - _mean[{at}]) / _std[{at}]" for at, name in enumerate(columns)}
-        outputs = (f"{scaled[name]} AS {quoted(name)}" if name in scaled else quoted(name) for name in df.columns)
-        return lookup(df, parameters, self.keys).selectExpr(*outputs)
-
-
-def standardized_features(readings: DataFrame, window: int = DEFAULT_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """The model-ready matrix, and the `Scaler.parameters` that produced it.
-
-    Each reading gets its `rul` and the array `features`. Missing features become 0 before scaling, as they
-    do when a model is trained or applied.
-    """
-    names = model_feature_names(window)
-    filled = materialize(fill_missing(training_frame(readings, window), names), "features")
-    scaler = Scaler.fit(filled, names)
-    return pack_features(scaler.transform(filled), names).select(*READING_KEYS, "rul", "features"), scaler.parameters()
+        entry = F.struct("channel", F.struct("mean_value", divisor("std_value", self.epsilon).alias("divisor")))
+        by_name = self.statistics.groupBy(*self.keys).agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+        in_order = f"transform({array_sql(map(text_literal, columns))}, name -> known[name])"
+        scales = (f"{in_order}.mean_value AS _mean", f"{in_order}.divisor AS _divisor")
+        joined = lookup(df, by_name.selectExpr(*map(quoted, self.keys), *scales), self.keys)
+
+        outputs = {name: quoted(name) for name in df.columns}
+        for place, name in enumerate(columns):
+            z_score = finish.replace("{z}", f"({quoted(name)} - _mean[{place}]) / _divisor[{place}]")
+            outputs[name] = f"{z_score if place else unfused(z_score)} AS {quoted(name)}"
+        return joined.selectExpr(*outputs.values())

@@ -12,6 +12,7 @@ from wearline.schema import SUBSET
 from wearline.scratch import materialize, scratch_path, scratch_scope
 from wearline.sources.sinks import write_table
 
+INPUT_TABLES = ("readings", "reading_fixes", "service_feed", "service_outcomes", "live_models", "model_archive")
 PROMOTED = "promoted"
 KEPT_LIVE = "kept_live"
 

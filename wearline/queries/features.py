@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.feature_names import DEFAULT_WINDOW, model_feature_names, rolling_feature_names
+from wearline.models.design_matrix import standardized_features
 from wearline.operators import features, scaling, split
 from wearline.operators.feed import current_readings, current_scan
 from wearline.queries import sql
@@ -129,7 +130,7 @@ STANDARDIZE_APPLY_SQL = f"""
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 72 zero-filled, z-scored features of each reading; names, means and divisors are stored for reuse."""
-    matrix, parameters = scaling.standardized_features(read_table(spark, data_dir, "readings"))
+    matrix, parameters = standardized_features(read_table(spark, data_dir, "readings"))
     write_table(parameters, scratch_path(spark, "feature-scaling"))
     return matrix
 

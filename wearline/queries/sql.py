@@ -16,7 +16,7 @@ def each(template: str, channels: Sequence[str] = CHANNELS, separator: str = ",
 
 
 def clean(table: str) -> str:
-    without_nan = each("CASE WHEN NOT isnan({c}) THEN {c} END AS {c}")
+    without_nan = each("CASE WHEN isfinite({c}) THEN {c} END AS {c}")
     return f"(SELECT * REPLACE ({without_nan}) FROM {table})"
 
 

@@ -1,8 +1,8 @@
 """Reading telemetry logs from text files.
 
-Two layouts are understood, at any depth below the given paths::
+Two layouts are understood below the given paths::
 
-    <folder>/<file name>                                  a delivery as it arrives
+    .../<folder>/<file name>                              a delivery as it arrives
     folder=<folder>/file_name=<file name>/part-<n>-...    a log in parts, as `export_logs` writes it
 
 Large files are read in parallel splits. A line's place is therefore known as (part, split, row in the
@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from wearline.filesystem import Folder
 from wearline.functions.log_format import BLANK, READABLE, WELL_FORMED
 from wearline.operators.log_lines import FILE, parse_lines
 from wearline.schema import CHANNELS
@@ -31,10 +34,6 @@ TELEMETRY_COLUMNS = ("folder", "subset", "split", "unit", "cycle", *CHANNELS)
 REJECTED_DDL = "folder string, file_name string, line_no bigint, reason string, line_text string"
 
 _BLOCK = (*FILE, "file_part", "block_start")
-# A carriage return is a field separator here, not the end of a line.
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-# What Spark calls the partition folder of an empty value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Paths = str | Sequence[str]
 
@@ -43,41 +42,38 @@ class MalformedLogError(ValueError):
     """A log holds a line that the chosen reader does not accept."""
 
 
-def _unescaped(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+def _is_export(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has_match("folder=*")
 
 
-def _partition_value(segment: Column, key: str) -> Column:
-    value = F.substr(segment, F.lit(len(key) + 2))
-    return F.when(value == _EMPTY_PARTITION, "").otherwise(_unescaped(value))
-
-
-def _located(text: DataFrame) -> DataFrame:
-    """Name the delivery folder, log and split that each row of a text scan comes from."""
-
-    def segment(from_end: int) -> Column:
-        return _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1))
-
-    name, parent = segment(1), segment(2)
-    in_parts = F.col("_metadata.file_name").startswith("part-")
-    return text.select(
-        F.when(in_parts, _partition_value(segment(3), "folder")).otherwise(parent).alias("folder"),
-        F.when(in_parts, _partition_value(parent, "file_name")).otherwise(name).alias("file_name"),
-        F.when(in_parts, F.expr("try_cast(split_part(_metadata.file_name, '-', 2) AS int)")).alias("file_part"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    ).fillna({"file_part": 0})
+def _read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths, is_export: bool) -> DataFrame:
+    """Text lines with the delivery folder, log and split that they come from."""
+    # A carriage return is a field separator here, not the end of a line.
+    reader = reader.option("lineSep", "\n")
+    if is_export:
+        text = reader.schema("value string, folder string, file_name string").text(paths)
+        origin = ("coalesce(folder, '')", "file_name", "CAST(split_part(_metadata.file_name, '-', 2) AS int)")
+    else:
+        text = reader.option("recursiveFileLookup", True).text(paths)
+        escaped = ("split_part(_metadata.file_path, '/', -2)", "_metadata.file_name")
+        origin = (*(f"url_decode(replace({name}, '+', '%2B'))" for name in escaped), "0")
+    lines = text.selectExpr(*origin, "_metadata.file_block_start", "value")
+    return lines.toDF(*_BLOCK, "line_text")
 
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of all files at or below `paths`. A filter on `file_name` skips the other files unread."""
     listed = [paths] if isinstance(paths, str) else list(paths)
-    return _located(spark.read.options(**_TEXT_OPTIONS).text(listed))
+    exports = [path for path in listed if _is_export(spark, path)]
+    scans = [_read_lines(spark.read, path, is_export=True) for path in exports]
+    if deliveries := [path for path in listed if path not in exports]:
+        scans.append(_read_lines(spark.read, deliveries, is_export=False))
+    return reduce(DataFrame.union, scans)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """As `scan_lines`, for files as they arrive."""
-    return _located(spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch).text(path))
+    return _read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, _is_export(spark, path))
 
 
 def _with_block_row(lines: DataFrame) -> DataFrame:
