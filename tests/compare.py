@@ -37,7 +37,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     if isinstance(expected, pd.DataFrame):
         assert list(expected.columns) == actual.column_names
-        expected = pa.table([pa.array(expected[f.name], f.type, from_pandas=True) for f in actual.schema], actual.column_names)
+        expected = pa.table({f.name: pa.array(expected[f.name], f.type, from_pandas=True) for f in actual.schema})
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type == theirs.type or pa.types.is_list(ours.type) and pa.types.is_list(theirs.type), (ours, theirs)

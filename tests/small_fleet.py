@@ -58,7 +58,9 @@ def log_line(row: Mapping, separator: str = " ") -> str:
     return separator.join("NA" if row[name] is None else str(row[name]) for name in ("unit", "cycle", *CHANNELS))
 
 
-def history(rng: np.random.Generator, subset: str, unit: int, cycles: Iterable[int], holes: float = 0.004) -> list[dict]:
+def history(
+    rng: np.random.Generator, subset: str, unit: int, cycles: Iterable[int], holes: float = 0.004
+) -> list[dict]:
     """Readings that wear towards their last cycle. `s01` is a constant that floating-point sums distort."""
     cycles, rows = list(cycles), []
     for cycle in cycles:
@@ -113,8 +115,9 @@ def _fixes(rng: np.random.Generator) -> list[dict]:
     return fixes[::-1] + fixes[:3]
 
 
-ODD_CELLS = [None, "", " ", " 7.5\t", "+.5", "5.", "-1E3", "1e999", "1e-999", "7,5", "7.5d", "0x10", "1_0", "NaN", "inf"]
-ODD_CELLS += ["\uff17", "\u22121", "7\u00a0", "7\n", ".", "e5", "1e", "--1", "1 2", "9" * 400, "see remark " * 500]
+ODD_CELLS = [None, "", " ", " 7.5\t", "+.5", "5.", "-1E3", "1e999", "1e-999", "7,5", "7.5d", "0x10", "1_0", "NaN"]
+ODD_CELLS += ["inf", "\uff17", "\u22121", "7\u00a0", "7\n", ".", "e5", "1e", "--1", "1 2"]
+ODD_CELLS += ["9" * 400, "see remark " * 500]
 
 
 def _sheets(rng: np.random.Generator) -> list[dict]:
@@ -184,14 +187,16 @@ def _logs(rng: np.random.Generator) -> list[dict]:
 def _models(rng: np.random.Generator) -> tuple[list[dict], list[dict]]:
     def wide(subset: str, window: int) -> dict:
         names = list(rng.permutation(model_feature_names(window)))
-        return model(subset, names, rng.normal(0, 0.004, 72), 35.0, x_mean=rng.normal(size=72), x_std=rng.uniform(1, 2, 72))
+        coef, x_mean, x_std = rng.normal(0, 0.004, 72), rng.normal(size=72), rng.uniform(1, 2, 72)
+        return model(subset, names, coef, 35.0, x_mean=x_mean, x_std=x_std)
 
     live = [
         model("FD001", ["s03_roll_mean_5", "s02", "s07_roll_std_5"], [-40, 10, 3], 45.0, x_mean=[103.0, 53.0, 0.0]),
         wide("FD002", 5),
         model("FD004", ["setting_2", "setting_2_roll_mean_5"], [2, 9], 31.0),
     ]
-    archive = [wide("FD001", 3), wide("FD001", 20), wide("FD003", 5), wide("FD004", 10), model("FD004", ["s02"], [1], 0.0)]
+    archive = [wide("FD001", 3), wide("FD001", 20), wide("FD003", 5), wide("FD004", 10)]
+    archive.append(model("FD004", ["s02"], [1], 0.0))
     for names in (["S02"], ["s02", "cycle"], ["s02_roll_mean_1"], ["s02_roll_mean_3", "s02_roll_std_5"]):
         archive.append(model("FD002", names, [1.0] * len(names), 0.0))
     return live, numbered(archive, "model_id")

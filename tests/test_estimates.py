@@ -51,8 +51,8 @@ def test_health_bands(spark, odd_dir):
         values = np.sort(groups.get_group((row.subset, row.maintenance_bucket)).component_health_score)
         assert row.n_values == len(values)
         for estimate, share in zip((row.p10, row.p50, row.p90), (0.1, 0.5, 0.9)):
-            ranks = np.clip([np.floor((share - 0.01) * len(values)), np.ceil((share + 0.01) * len(values))], 1, len(values))
-            low, high = values[ranks.astype(int) - 1]
+            ranks = np.floor((share - 0.01) * len(values)), np.ceil((share + 0.01) * len(values))
+            low, high = values[np.clip(ranks, 1, len(values)).astype(int) - 1]
             assert low - 1e-9 <= estimate <= high + 1e-9
 
 
@@ -107,5 +107,6 @@ def test_default_reach_finds_nearly_all_neighbours(spark, sample_dir):
 def test_equal_readings_are_ranked_by_load_order_and_a_small_subset_gives_all_it_has(spark):
     past = [reading(1, cycle) for cycle in range(1, 60)] + [reading(1, cycle, "FD002", s02=cycle) for cycle in (1, 2)]
     feed = frame(spark, "service_feed", numbered([reading(5, 1), reading(5, 1, "FD002", s02=9)], "message_id"))
-    found = neighbours.similar_past_readings(frame(spark, "readings", numbered(past, "reading_id")), feed, 3, leaf_rows=4)
+    readings = frame(spark, "readings", numbered(past, "reading_id"))
+    found = neighbours.similar_past_readings(readings, feed, k=3, leaf_rows=4)
     assert [row.reading_id for row in found.orderBy("subset", "neighbour_rank").collect()] == [1, 2, 3, 61, 60]

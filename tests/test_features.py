@@ -13,11 +13,10 @@ from wearline.operators.scaling import Scaler
 from wearline.operators.split import sample_engines, split_by_engine
 from wearline.schema import CHANNELS
 
+HISTORY = st.lists(st.one_of(st.just(np.nan), st.floats(-1e4, 1e4)), min_size=1, max_size=12)
 
-@given(
-    st.lists(st.lists(st.one_of(st.just(np.nan), st.floats(-1e4, 1e4)), min_size=1, max_size=12), min_size=1, max_size=4),
-    st.integers(2, 15),
-)
+
+@given(st.lists(HISTORY, min_size=1, max_size=4), st.integers(2, 15))
 def test_trailing_statistics_equal_those_of_each_frame(histories, window):
     rows_before = np.concatenate([np.arange(len(values)) for values in histories])
     found = trailing_statistics(np.concatenate(histories), rows_before, window)
@@ -84,7 +83,9 @@ def fleets(spark, sizes):
     return local_table(spark, rows, "subset string, unit bigint, cycle bigint")
 
 
-@pytest.mark.parametrize(("fraction", "expected"), [(0.25, {1: 1, 10: 2, 14: 4}), (0.01, {10: 1}), (0.2, {10: 2, 13: 3})])
+@pytest.mark.parametrize(
+    ("fraction", "expected"), [(0.25, {1: 1, 10: 2, 14: 4}), (0.01, {10: 1}), (0.2, {10: 2, 13: 3})]
+)
 def test_validation_count_is_exact_and_halves_round_to_even(spark, fraction, expected):
     drawn = sample_engines(fleets(spark, expected), fraction).groupBy("subset").count().collect()
     assert dict(drawn) == {f"of {size}": count for size, count in expected.items()}

@@ -91,4 +91,4 @@ def test_predictions_depend_on_neither_validation_engines_nor_later_rows(spark,
     assert_same_rows(again.select("reading_id", learner.output), kept.select("reading_id", learner.output))
 
     reloaded = learner.score(readings.where("subset = 'FD002'"), f"{tmp_path}/model")
-    assert_same_rows(*(rows.where("subset = 'FD002'").select("reading_id", learner.output) for rows in (reloaded, full)))
+    assert_same_rows(reloaded, full.where("subset = 'FD002'").select(reloaded.columns))

@@ -12,6 +12,7 @@ from tests.small_fleet import history, log_line, odd_log_lines
 from wearline.cli import main
 from wearline.operators.health import DASHBOARD_COLUMNS, build_dashboard
 from wearline.plans.dashboard import extract_dashboard, publish_fleet_report, read_dashboard
+from wearline.plans.deliveries import CHECKS
 from wearline.plans.life_model import score_logs, train_from_logs
 from wearline.sources.catalog import TRAIN, Catalog, SubsetFiles
 from wearline.sources.logs import LogSource, MalformedLogError, export_logs, read_log_lines
@@ -77,6 +78,17 @@ def test_exported_logs_read_back_line_for_line(spark, tiny_dir, tmp_path):
     assert_same_rows(read_log_lines(spark, f"{tmp_path}/export"), lines)
 
 
+def test_checking_deliveries(spark, deliveries, tmp_path):
+    main(["check", deliveries, "--out", f"{tmp_path}/checks"])
+    inventory, files, bad = (spark.read.parquet(f"{tmp_path}/checks/{name}") for name in CHECKS)
+    assert sorted(inventory.where("subset = 'FD001'").select("folder", "train_lines", "test_lines").collect()) == [
+        ("week 1+", 23, 0),
+        ("week 2", 10, 5),
+    ]
+    assert files.where("NOT tolerant_ok").collect() == [("week 1+", "train_FD001.txt", 22, 3, 27, 1, 1, False, False)]
+    assert [row.line_no for row in bad.collect()] == [23]
+
+
 def test_dashboard_csv_is_exact_and_a_rerun_replaces_it(spark, deliveries, tmp_path):
     out = tmp_path / "new" / "dashboard"
     catalog = Catalog((SubsetFiles(' "A", B ', "train_FD001.txt", "-", "--"), *Catalog.standard().entries[1:]))

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
+from tests.compare import assert_same_rows
 from wearline.models.hazard import fit_hazard_model
 from wearline.models.newton import Slope, maximize
 from wearline.models.survival import fit_weibull, kaplan_meier
@@ -15,7 +16,8 @@ LIFE_TABLE = "subset string, cycle bigint, n_failed bigint, n_running bigint"
 
 
 def numeric_gradient(objective, point: np.ndarray, step: float = 1e-5) -> np.ndarray:
-    return np.array([objective(point + move) - objective(point - move) for move in step * np.eye(len(point))]) / (2 * step)
+    moves = step * np.eye(len(point))
+    return np.array([objective(point + move) - objective(point - move) for move in moves]) / (2 * step)
 
 
 def test_newton_backs_off_where_full_steps_would_diverge():
@@ -63,6 +65,21 @@ def test_weibull_fit_of_very_tight_and_very_wide_lives(spark):
         assert fit.shape == pytest.approx(2.399357280515 / np.log(lives[fit.subset][1] / lives[fit.subset][0]))
 
 
+def test_failure_forecast_adds_up_each_running_engines_chance(spark, odd_dir):
+    fits = reliability.weibull_life_fit(spark, odd_dir).toPandas()[["subset", "shape", "scale_cycles"]]
+    engines = brute_force.table(odd_dir, "service_feed").groupby(["subset", "unit"]).cycle.max().clip(lower=0)
+    engines = pd.concat(engines.reset_index().merge(fits).assign(horizon=h) for h in (10, 30, 50, 100))
+
+    def survival(age):
+        return np.exp(-((age / engines.scale_cycles) ** engines["shape"]))
+
+    chance = 1 - survival(engines.cycle + engines.horizon) / survival(engines.cycle)
+    terms = engines.assign(n_running=1, expected_failures=chance, failures_std=chance * (1 - chance))
+    expected = terms.groupby(["subset", "horizon"])[["n_running", "expected_failures", "failures_std"]].sum(min_count=1)
+    expected["failures_std"] **= 0.5
+    assert_same_rows(reliability.spare_engine_forecast(spark, odd_dir), expected.reset_index())
+
+
 def test_hazard_model_is_a_maximum_of_the_partial_likelihood(spark, odd_dir, at_scale):
     fitted = fit_hazard_model(read_table(spark, odd_dir, "readings"), block_rows=3).toPandas()
     readings = brute_force.table(odd_dir, "readings").sort_values("reading_id")

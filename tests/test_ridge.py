@@ -126,7 +126,8 @@ def test_feature_matrix_comes_with_its_names_and_scaling(spark, odd_dir):
     assert feature_names_of(matrix) == model_feature_names()
     for row in parameters.collect():
         assert row.feature_names == model_feature_names()
-        np.testing.assert_allclose([row.x_mean, row.x_std], [models[row.subset].x_mean, models[row.subset].x_std], atol=1e-9)
+        np.testing.assert_allclose(row.x_mean, models[row.subset].x_mean, atol=1e-9)
+        np.testing.assert_allclose(row.x_std, models[row.subset].x_std, atol=1e-9)
 
 
 def test_models_too_many_to_ship_are_joined(spark, odd_dir):

@@ -105,6 +105,7 @@ def test_charts_take_a_cut_off_and_own_thresholds(readings):
 
 
 def test_a_full_hangar_pushes_engines_earlier_and_below_zero(spark):
-    lives = [("A", 1, 1e30), ("A", 2, 25.0), ("B", 1, 29.0), ("A", 3, 21.0), ("A", 4, -5.0), ("A", 5, 3.0), ("A", 6, 0.0)]
+    lives = [("A", 1, 1e30), ("A", 2, 25.0), ("B", 1, 29.0), ("A", 3, 21.0)]
+    lives += [("A", 4, -5.0), ("A", 5, 3.0), ("A", 6, 0.0)]
     plan = stagger_maintenance(local_table(spark, lives, "subset string, unit bigint, pred_rul double"), fleet_slots=4)
     assert [row.planned_slot for row in plan.orderBy("subset", "unit").collect()] == [2**63 - 1, 2, 2, 0, 0, -1, 1]

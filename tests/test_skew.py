@@ -103,7 +103,8 @@ def test_shuffles_when_no_engine_is_oversized(spark, tiny_dir, query, expected):
 
 
 def test_scans_read_only_what_is_needed(spark, tiny_dir):
-    assert "struct<reading_id:bigint,subset:string,unit:bigint,cycle:bigint>" in plan_of(health.rul_label(spark, tiny_dir))
+    keys_only = "struct<reading_id:bigint,subset:string,unit:bigint,cycle:bigint>"
+    assert keys_only in plan_of(health.rul_label(spark, tiny_dir))
     assert "LessThanOrEqual(cycle,5)" in plan_of(health.early_life_baseline(spark, tiny_dir))
 
 

@@ -1,24 +1,14 @@
 """Every query that has a SQL definition returns what that SQL returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import wearline.queries
 from tests.compare import assert_same_rows, run_sql
+from wearline.queries import all_queries, sql_definition
 
-
-def _defined_queries():
-    for listed in pkgutil.iter_modules(wearline.queries.__path__):
-        module = importlib.import_module(f"wearline.queries.{listed.name}")
-        for name, sql in vars(module).items():
-            query = getattr(module, name.removesuffix("_SQL").lower(), None)
-            if name.endswith("_SQL") and callable(query):
-                yield pytest.param(query, sql, id=query.__name__)
-
-
-each_query = pytest.mark.parametrize(("query", "sql"), list(_defined_queries()))
+each_query = pytest.mark.parametrize(
+    ("query", "sql"),
+    [pytest.param(query, sql, id=name) for name, query in all_queries().items() if (sql := sql_definition(query))],
+)
 
 
 @each_query

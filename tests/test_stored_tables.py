@@ -12,8 +12,8 @@ from wearline.plans.corrections import DashboardStore, ReadingStore
 from wearline.plans.promotion import retrain_and_promote
 from wearline.queries.corrections import DASHBOARD_REFRESH_SQL, MERGE_READING_FIXES_SQL
 from wearline.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from wearline.sources.stored_tables import GroupTable, UpsertTable
 from wearline.sources.tables import read_table
-from wearline.sources.upsert_table import GroupTable, UpsertTable
 
 SCHEMA = "key string, value bigint"
 

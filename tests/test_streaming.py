@@ -8,11 +8,12 @@ from tests.compare import assert_same_rows, run_sql
 from tests.small_fleet import arrow_table, model, reading
 from tests.test_log_jobs import deliver, engine_lines
 from tests.test_ridge import channel_ridge
+from wearline.cli import main
 from wearline.models.linear import coefficients
 from wearline.queries import streams
 from wearline.sources.logs import stream_lines
 from wearline.sources.tables import table_path
-from wearline.streaming.base import replay_table, stream_table
+from wearline.streaming.base import replay_table
 from wearline.streaming.feed import CurrentReadings, DailyFeedMonitor, DueAlerts, SensorHealth
 from wearline.streaming.logs import LogIngest
 from wearline.streaming.ridge import RidgeRefresh
@@ -83,8 +84,9 @@ def test_late_messages_open_close_and_retract_an_alert(spark, tmp_path):
     def alerts_after(message_id: int, lives: dict[int, float]) -> list[tuple]:
         rows = ({"message_id": message_id + cycle, **reading(1, cycle, s02=life)} for cycle, life in lives.items())
         pq.write_table(arrow_table("service_feed", rows), tmp_path / "feed" / f"{message_id}.parquet")
-        job = DueAlerts(spark, f"{tmp_path}/job", f"{tmp_path}/models.parquet")
-        return [row[2:] for row in job.catch_up(stream_table(spark, f"{tmp_path}/feed", "service_feed", 1)).collect()]
+        folder, models = f"{tmp_path}/job", f"{tmp_path}/models.parquet"
+        main(["stream", "alerts", f"{tmp_path}/feed", "--out", folder, "--models", models])
+        return [row[2:] for row in DueAlerts(spark, folder, models).read().collect()]
 
     assert alerts_after(100, {1: 31.0, 2: 30.9, 4: 20.0, 9: 10.0}) == [(2, 9, 3, True)]
     assert alerts_after(0, {4: 99.0, 10: 99.0}) == [(2, 9, 3, False)]

@@ -8,18 +8,30 @@ from pyspark.sql import SparkSession
 
 from wearline.functions.feature_names import DEFAULT_WINDOW
 from wearline.models.ridge import DEFAULT_L2
-from wearline.plans import dashboard, life_model, promotion
-from wearline.schema import TABLE_SCHEMAS
+from wearline.plans import dashboard, deliveries, life_model, promotion
 from wearline.sources.catalog import Catalog
-from wearline.sources.logs import LogSource
+from wearline.sources.logs import LogSource, stream_lines
 from wearline.sources.tables import read_table
+from wearline.streaming import feed
+from wearline.streaming.base import stream_table
+from wearline.streaming.logs import LogIngest
+from wearline.streaming.ridge import RidgeRefresh
+
+_FEED_JOBS = {"readings": feed.CurrentReadings, "health": feed.SensorHealth, "daily": feed.DailyFeedMonitor}
+_SCORING_JOBS = {"predictions": feed.LifePredictions, "alerts": feed.DueAlerts}
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
+    return Catalog.from_table(spark.read.parquet(args.catalog)) if args.catalog else Catalog.standard()
 
 
 def _log_source(spark: SparkSession, args: argparse.Namespace) -> LogSource:
-    catalog = Catalog.standard()
-    if args.catalog:
-        catalog = Catalog.from_table(spark.read.schema(TABLE_SCHEMAS["subset_catalog"]).parquet(args.catalog))
-    return LogSource(args.logs, catalog, args.subsets, args.rejects, args.fail_on_malformed)
+    return LogSource(args.logs, _catalog(spark, args), args.subsets, args.rejects, args.fail_on_malformed)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the inventory, the verdict on each file and the bad lines of delivered logs."""
+    deliveries.check_deliveries(spark, args.logs, args.out, _catalog(spark, args))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -48,11 +60,33 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
     promotion.retrain_and_promote(*tables, args.out, args.min_gain).show(truncate=False)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current as files arrive. Running it again with the same output resumes it."""
+    if args.table == "telemetry":
+        job = LogIngest(spark, args.out, _catalog(spark, args))
+        stream = stream_lines(spark, args.source, args.files_per_batch)
+    elif args.table == "models":
+        job = RidgeRefresh(spark, args.out)
+        stream = stream_table(spark, args.source, "readings", args.files_per_batch)
+    else:
+        if args.table in _FEED_JOBS:
+            job = _FEED_JOBS[args.table](spark, args.out)
+        elif args.models:
+            job = _SCORING_JOBS[args.table](spark, args.out, args.models)
+        else:
+            raise SystemExit(f"Streaming {args.table} needs --models")
+        stream = stream_table(spark, args.source, "service_feed", args.files_per_batch)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(stream, **trigger).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
-    logs = argparse.ArgumentParser(add_help=False)
-    logs.add_argument("logs", nargs="+", help="log files, or folders with logs at any depth")
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--catalog", help="Parquet table of subsets and their file names (default: FD001 to FD004)")
+    files = argparse.ArgumentParser(add_help=False, parents=[catalog])
+    files.add_argument("logs", nargs="+", help="log files, or folders with logs at any depth")
+    logs = argparse.ArgumentParser(add_help=False, parents=[files])
     logs.add_argument("--subsets", nargs="+", help="subsets that must be present (default: all that are)")
-    logs.add_argument("--catalog", help="Parquet table of subsets and their file names (default: FD001 to FD004)")
     unusable = logs.add_mutually_exclusive_group(required=True)
     unusable.add_argument("--rejects", help="folder in which to set unusable lines aside")
     unusable.add_argument("--fail-on-malformed", action="store_true", help="stop if there is an unusable line")
@@ -62,10 +96,11 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_job(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
-        job.add_argument("--out", required=True, help="output folder; an earlier output there is replaced")
+        job.add_argument("--out", required=True, help="output folder")
         job.set_defaults(run=run)
         return job
 
+    add_job("check", _check, files)
     add_job("dashboard", _dashboard, logs).add_argument("--single-file", action="store_true", help="one sorted part")
     add_job("report", _report, logs)
     train = add_job("train", _train, logs)
@@ -77,6 +112,12 @@ def _parser() -> argparse.ArgumentParser:
     promote = add_job("promote", _promote)
     promote.add_argument("tables", help="folder of the fleet's Parquet tables")
     promote.add_argument("--min-gain", type=float, default=0.0, help="share by which the error must fall")
+    stream = add_job("stream", _stream, catalog)
+    stream.add_argument("table", choices=["telemetry", *_FEED_JOBS, *_SCORING_JOBS, "models"], help="what to keep")
+    stream.add_argument("source", help="folder in which logs, feed files or (for models) readings arrive")
+    stream.add_argument("--models", help="saved models, for predictions and alerts")
+    stream.add_argument("--files-per-batch", type=int, default=1000, help="default: %(default)s")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up once)")
     return parser
 
 

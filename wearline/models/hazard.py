@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from wearline.functions.columns import aggregate_sql, array_sql
 from wearline.models.newton import Points, Slope, maximize
 from wearline.operators.features import pack_features
-from wearline.operators.life import add_rul
-from wearline.operators.lookups import few_rows, local_table, lookup
+from wearline.operators.lookups import compute_once, few_rows, local_table, lookup
 from wearline.operators.ordering import last_row
 from wearline.operators.rolling import starts_run
 from wearline.operators.scaling import MISSING_AS_MEAN, Scaler
-from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, SUBSET
 from wearline.scratch import materialize, scratch_scope
 
@@ -124,6 +122,19 @@ def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> D
     return together.select(*_RISK_SET, "n_failed", "z").mapInArrow(pack, _BLOCK_DDL)
 
 
+def _prepare(readings: DataFrame, block_rows: int) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """The stored risk sets, and per subset the sum of the z-scores at its failures."""
+    kept = materialize(last_row(readings, ENGINE_CYCLE, ["reading_id"]), "kept-readings")
+    z_scores = pack_features(Scaler.fit(kept).transform(kept, finish=MISSING_AS_MEAN), CHANNELS, "z")
+    summed = array_sql(f"sum(z[{place}])" for place in range(_SIZE))
+    last_readings = last_row(z_scores.select(*ENGINE_CYCLE, "z"), ENGINE, ["cycle"])
+    failures = compute_once(aggregate_sql(last_readings, _RISK_SET, {"n_failed": "count(*)", "z": summed}))
+    sizes = kept.groupBy(*_RISK_SET).agg(F.count("*").alias("n_at_risk")).join(failures.drop("z"), list(_RISK_SET))
+    totals = few_rows(aggregate_sql(failures, SUBSET, {"z": summed}), "subsets")
+    blocks = materialize(_pack_risk_sets(z_scores, sizes, block_rows), "risk-sets")
+    return blocks, {row.subset: np.array(row.z) for row in totals}
+
+
 def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int = 50_000) -> DataFrame:
     """Per subset and channel, the change in log hazard per standard deviation of the channel (`coef`).
 
@@ -132,15 +143,7 @@ def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int
     """
     spark = readings.sparkSession
     with scratch_scope(spark):
-        distinct_cycles = last_row(readings, ENGINE_CYCLE, ["reading_id"])
-        kept = materialize(add_rul(distinct_cycles, Groups.of(readings, ENGINE)), "kept-readings")
-        z_scores = pack_features(Scaler.fit(kept).transform(kept, finish=MISSING_AS_MEAN), CHANNELS, "z")
-        is_failure = F.col("rul") == 0
-        sizes = kept.groupBy(*_RISK_SET).agg(F.count("*").alias("n_at_risk"), F.count_if(is_failure).alias("n_failed"))
-        blocks = materialize(_pack_risk_sets(z_scores, sizes.where("n_failed > 0"), block_rows), "risk-sets")
-        sums = array_sql(f"sum(z[{place}])" for place in range(_SIZE))
-        totals = aggregate_sql(z_scores.where(is_failure), SUBSET, {"z": sums})
-        at_failures = {row.subset: np.array(row.z) for row in few_rows(totals, "subsets")}
+        blocks, at_failures = _prepare(readings, block_rows)
 
         def evaluate(coefs: Points) -> dict[str, Slope]:
             slopes = {

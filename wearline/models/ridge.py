@@ -27,6 +27,7 @@ DEFAULT_L2 = 10.0
 TUNING_WINDOWS = (5, 10, 20)
 TUNING_PENALTIES = (1, 10, 100, 1000)
 FOLDS = 5
+_TRIAL_DDL = f"subset string, rolling_window int, l2 double, n_rows bigint, rmse double, {MODEL_DDL}"
 
 
 def check_penalty(l2: float) -> None:
@@ -68,7 +69,11 @@ def solve_groups(moments: DataFrame, names: Sequence[str], l2: float, keys: Sequ
 
 
 def fit_ridge(
-    rows: FeatureScan | DataFrame, names: Sequence[str], l2: float = 1.0, label: str = "rul", keys: Sequence[str] = SUBSET
+    rows: FeatureScan | DataFrame,
+    names: Sequence[str],
+    l2: float = 1.0,
+    label: str = "rul",
+    keys: Sequence[str] = SUBSET,
 ) -> DataFrame:
     """One model per group from labelled rows. Missing features and labels count as 0."""
     scan = rows if isinstance(rows, FeatureScan) else FeatureScan(rows)
@@ -113,7 +118,7 @@ def cross_validate(
         check_penalty(l2)
     features = {window: model_feature_names(window) for window in windows}
     variables = [*dict.fromkeys(name for names in features.values() for name in names), "rul"]
-    schema = StructType.fromDDL(f"subset string, rolling_window int, l2 double, n_rows bigint, rmse double, {MODEL_DDL}")
+    schema = StructType.fromDDL(_TRIAL_DDL)
     arrow_schema = to_arrow_schema(schema)
 
     def run_trials(subset_folds: pa.Table) -> pa.Table:

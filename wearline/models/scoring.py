@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -20,12 +20,28 @@ from wearline.schema import ENGINE_CYCLE, SUBSET
 
 log = logging.getLogger(__name__)
 
+_CONTRIBUTION = "t.coef * (coalesce(_x[t.place], 0D) - t.x_mean) / t.x_std"
+
 
 def _names_in_use(models: DataFrame) -> list[str]:
     """These become columns, so they are few however many models share them."""
     return sorted(name for (name,) in models.select(F.explode("feature_names")).distinct().collect())
 
 
+def _with_terms(features: DataFrame, models: DataFrame, labels: Sequence[str], how: str) -> DataFrame:
+    """Pair each row's features `_x` with the `_intercept` and `_terms` of each model of its subset."""
+    names = _names_in_use(models)
+    require_columns(features.columns, names)
+    places = f"transform(feature_names, name -> array_position({array_sql(map(text_literal, names))}, name) - 1)"
+    terms = models.selectExpr("*", f"{places} AS place").selectExpr(
+        *map(quoted, [*SUBSET, *labels]),
+        "intercept AS _intercept",
+        "arrays_zip(feature_names, place, coef, x_mean, x_std) AS _terms",
+    )
+    packed = features.selectExpr("*", f"CAST({array_sql(map(quoted, names))} AS array<double>) AS _x")
+    return lookup(packed, terms, SUBSET, how)
+
+
 def add_predictions(
     features: DataFrame, models: DataFrame, labels: Sequence[str] = (), keep_unscored: bool = False
 ) -> DataFrame:
@@ -34,20 +50,22 @@ def add_predictions(
     Each row meets every model of its subset, whose columns `labels` are added too. Rows of a subset
     without a model are left out, or with `keep_unscored` get a null prediction.
     """
-    names = _names_in_use(models)
-    require_columns(features.columns, names)
-    places = f"transform(feature_names, name -> array_position({array_sql(map(text_literal, names))}, name) - 1)"
-    terms = models.selectExpr("*", f"{places} AS place").selectExpr(
-        *SUBSET, *map(quoted, labels), "intercept AS _intercept", "arrays_zip(place, coef, x_mean, x_std) AS _terms"
-    )
-    packed = features.selectExpr("*", f"CAST({array_sql(map(quoted, names))} AS array<double>) AS _x")
-    term = "t.coef * (coalesce(_x[t.place], 0D) - t.x_mean) / t.x_std"
-    return lookup(packed, terms, SUBSET, "left" if keep_unscored else "inner").selectExpr(
+    return _with_terms(features, models, labels, "left" if keep_unscored else "inner").selectExpr(
         *map(quoted, [*labels, *features.columns]),
-        f"aggregate(_terms, _intercept, (sum, t) -> sum + {term}) AS pred_rul",
+        f"aggregate(_terms, _intercept, (sum, t) -> sum + {_CONTRIBUTION}) AS pred_rul",
     )
 
 
+def channel_contributions(features: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row and channel, the cycles by which the channel and its rolling features move the prediction.
+
+    A row's contributions and its model's intercept add up to the prediction. `keys` identify a row.
+    """
+    terms = _with_terms(features, models, (), "inner").selectExpr(*map(quoted, keys), "_x", "explode(_terms) AS t")
+    channel = F.substring_index("t.feature_names", "_roll_", 1).alias("channel")
+    return terms.groupBy(*keys, channel).agg(F.expr(f"sum({_CONTRIBUTION}) AS contribution"))
+
+
 def usable_models(models: DataFrame, id_column: str) -> DataFrame:
     """The models that can be applied. The others are logged with their problem; see `inspect_models`."""
     inspected = inspect_models(models)
@@ -116,3 +134,12 @@ class Scorer:
         """A prediction for each engine's latest reading, without computing those before it."""
         recent = self.score(recent_scan(feed, self.window), [*ENGINE_CYCLE, RECENCY])
         return recent.where(F.col(RECENCY) == 1).drop(RECENCY)
+
+    def explain_latest(self, feed: DataFrame, top: int = 3) -> DataFrame:
+        """The `top` channels that take most cycles off each engine's latest prediction."""
+        features = recent_scan(feed, self.window).select([*ENGINE_CYCLE, RECENCY], self.feature_names)
+        parts = channel_contributions(features.where(F.col(RECENCY) == 1), self._models, ENGINE_CYCLE)
+        cycles = F.round("contribution", 9)
+        rank = F.row_number().over(Window.partitionBy(*ENGINE_CYCLE).orderBy(cycles, "channel"))
+        ranked = parts.where(cycles < 0).select(*ENGINE_CYCLE, rank.alias("reason_rank"), "channel", "contribution")
+        return ranked.where(F.col("reason_rank") <= top)

@@ -1,14 +1,15 @@
 """How long engines last, estimated from those that failed and those that are still running."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.scores import RISK_HORIZON
 from wearline.models.newton import Points, Slope, maximize
-from wearline.operators.lookups import compute_once, few_rows, local_table
+from wearline.operators.lookups import compute_once, few_rows, local_table, lookup
 from wearline.operators.ordering import add_running, running_max, running_sum
 from wearline.operators.skew import Groups
 from wearline.schema import ENGINE, SUBSET
@@ -72,7 +73,7 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
     # Ages are taken relative to the longest, so that raising them to the shape cannot overflow.
     log_age = F.log(F.col("cycle") / F.col("longest"))
     exposure = (F.col("n_failed") + F.col("n_running")) * F.exp(F.col("shape") * log_age)
-    sums = [F.sum(exposure), F.sum(exposure * log_age), F.sum(exposure * log_age**2), F.sum(F.col("n_failed") * log_age)]
+    sums = [F.sum(term) for term in (exposure, exposure * log_age, exposure * log_age**2, F.col("n_failed") * log_age)]
 
     def weigh(shapes: Points) -> dict[str, tuple]:
         rows = ((subset, float(shape[0]), fleets[subset].longest) for subset, shape in shapes.items())
@@ -100,3 +101,30 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
         fits[subset] = shape, fleet.longest * (total / fleet.n_failed) ** (1 / shape)
     rows = ((name, fleet.n_failed, fleet.n_running, *fits.get(name, (None, None))) for name, fleet in fleets.items())
     return local_table(spark, rows, _WEIBULL_DDL)
+
+
+def failure_forecast(lives: DataFrame, horizons: Sequence[int] = (10, 30, 50, 100)) -> DataFrame:
+    """Per subset and horizon, how many running engines are expected to fail within that many more cycles.
+
+    Each engine's chance follows from its age and the subset's Weibull fit; `failures_std` takes engines
+    to fail independently. Both are null for a subset without a fit.
+    """
+    lives = compute_once(lives)
+    fits = fit_weibull(lives).select(*SUBSET, "shape", "scale_cycles")
+    running = lookup(lives.where(F.col("n_running") > 0), fits, SUBSET)
+
+    def wear_at(age: Column) -> Column:
+        return F.pow(age / F.col("scale_cycles"), "shape")
+
+    age = F.greatest("cycle", F.lit(0))
+    # An engine so old that its wear overflows is sure to fail.
+    chance = F.nanvl(-F.expm1(wear_at(age) - wear_at(age + F.col("horizon"))), F.lit(1.0))
+    return (
+        running.withColumn("horizon", F.explode(F.lit(list(horizons))))
+        .groupBy(*SUBSET, "horizon")
+        .agg(
+            F.sum("n_running").alias("n_running"),
+            F.sum(F.col("n_running") * chance).alias("expected_failures"),
+            F.sqrt(F.sum(F.col("n_running") * chance * (1 - chance))).alias("failures_std"),
+        )
+    )

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import quoted
+from wearline.functions.columns import name_channels, quoted
 from wearline.operators.health import BASELINE_CYCLES
-from wearline.operators.ordering import add_running, running_max
-from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, READING_KEYS
+from wearline.operators.ordering import add_position, add_running, running_max
+from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, HISTORY_ORDER, READING_KEYS
+from wearline.scratch import materialize
+
+
+def _missing_mask(channels: Sequence[str]) -> str:
+    bits = (f"if({quoted(name)} IS NULL, {1 << place}L, 0L)" for place, name in enumerate(channels))
+    return f"{' | '.join(bits)} AS missing"
 
 
 def audit_histories(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -16,10 +22,8 @@ def audit_histories(readings: DataFrame, channels: Sequence[str] = CHANNELS) ->
 
     Before the shuffle a row's channels shrink to a bit mask of what is missing and a 64-bit fingerprint.
     """
-    missing = " | ".join(f"if({quoted(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(channels))
-    narrow = readings.selectExpr(
-        *READING_KEYS, f"{missing} AS missing", f"xxhash64({', '.join(map(quoted, channels))}) AS fingerprint"
-    )
+    fingerprint = f"xxhash64({', '.join(map(quoted, channels))}) AS fingerprint"
+    narrow = readings.selectExpr(*READING_KEYS, _missing_mask(channels), fingerprint)
     loaded = add_running(narrow, ENGINE, ["reading_id"], furthest=running_max(F.col("cycle")))
     cycles = loaded.groupBy(*ENGINE_CYCLE).agg(
         F.count("*").alias("rows"),
@@ -40,3 +44,20 @@ def audit_histories(readings: DataFrame, channels: Sequence[str] = CHANNELS) ->
         F.sum("incomplete").alias("incomplete_rows"),
         missing_early.eqNullSafe(0).alias("has_baseline"),
     )
+
+
+def channel_outages(readings: DataFrame, min_rows: int = 3, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Each stretch of at least `min_rows` consecutive readings in which an engine's channel has no value.
+
+    Only the missing cells are turned into rows. Along a stretch their number and the readings' advance in
+    step, so the difference of the two names the stretch.
+    """
+    numbered = add_position(readings.selectExpr(*READING_KEYS, _missing_mask(channels)), ENGINE, HISTORY_ORDER, "row")
+    places = f"explode(filter(sequence(0, {len(channels) - 1}), place -> bit_get(missing, place) = 1)) AS place"
+    holes = materialize(numbered.where("missing != 0").selectExpr(*ENGINE_CYCLE, "row", places), "missing-cells")
+    outages = (
+        add_position(holes, (*ENGINE, "place"), ["row"], "hole")
+        .groupBy(*ENGINE, "place", (F.col("row") - F.col("hole")).alias("stretch"))
+        .agg(F.min("cycle").alias("first_cycle"), F.max("cycle").alias("last_cycle"), F.count("*").alias("n_rows"))
+    )
+    return name_channels(outages.where(F.col("n_rows") >= min_rows).drop("stretch"), channels)

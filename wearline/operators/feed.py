@@ -7,6 +7,7 @@ from wearline.operators.ordering import last_row, last_rows
 from wearline.operators.rolling import FeatureScan
 from wearline.operators.skew import Groups, GroupsLike, Portion, Step
 from wearline.schema import ENGINE, ENGINE_CYCLE, SUBSET
+from wearline.scratch import materialize
 
 RECENCY = "recency"
 
@@ -66,3 +67,12 @@ def active_engines(feed: DataFrame, days: int = 7, sketch_bits: int = 14) -> Dat
         )
         .where(F.col("n_messages").isNotNull())
     )
+
+
+def silent_engines(feed: DataFrame, days: int = 14) -> DataFrame:
+    """The engines whose last message was sent more than `days` calendar days before the feed's newest."""
+    last_contact = F.max("cycle").alias("last_cycle"), F.to_date(F.max("sent_at")).alias("last_sent")
+    engines = materialize(feed.groupBy(*ENGINE).agg(*last_contact), "last-contact")
+    today = engines.agg(F.max("last_sent")).first()[0]
+    silence = F.date_diff(F.lit(today), "last_sent")
+    return engines.withColumn("days_silent", silence).where(silence > days)

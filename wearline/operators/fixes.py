@@ -7,6 +7,9 @@ from wearline.operators.ordering import last_row
 from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE_CYCLE
 
+# Null sorts first, so any fix outranks any loaded reading.
+PRECEDENCE = ("fix_id", "reading_id")
+
 
 def newest_fixes(fixes: DataFrame) -> DataFrame:
     """The deciding fix for each engine and cycle."""
@@ -23,3 +26,10 @@ def apply_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     untouched = Groups.of(readings, ENGINE_CYCLE).join(readings, fixes.select(*ENGINE_CYCLE).distinct(), "left_anti")
     replacements = deciding.where(~F.col("withdrawn")).selectExpr(*ENGINE_CYCLE, *CHANNELS)
     return untouched.unionByName(replacements, allowMissingColumns=True)
+
+
+def corrected_readings(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+    """One row per engine and cycle: its newest fix unless that withdraws it, or else its last loaded reading."""
+    candidates = readings.withColumn("withdrawn", F.lit(False)).unionByName(fixes, allowMissingColumns=True)
+    deciding = last_row(candidates, ENGINE_CYCLE, PRECEDENCE)
+    return deciding.where(~F.col("withdrawn")).selectExpr(*ENGINE_CYCLE, *CHANNELS)

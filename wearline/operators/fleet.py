@@ -103,7 +103,7 @@ def concern_threshold(dashboard: DataFrame) -> DataFrame:
     )
     # A subset has at most six rows here.
     countdown = Window.partitionBy(*SUBSET).orderBy(F.desc("from_rul"))
-    steepest = Window.partitionBy(*SUBSET).orderBy(F.desc_nulls_last("health_drop"), F.desc("from_rul"))
+    steepest = Window.partitionBy(*SUBSET).orderBy(F.round("health_drop", 12).desc_nulls_last(), F.desc("from_rul"))
     return (
         buckets.withColumn("health_drop", F.lag("mean_health").over(countdown) - F.col("mean_health"))
         .withColumn("is_threshold", (F.row_number().over(steepest) == 1) & F.col("health_drop").isNotNull())

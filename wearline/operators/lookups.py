@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wearline.operators.skew import Groups, within_range_of
 from wearline.scratch import materialize
 
 MAX_ROWS_SETTING = "spark.wearline.maxSummaryRows"
@@ -29,22 +30,28 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _held_locally(summary: DataFrame) -> DataFrame | None:
+def _if_small(summary: DataFrame) -> pa.Table | None:
     limit = max_summary_rows(summary.sparkSession)
     head = summary.limit(limit + 1).toArrow()
-    return summary.sparkSession.createDataFrame(head, summary.schema) if head.num_rows <= limit else None
+    return head if head.num_rows <= limit else None
 
 
 def compute_once(summary: DataFrame) -> DataFrame:
     """Evaluate a summary for repeated use: held in the plan if it is small, otherwise stored."""
-    held = _held_locally(summary)
-    return materialize(summary, "summary") if held is None else held
+    rows = _if_small(summary)
+    if rows is None:
+        return materialize(summary, "summary")
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def lookup(df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a summary by broadcast if it is small, otherwise by a shuffle that adaptive execution balances."""
-    held = _held_locally(summary)
-    return df.join(summary if held is None else F.broadcast(held), list(on), how)
+    """Join a summary by broadcast if it is small, otherwise by a shuffle that oversized groups stay out of."""
+    rows = _if_small(summary)
+    if rows is None:
+        return Groups.of(df, on).join(df, materialize(summary, "summary"), how)
+    if how in ("inner", "left_semi"):
+        df = within_range_of(df, rows.select(list(on)))
+    return df.join(F.broadcast(df.sparkSession.createDataFrame(rows, summary.schema)), list(on), how)
 
 
 def rows_if_few(summary: DataFrame) -> list[Row] | None:

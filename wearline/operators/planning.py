@@ -3,14 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.scores import is_due
 from wearline.operators.life import add_failure_probability, add_maintenance_buckets
 from wearline.operators.ordering import add_position, add_running, running_min, running_sum
 from wearline.operators.skew import Groups, GroupsLike
-from wearline.schema import ENGINE
+from wearline.schema import ENGINE, SUBSET
 from wearline.scratch import materialize
 
 
@@ -76,7 +76,11 @@ def due_alerts(predictions: DataFrame, by: GroupsLike = ENGINE, min_readings: in
     """One alert per unbroken stretch of at least `min_readings` due predictions. Takes one row per cycle."""
     stretches = _stretches(predictions, by, ["cycle"]).where(F.col("n_due") >= min_readings)
     return stretches.selectExpr(
-        *ENGINE, "first_due AS first_cycle", "last_due AS last_cycle", "n_due AS n_readings", "calm_after = 0 AS is_open"
+        *ENGINE,
+        "first_due AS first_cycle",
+        "last_due AS last_cycle",
+        "n_due AS n_readings",
+        "calm_after = 0 AS is_open",
     )
 
 
@@ -93,3 +97,30 @@ def warning_lead_time(predictions: DataFrame, order: Sequence[str], by: GroupsLi
             F.count_if(retracted).alias("n_retractions"),
         )
     )
+
+
+def threshold_tradeoff(predictions: DataFrame, thresholds: Sequence[int], notice: int = 10) -> DataFrame:
+    """What pulling each failed engine at its first prediction below a threshold would have done.
+
+    Per subset and threshold: `n_missed` engines would have had less than `notice` cycles of warning, or
+    none. `mean_unused_cycles` is the life given up per pulled engine, and `life_used` is the share of all
+    cycles that would still have been flown.
+    """
+
+    def policy(threshold: int) -> Column:
+        first_below = F.min(F.when(F.col("pred_rul") < threshold, F.col("cycle")))
+        return F.struct(F.lit(threshold).alias("threshold"), first_below.alias("pulled"))
+
+    policies = F.array(*map(policy, thresholds)).alias("policies")
+    engines = predictions.groupBy(*ENGINE).agg(F.max("cycle").alias("life"), policies)
+    unused = F.col("life") - F.col("pulled")
+    return (
+        engines.select(*SUBSET, "life", F.inline("policies"))
+        .groupBy(*SUBSET, "threshold")
+        .agg(
+            F.count("*").alias("n_engines"),
+            F.count_if(unused.isNull() | (unused < notice)).alias("n_missed"),
+            F.avg(unused).alias("mean_unused_cycles"),
+            F.try_divide(F.sum(F.coalesce("pulled", "life")), F.sum("life")).alias("life_used"),
+        )
+    )

@@ -47,7 +47,8 @@ def column_statistics(
             F.when(is_flat, 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
         )
     )
-    return name_channels(statistics, columns).withColumn("is_constant", (F.col("std_value") <= epsilon).eqNullSafe(True))
+    is_constant = (F.col("std_value") <= epsilon).eqNullSafe(True)
+    return name_channels(statistics, columns).withColumn("is_constant", is_constant)
 
 
 @dataclass(frozen=True)

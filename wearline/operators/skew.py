@@ -33,6 +33,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def within_range_of(df: DataFrame, keys: pa.Table) -> DataFrame:
+    """A filter that a join with `keys` implies. Unlike the join it reaches the scan, which can skip row groups."""
+    for name in keys.column_names:
+        extent = pc.min_max(keys[name]).as_py()
+        df = df.where(F.col(name).between(extent["min"], extent["max"]))
+    return df
+
+
 @dataclass(frozen=True, eq=False)
 class Groups:
     """The key columns of a table's groups, and which groups are too large for one task.
@@ -96,11 +104,7 @@ class Portion:
         listed = F.broadcast(df.sparkSession.createDataFrame(oversized))
         if not self.is_oversized:
             return df.join(listed, self.keys, "left_anti")
-        for key in self.keys:
-            # Implied by the join, but only a filter reaches the scan and lets it skip row groups.
-            extent = pc.min_max(oversized[key]).as_py()
-            df = df.where(F.col(key).between(extent["min"], extent["max"]))
-        return df.join(listed, self.keys, "left_semi")
+        return within_range_of(df, oversized).join(listed, self.keys, "left_semi")
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "left") -> DataFrame:
         """Join a table of at most one row per group."""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.fixes import apply_fixes, newest_fixes
+from wearline.operators.fixes import PRECEDENCE, apply_fixes, newest_fixes
 from wearline.operators.health import DASHBOARD_DDL, build_dashboard
 from wearline.operators.ordering import last_row
 from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, TABLE_SCHEMAS
 from wearline.scratch import materialize, scratch_scope
-from wearline.sources.upsert_table import GroupTable, UpsertTable
+from wearline.sources.stored_tables import GroupTable, UpsertTable
 
 
 class ReadingStore:
@@ -17,7 +17,7 @@ class ReadingStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"reading_id bigint, {TABLE_SCHEMAS['reading_fixes']}"
-        self.table = UpsertTable(spark, path, schema, ENGINE_CYCLE, sequence=["fix_id", "reading_id"])
+        self.table = UpsertTable(spark, path, schema, ENGINE_CYCLE, sequence=PRECEDENCE)
 
     def load(self, readings: DataFrame) -> None:
         self.table.commit(last_row(readings, ENGINE_CYCLE, ["reading_id"]).withColumn("withdrawn", F.lit(False)))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from wearline.models.evaluation import evaluate_models
 from wearline.models.linear import MODEL_COLUMNS, save_models
 from wearline.models.ridge import best_trials, cross_validate
+from wearline.operators.fixes import corrected_readings
 from wearline.operators.lookups import compute_once
-from wearline.plans.corrections import ReadingStore
 from wearline.schema import SUBSET
-from wearline.scratch import materialize, scratch_path, scratch_scope
+from wearline.scratch import materialize, scratch_scope
 from wearline.sources.sinks import write_table
 
 INPUT_TABLES = ("readings", "reading_fixes", "service_feed", "service_outcomes", "live_models", "model_archive")
@@ -51,10 +51,8 @@ def retrain_and_promote(
     spark = readings.sparkSession
     model = [*SUBSET, *MODEL_COLUMNS]
     with scratch_scope(spark):
-        store = ReadingStore(spark, scratch_path(spark, "corrected-readings"))
-        store.load(readings)
-        store.apply(fixes)
-        candidates = materialize(best_trials(cross_validate(store.read(), order=["cycle"])), "candidates")
+        corrected = materialize(corrected_readings(readings, fixes), "corrected-readings")
+        candidates = materialize(best_trials(cross_validate(corrected, order=["cycle"])), "candidates")
         rivals = compute_once(
             live_models.selectExpr(*model, "true AS is_live").union(candidates.selectExpr(*model, "false AS is_live"))
         )

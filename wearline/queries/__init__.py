@@ -4,3 +4,28 @@ Each query is a function of ``(spark, data_dir)``. Where SQL can state the resul
 beside the function does so in DuckDB's dialect, and the tests hold the two against each other. Queries
 that run a writing job send its output to a scratch folder and return what was written.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def sql_definition(query: Query) -> str | None:
+    """The SQL that states the query's result, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

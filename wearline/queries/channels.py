@@ -7,9 +7,8 @@ from wearline.models.operating_points import OperatingPoints
 from wearline.operators import channels, regimes
 from wearline.operators.feed import current_readings
 from wearline.queries import sql
+from wearline.queries.outputs import deliver
 from wearline.schema import READING_KEYS, SENSORS
-from wearline.scratch import scratch_path
-from wearline.sources.sinks import write_table
 from wearline.sources.tables import read_table
 
 
@@ -71,7 +70,7 @@ def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's operating point, found by clustering the settings; centres and sizes are stored."""
     readings = read_table(spark, data_dir, "readings")
     points = OperatingPoints.fit(readings)
-    write_table(points.table(spark), scratch_path(spark, "operating-points"))
+    deliver(points.table(spark), "operating-points")
     return points.assign(readings).select(*READING_KEYS, "regime")
 
 

@@ -7,9 +7,8 @@ from wearline.models.design_matrix import standardized_features
 from wearline.operators import features, scaling, split
 from wearline.operators.feed import current_readings, current_scan
 from wearline.queries import sql
+from wearline.queries.outputs import deliver
 from wearline.schema import ENGINE_CYCLE, READING_KEYS
-from wearline.scratch import scratch_path
-from wearline.sources.sinks import write_table
 from wearline.sources.tables import read_table
 
 _KEYS = ", ".join(READING_KEYS)
@@ -104,13 +103,12 @@ def standardize_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as z-scores within their subset; the statistics are stored for reuse."""
     readings = read_table(spark, data_dir, "readings")
     scaler = scaling.Scaler.fit(readings)
-    write_table(scaler.statistics, scratch_path(spark, "channel-statistics"))
+    deliver(scaler.statistics, "channel-statistics")
     return scaler.transform(readings)
 
 
-_Z_SCORE = f"({{c}} - avg({{c}}) OVER fleet) / {sql.divisor('stddev_pop({c}) OVER fleet')}"
 STANDARDIZE_FIT_SQL = f"""
-    SELECT {_KEYS}, {sql.each(_Z_SCORE + " AS {c}")} FROM {sql.READINGS} WINDOW fleet AS (PARTITION BY subset)"""
+    SELECT {_KEYS}, {sql.each(sql.Z_SCORE + " AS {c}")} FROM {sql.READINGS} WINDOW peers AS (PARTITION BY subset)"""
 
 
 def standardize_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +129,11 @@ STANDARDIZE_APPLY_SQL = f"""
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 72 zero-filled, z-scored features of each reading; names, means and divisors are stored for reuse."""
     matrix, parameters = standardized_features(read_table(spark, data_dir, "readings"))
-    write_table(parameters, scratch_path(spark, "feature-scaling"))
+    deliver(parameters, "feature-scaling")
     return matrix
 
 
 STANDARDIZE_FEATURES_SQL = f"""
-    SELECT {_KEYS}, rul, [{sql.each(_Z_SCORE, model_feature_names())}] AS features
+    SELECT {_KEYS}, rul, [{sql.each(sql.Z_SCORE, model_feature_names())}] AS features
     FROM (SELECT {_KEYS}, rul, {sql.each("coalesce({c}, 0) AS {c}", model_feature_names())} FROM ({TRAINING_FRAME_SQL}))
-    WINDOW fleet AS (PARTITION BY subset)"""
+    WINDOW peers AS (PARTITION BY subset)"""

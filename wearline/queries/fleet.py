@@ -66,7 +66,8 @@ def health_risk_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 HEALTH_RISK_DIVERGENCE_SQL = f"""
     SELECT subset, unit, mean_health, mean_failure_probability, avg(mean_health) OVER fleet AS min_health,
         avg(mean_failure_probability) OVER fleet AS min_risk,
-        coalesce(mean_health >= min_health - 1e-9 AND mean_failure_probability >= min_risk - 1e-9, false) AS is_divergent
+        coalesce(mean_health >= min_health - 1e-9 AND mean_failure_probability >= min_risk - 1e-9, false)
+            AS is_divergent
     FROM ({FLEET_SCORECARD_SQL}) WINDOW fleet AS (PARTITION BY subset)"""
 
 
@@ -105,7 +106,8 @@ def maintenance_load(spark: SparkSession, data_dir: str) -> DataFrame:
 MAINTENANCE_LOAD_SQL = f"""
     SELECT subset, {sql.bucket(outside="'none'")} AS maintenance_bucket, count(*) AS n_engines
     FROM (
-        SELECT subset, max(cycle) - max(cycle) FILTER (cycle <= {CUT_OFF_CYCLE}) AS rul FROM readings GROUP BY subset, unit)
+        SELECT subset, max(cycle) - max(cycle) FILTER (cycle <= {CUT_OFF_CYCLE}) AS rul
+        FROM readings GROUP BY subset, unit)
     WHERE rul IS NOT NULL GROUP BY ALL"""
 
 

@@ -98,12 +98,11 @@ def regime_adjusted_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.regime_adjusted_health(read_table(spark, data_dir, "readings"))
 
 
-_REGIME_Z_SCORE = f"CASE WHEN regime IS NOT NULL THEN ({{c}} - avg({{c}}) OVER r) / {sql.divisor('stddev_pop({c}) OVER r')} END"
 REGIME_ADJUSTED_HEALTH_SQL = f"""
     WITH z_scores AS (
-        SELECT {_KEYS}, regime, {sql.each(_REGIME_Z_SCORE + " AS {c}", SENSORS)}
+        SELECT {_KEYS}, regime, {sql.each("if(regime IS NULL, NULL, " + sql.Z_SCORE + ") AS {c}", SENSORS)}
         FROM (SELECT *, floor(setting_1 + 0.5)::BIGINT AS regime FROM {sql.READINGS})
-        WINDOW r AS (PARTITION BY subset, regime))
+        WINDOW peers AS (PARTITION BY subset, regime))
     SELECT {_KEYS}, regime, sensor_delta_norm AS adjusted_norm, health_sensor AS adjusted_health
     FROM {sql.scored("z_scores", SENSORS, 1e-9)}"""
 
@@ -124,3 +123,16 @@ HISTORY_AUDIT_SQL = f"""
         count(*) FILTER ({sql.each("{c} IS NULL", separator=" OR ")}) AS incomplete_rows,
         {sql.each("count({c}) FILTER (cycle <= 5) > 0", separator=" AND ")} AS has_baseline
     FROM marked GROUP BY subset, unit"""
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of three or more readings in which a channel gave nothing, which point at a failing probe."""
+    return audit.channel_outages(read_table(spark, data_dir, "readings"))
+
+
+SENSOR_OUTAGES_SQL = f"""
+    SELECT subset, unit, channel, min(cycle) AS first_cycle, max(cycle) AS last_cycle, count(*) AS n_rows
+    FROM (
+        SELECT *, count(value) OVER (PARTITION BY subset, unit, channel ORDER BY cycle, reading_id) AS stretch
+        FROM {sql.by_channel(sql.READINGS)})
+    WHERE value IS NULL GROUP BY subset, unit, channel, stretch HAVING count(*) >= 3"""

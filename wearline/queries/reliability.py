@@ -36,6 +36,11 @@ def weibull_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.fit_weibull(_lives(spark, data_dir))
 
 
+def spare_engine_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many engines in service are expected to fail within 10, 30, 50 and 100 cycles, to stock spares."""
+    return survival.failure_forecast(_lives(spark, data_dir))
+
+
 def sensor_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox coefficients: how much each channel raises or lowers the risk of failing now."""
     return fit_hazard_model(read_table(spark, data_dir, "readings"))

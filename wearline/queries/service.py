@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.functions.feature_names import model_feature_names
 from wearline.models import evaluation, neighbours
 from wearline.models.scoring import Scorer, usable_models
 from wearline.operators import feed, planning
@@ -38,6 +39,31 @@ MOST_URGENT_ENGINES_SQL = f"""
     FROM {sql.LATEST_PREDICTIONS} QUALIFY priority <= 25"""
 
 
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three channels that shorten each engine's predicted life most, so a crew knows where to look."""
+    scorer = Scorer(read_table(spark, data_dir, "live_models"))
+    return scorer.explain_latest(read_table(spark, data_dir, "service_feed"))
+
+
+PREDICTION_REASONS_SQL = f"""
+    WITH latest AS (
+        SELECT * FROM {sql.rolled(sql.CURRENT_READINGS, "cycle")}
+        QUALIFY cycle = max(cycle) OVER (PARTITION BY subset, unit)),
+    terms AS (
+        SELECT subset, unnest(feature_names) AS name, unnest(coef) AS coef, unnest(x_mean) AS x_mean,
+            unnest(x_std) AS x_std
+        FROM live_models),
+    parts AS (
+        SELECT subset, unit, cycle, split_part(name, '_roll_', 1) AS channel,
+            sum(coef * (coalesce(value, 0) - x_mean) / x_std) AS contribution
+        FROM (SELECT * RENAME (channel AS name) FROM {sql.by_channel("latest", model_feature_names())})
+        JOIN terms USING (subset, name) GROUP BY ALL)
+    SELECT subset, unit, cycle,
+        row_number() OVER (PARTITION BY subset, unit ORDER BY round(contribution, 9), channel)::INT AS reason_rank,
+        channel, contribution
+    FROM parts WHERE round(contribution, 9) < 0 QUALIFY reason_rank <= 3"""
+
+
 def staggered_maintenance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hangar slot for each engine in service, as late as its predicted life and the capacity allow."""
     return planning.stagger_maintenance(_latest_predictions(spark, data_dir))
@@ -46,7 +72,7 @@ def staggered_maintenance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGGERED_MAINTENANCE_PLAN_SQL = f"""
     WITH RECURSIVE queue AS MATERIALIZED (
         SELECT *, row_number() OVER (ORDER BY due_slot DESC, subset, unit) AS turn, ceil(count(*) OVER () / 15) AS room
-        FROM (SELECT subset, unit, floor(greatest(pred_rul, 0) / 10)::BIGINT AS due_slot FROM {sql.LATEST_PREDICTIONS})),
+        FROM (SELECT *, floor(greatest(pred_rul, 0) / 10)::BIGINT AS due_slot FROM {sql.LATEST_PREDICTIONS})),
     booked(turn, slot, taken) AS (
         SELECT turn, due_slot, 1 FROM queue WHERE turn = 1
         UNION ALL
@@ -91,7 +117,8 @@ def _usable_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_archived_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current reading scored by every usable archived model of its subset, each with its own window."""
-    return Scorer(_usable_archive(spark, data_dir), ["model_id"]).score_feed(read_table(spark, data_dir, "service_feed"))
+    scorer = Scorer(_usable_archive(spark, data_dir), ["model_id"])
+    return scorer.score_feed(read_table(spark, data_dir, "service_feed"))
 
 
 _FEATURE_NAME = f"^({sql.each('{c}', separator='|')})(?:_roll_(mean|std)_([1-9][0-9]*))?$"
@@ -103,11 +130,13 @@ _USABLE_TERMS = f"""(
                 unnest(x_mean) AS x_mean, unnest(x_std) AS x_std
             FROM model_archive))
     WINDOW model AS (PARTITION BY model_id)
-    QUALIFY bool_and(channel <> '' AND width <> '1') OVER model AND count(DISTINCT nullif(width, '')) OVER model <= 1)"""
+    QUALIFY bool_and(channel <> '' AND width <> '1') OVER model
+        AND count(DISTINCT nullif(width, '')) OVER model <= 1)"""
 SCORE_ARCHIVED_MODELS_SQL = f"""
     WITH terms AS {_USABLE_TERMS},
     features AS (
-        SELECT subset, unit, cycle, channel, width, value, avg(value) OVER frame AS mean, stddev_pop(value) OVER frame AS std
+        SELECT subset, unit, cycle, channel, width, value,
+            avg(value) OVER frame AS mean, stddev_pop(value) OVER frame AS std
         FROM {sql.by_channel(sql.CURRENT_READINGS)}
         JOIN (SELECT DISTINCT subset, channel, width FROM terms) USING (subset, channel)
         WINDOW frame AS (
@@ -146,7 +175,8 @@ def ridge_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(readings, Groups.of(readings, ENGINE), read_table(spark, data_dir, "live_models"))
 
 
-RIDGE_PREDICT_SQL = f"SELECT {', '.join(READING_KEYS)}, pred_rul FROM {sql.predicted(sql.READINGS, 'cycle, reading_id')}"
+RIDGE_PREDICT_SQL = f"""
+    SELECT reading_id, subset, unit, cycle, pred_rul FROM {sql.predicted(sql.READINGS, "cycle, reading_id")}"""
 
 
 def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +196,35 @@ WARNING_LEAD_TIME_SQL = f"""
     GROUP BY subset, unit"""
 
 
+REMOVAL_THRESHOLDS = (10, 20, 30, 40, 50, 60)
+
+
+def removal_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures missed against life given up, had engines been pulled at various levels of predicted life."""
+    return planning.threshold_tradeoff(ridge_predict(spark, data_dir), REMOVAL_THRESHOLDS)
+
+
+REMOVAL_THRESHOLD_TRADEOFF_SQL = f"""
+    SELECT subset, threshold, count(*) AS n_engines, count(*) FILTER (pulled IS NULL OR life - pulled < 10) AS n_missed,
+        avg(life - pulled) AS mean_unused_cycles, sum(coalesce(pulled, life)) / nullif(sum(life), 0) AS life_used
+    FROM (
+        SELECT subset, threshold, max(cycle) AS life, min(cycle) FILTER (pred_rul < threshold) AS pulled
+        FROM (SELECT *, unnest({list(REMOVAL_THRESHOLDS)}) AS threshold FROM ({RIDGE_PREDICT_SQL}))
+        GROUP BY subset, unit, threshold)
+    GROUP BY ALL"""
+
+
+def silent_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engines in service not heard from for over two weeks, whose dashboard rows are therefore stale."""
+    return feed.silent_engines(read_table(spark, data_dir, "service_feed"))
+
+
+SILENT_ENGINES_SQL = """
+    SELECT subset, unit, max(cycle) AS last_cycle, max(sent_at)::DATE AS last_sent,
+        (max(max(sent_at)::DATE) OVER () - last_sent)::INT AS days_silent
+    FROM service_feed GROUP BY subset, unit QUALIFY days_silent > 14"""
+
+
 def approx_active_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet availability: an estimate of how many engines reported in the seven days up to each day."""
     return feed.active_engines(read_table(spark, data_dir, "service_feed"))
@@ -173,4 +232,5 @@ def approx_active_engines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_past_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each engine in service, the ten most similar moments of failed engines and the life those had left."""
-    return neighbours.similar_past_readings(*(read_table(spark, data_dir, name) for name in ("readings", "service_feed")))
+    histories, messages = (read_table(spark, data_dir, name) for name in ("readings", "service_feed"))
+    return neighbours.similar_past_readings(histories, messages)

@@ -59,6 +59,9 @@ def divisor(deviation: str) -> str:
     return f"(CASE WHEN {deviation} > 1e-12 THEN {deviation} ELSE 1 END)"
 
 
+Z_SCORE = "({c} - avg({c}) OVER peers) / " + divisor("stddev_pop({c}) OVER peers")
+
+
 def labelled(rows: str) -> str:
     return f"(SELECT *, max(cycle) OVER (PARTITION BY {ENGINE}) - cycle AS rul FROM {rows})"
 
@@ -104,14 +107,11 @@ def engine_means(rows: str) -> str:
         FROM {scored(rows)} GROUP BY ALL)"""
 
 
-def rolled(rows: str, order: str, windows: Sequence[int] = (5,), engine: str = ENGINE) -> str:
-    """Rows with the rolling features of each window."""
-    features = ", ".join(
-        each(f"avg({{c}}) OVER w{w} AS {{c}}_roll_mean_{w}, coalesce(stddev_pop({{c}}) OVER w{w}, 0) AS {{c}}_roll_std_{w}")
-        for w in windows
-    )
-    frames = ", ".join(f"w{w} AS (PARTITION BY {engine} ORDER BY {order} ROWS {w - 1} PRECEDING)" for w in windows)
-    return f"(SELECT *, {features} FROM {rows} WINDOW {frames})"
+def rolled(rows: str, order: str, engine: str = ENGINE) -> str:
+    """Rows with their rolling features over five rows."""
+    features = each("avg({c}) OVER frame AS {c}_roll_mean_5, coalesce(stddev_pop({c}) OVER frame, 0) AS {c}_roll_std_5")
+    frame = f"PARTITION BY {engine} ORDER BY {order} ROWS 4 PRECEDING"
+    return f"(SELECT *, {features} FROM {rows} WINDOW frame AS ({frame}))"
 
 
 def predicted(rows: str, order: str, engine: str = ENGINE) -> str:
@@ -123,12 +123,14 @@ def predicted(rows: str, order: str, engine: str = ENGINE) -> str:
             coef[i] * (coalesce(x[places[i]], 0) - x_mean[i]) / x_std[i] FOR i IN generate_series(1, len(coef))
         ]), 0) AS pred_rul
         FROM (SELECT *, [{values}] AS x FROM {rolled(rows, order, engine=engine)}) AS features
-        JOIN (SELECT *, [list_position([{names}], f) FOR f IN feature_names] AS places FROM live_models) USING (subset))"""
+        JOIN (SELECT *, [list_position([{names}], f) FOR f IN feature_names] AS places FROM live_models)
+        USING (subset))"""
 
 
 CURRENT_PREDICTIONS = predicted(CURRENT_READINGS, "cycle")
 LATEST_PREDICTIONS = f"""(
-    SELECT {ENGINE}, cycle, pred_rul FROM {CURRENT_PREDICTIONS} QUALIFY cycle = max(cycle) OVER (PARTITION BY {ENGINE}))"""
+    SELECT {ENGINE}, cycle, pred_rul FROM {CURRENT_PREDICTIONS}
+    QUALIFY cycle = max(cycle) OVER (PARTITION BY {ENGINE}))"""
 
 _IS_MARK = "f IN ('NaN', 'nan', 'NA')"
 JUDGED_LINES = rf"""(
@@ -143,7 +145,8 @@ JUDGED_LINES = rf"""(
         WHEN len([f FOR f IN fields[3:26] IF {_IS_MARK} OR {number("f")} IS NOT NULL]) < 24 THEN 'bad_value'
         WHEN len(fields) > 26 THEN 'padded'
         ELSE 'well_formed' END AS verdict
-    FROM (SELECT *, regexp_extract_all(line_text, '[^ \t\r]+') AS fields FROM log_lines JOIN files USING (file_name)))"""
+    FROM (SELECT *, regexp_extract_all(line_text, '[^ \t\r]+') AS fields FROM log_lines)
+    JOIN files USING (file_name))"""
 
 
 def _telemetry(verdicts: str) -> str:

@@ -1,4 +1,4 @@
-"""A Parquet table that takes inserts, updates and deletes without rewriting what it already holds.
+"""Parquet tables that take inserts, updates and deletes without rewriting what they already hold.
 
 Each commit is a numbered folder of changed rows and counts once Spark has marked it complete. A commit
 that was interrupted is thus invisible, and one that is repeated is skipped, which is what gives restarted
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wearline.filesystem import Folder
 from wearline.functions.columns import quoted
+from wearline.operators.lookups import lookup
 from wearline.operators.ordering import last_row
 
 _FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
@@ -124,7 +125,7 @@ class GroupTable(AppendTable):
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         replaced = stored.where("_is_marker").groupBy(*self.group).agg(F.max(_VERSION).alias("_replaced_in"))
-        rows = stored.where(F.col("_is_marker").isNull()).join(replaced, self.group, "left")
+        rows = lookup(stored.where(F.col("_is_marker").isNull()), replaced, self.group)
         return rows.where(F.col("_replaced_in").isNull() | (F.col(_VERSION) >= F.col("_replaced_in")))
 
     def replace(self, groups: DataFrame, rows: DataFrame, version: int | None = None) -> None:

@@ -8,11 +8,12 @@ from wearline.models.linear import load_models
 from wearline.models.scoring import Scorer
 from wearline.operators.feed import current_readings, current_scan
 from wearline.operators.health import add_baseline_deviation
-from wearline.operators.lookups import compute_once, lookup
+from wearline.operators.lookups import lookup
 from wearline.operators.planning import due_alerts
 from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, ENGINE_CYCLE_DDL, ENGINE_DDL, SUBSET, ddl
-from wearline.sources.upsert_table import AppendTable, GroupTable, UpsertTable
+from wearline.scratch import materialize
+from wearline.sources.stored_tables import AppendTable, GroupTable, UpsertTable
 from wearline.streaming.base import StreamJob
 
 _READING_DDL = f"{ENGINE_CYCLE_DDL}, message_id bigint, {ddl(CHANNELS)}"
@@ -33,7 +34,7 @@ class CurrentReadings(StreamJob):
 
     def _touched_engines(self, batch_id: int) -> DataFrame:
         """The engines that a batch had messages for, with the first cycle concerned."""
-        return compute_once(self.readings.changes(batch_id).groupBy(*ENGINE).agg(F.min("cycle").alias("since")))
+        return self.readings.changes(batch_id).groupBy(*ENGINE).agg(F.min("cycle").alias("since"))
 
 
 class LifePredictions(CurrentReadings):
@@ -56,8 +57,7 @@ class LifePredictions(CurrentReadings):
         cycles_back = F.dense_rank().over(Window.partitionBy(*ENGINE).orderBy(F.desc("cycle")))
         earlier = known.where(~is_affected).withColumn("cycles_back", cycles_back)
         lead_in = earlier.where(F.col("cycles_back") < self.scorer.window).drop("cycles_back")
-        affected = known.where(is_affected)
-        scan = current_scan(affected.union(lead_in), self.scorer.window, Groups.of(affected, ENGINE))
+        scan = current_scan(materialize(known.where(is_affected).union(lead_in), "to-score"), self.scorer.window)
         self.predictions.commit(self.scorer.score(scan, [*ENGINE_CYCLE, "since"]).where(is_affected), batch_id)
 
     def read(self) -> DataFrame:
@@ -98,9 +98,9 @@ class SensorHealth(CurrentReadings):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         touched = self._touched_engines(batch_id)
-        current = self.readings.read(lambda rows: lookup(rows, touched, ENGINE, "left_semi"))
+        messages = lookup(self.readings.log(), touched, ENGINE, "left_semi")
         engines = (
-            add_baseline_deviation(current, Groups.of(self.readings.log(), ENGINE))
+            add_baseline_deviation(current_readings(messages), Groups.of(messages, ENGINE))
             .groupBy(*ENGINE)
             .agg(
                 F.max("cycle").alias("last_cycle"),

@@ -7,7 +7,7 @@ from wearline.operators.lookups import lookup
 from wearline.schema import CHANNELS, ddl
 from wearline.sources.catalog import Catalog
 from wearline.sources.logs import REJECTED_DDL, ParsedLogs
-from wearline.sources.upsert_table import AppendTable
+from wearline.sources.stored_tables import AppendTable
 from wearline.streaming.base import StreamJob
 
 _ENGINE = ("subset", "split", "unit")
@@ -35,7 +35,8 @@ class LogIngest(StreamJob):
         arrived = logs.telemetry().selectExpr(*_COLUMNS)
         # Most deliveries bring new engines or later cycles, so little of the table can hold a copy.
         spans = arrived.groupBy(*_ENGINE).agg(F.min("cycle").alias("first_cycle"), F.max("cycle").alias("last_cycle"))
-        overlap = lookup(self.telemetry.read(), spans, _ENGINE, "inner").where("cycle BETWEEN first_cycle AND last_cycle")
+        same_engines = lookup(self.telemetry.read(), spans, _ENGINE, "inner")
+        overlap = same_engines.where("cycle BETWEEN first_cycle AND last_cycle")
         is_copy = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in _COLUMNS))
         fresh = arrived.distinct().alias("arrived").join(overlap.alias("stored"), is_copy, "left_anti")
         self.telemetry.commit(fresh, batch_id)

@@ -7,7 +7,7 @@ from wearline.models.moments import merge_moments
 from wearline.models.ridge import DEFAULT_L2
 from wearline.operators.lookups import lookup
 from wearline.schema import ENGINE, SUBSET, TABLE_SCHEMAS
-from wearline.sources.upsert_table import UpsertTable
+from wearline.sources.stored_tables import UpsertTable
 from wearline.streaming.base import StreamJob
 
 
