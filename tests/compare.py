@@ -27,9 +27,10 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
             assert np.isnan(inexact[name]).sum() == column.null_count, f"{name} holds NaN"
         else:
             exact[name] = column.to_pandas(types_mapper=pd.ArrowDtype)
-    frame = pd.DataFrame({**exact, **inexact})
-    coarse = pd.DataFrame({**exact, **{name: np.round(values + 1e-7 * np.pi, 4) for name, values in inexact.items()}})
-    return frame.loc[coarse.sort_values(list(coarse.columns)).index].reset_index(drop=True)
+    # Coarse values come first, so that rounding noise in one column cannot outrank a real difference in the next.
+    coarse = {f"about {name}": np.round(values + 1e-7 * np.pi, 4) for name, values in inexact.items()}
+    frame = pd.DataFrame({**exact, **coarse, **inexact})
+    return frame.sort_values(list(frame.columns), ignore_index=True).drop(columns=list(coarse))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | pd.DataFrame, atol: float = 1e-7):

@@ -92,7 +92,7 @@ def test_full_reach_is_exact_in_a_deep_tree_with_sharded_cells(spark, odd_dir, m
     monkeypatch.setattr(neighbours, "_FAN_OUT", 5)
     monkeypatch.setattr(neighbours, "_SHARD_ROWS", 9)
     tables = (read_table(spark, odd_dir, name) for name in ("readings", "service_feed"))
-    assert_same_rows(neighbours.similar_past_readings(*tables, reach=1.0, leaf_rows=20), true_neighbours(odd_dir))
+    assert_same_rows(neighbours.similar_past_readings(*tables, reach=1.0, leaf_rows=10), true_neighbours(odd_dir))
 
 
 def test_default_reach_finds_nearly_all_neighbours(spark, sample_dir):
@@ -108,5 +108,5 @@ def test_equal_readings_are_ranked_by_load_order_and_a_small_subset_gives_all_it
     past = [reading(1, cycle) for cycle in range(1, 60)] + [reading(1, cycle, "FD002", s02=cycle) for cycle in (1, 2)]
     feed = frame(spark, "service_feed", numbered([reading(5, 1), reading(5, 1, "FD002", s02=9)], "message_id"))
     readings = frame(spark, "readings", numbered(past, "reading_id"))
-    found = neighbours.similar_past_readings(readings, feed, k=3, leaf_rows=4)
+    found = neighbours.similar_past_readings(readings, feed, k=3, leaf_rows=2)
     assert [row.reading_id for row in found.orderBy("subset", "neighbour_rank").collect()] == [1, 2, 3, 61, 60]

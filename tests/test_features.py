@@ -94,7 +94,7 @@ def test_validation_count_is_exact_and_halves_round_to_even(spark, fraction, exp
 def test_split_depends_on_the_seed_only_and_keeps_engines_whole(spark):
     rows = fleets(spark, [300])
     train, validation = split_by_engine(rows)
-    assert_same_rows(train.union(validation), rows)
+    assert_same_rows(train.union(validation).drop("side"), rows)
     held_out = {row.unit for row in validation.collect()}
     assert held_out.isdisjoint(row.unit for row in train.collect())
     assert 120 < np.mean(list(held_out)) < 180

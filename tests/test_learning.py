@@ -87,7 +87,7 @@ def test_predictions_depend_on_neither_validation_engines_nor_later_rows(spark,
     first_cycle = F.expr("min(cycle) OVER (PARTITION BY subset, unit)")
     kept = full.withColumn("first", first_cycle).where("side = 'train' OR cycle < first + 12")
     cut_short = readings.join(kept, "reading_id", "left_semi").repartition(3).checkpoint()
-    again = learner.train_and_score(cut_short, f"{tmp_path}/model")
+    again = learner.train_and_score(cut_short, f"{tmp_path}/again")
     assert_same_rows(again.select("reading_id", learner.output), kept.select("reading_id", learner.output))
 
     reloaded = learner.score(readings.where("subset = 'FD002'"), f"{tmp_path}/model")

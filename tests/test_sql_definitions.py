@@ -1,21 +1,40 @@
 """Every query that has a SQL definition returns what that SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from wearline.queries import all_queries, sql_definition
+from tests.conftest import AT_SCALE, configured
+from wearline.queries import all_queries, sql_definition, streams
+
+DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+
+
+def run_all(spark, data_dir: str, settings: dict) -> dict[str, Future]:
+    """On tables this small a query is nearly all planning, so several run side by side."""
+    with configured(spark, settings), ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as streaming:
+        return {
+            name: (streaming if hasattr(streams, name) else batch).submit(lambda q=query: q(spark, data_dir).toArrow())
+            for name, query in DEFINED.items()
+        }
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir):
+    return run_all(spark, sample_dir, {})
+
 
-each_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [pytest.param(query, sql, id=name) for name, query in all_queries().items() if (sql := sql_definition(query))],
-)
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    return run_all(spark, odd_dir, AT_SCALE)
 
 
-@each_query
-def test_on_the_sample_tables(spark, tiny_dir, query, sql):
-    assert_same_rows(query(spark, tiny_dir), run_sql(sql, tiny_dir))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(sql_definition(DEFINED[name]), sample_dir))
 
 
-@each_query
-def test_on_odd_rows_with_groups_split(spark, odd_dir, at_scale, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_with_groups_split(odd_results, odd_dir, name):
+    assert_same_rows(odd_results[name].result(), run_sql(sql_definition(DEFINED[name]), odd_dir))

@@ -23,7 +23,7 @@ def test_interrupted_commits_are_invisible_and_repeated_ones_skipped(spark, tmp_
     assert table.read().collect() == []
     table.commit(local_table(spark, [("a", 1)], SCHEMA), 0)
     unmarked = local_table(spark, [("b", 9)], SCHEMA).write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/{1:012d}-changes")
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/00000001-changes-x")
     assert table.read().collect() == [("a", 1)]
     for value in (2, 3):
         table.commit(local_table(spark, [("a", value)], SCHEMA), 1)
@@ -31,12 +31,12 @@ def test_interrupted_commits_are_invisible_and_repeated_ones_skipped(spark, tmp_
 
 
 def test_snapshots_keep_the_content(spark, tmp_path):
-    table = GroupTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table = GroupTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_after=2)
     table.commit(local_table(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], SCHEMA))
     for group, rows in [("a", [("a", 5), ("a", 5)]), ("b", []), ("c", [("c", 6)])]:
         table.replace(local_table(spark, [(group,)], "key string"), local_table(spark, rows, SCHEMA))
     assert sorted(table.read().collect()) == [("a", 5), ("a", 5), ("c", 6)]
-    assert [Path(folder).name for folder in table.obsolete_folders()] == [f"{n:012d}-changes" for n in (0, 1)]
+    assert [Path(folder).name[:16] for folder in table.obsolete_folders()] == ["00000000-changes", "00000001-changes"]
 
 
 def test_fixes_can_come_in_any_order_and_twice(spark, odd_dir, tmp_path):

@@ -22,3 +22,6 @@ class Folder:
 
     def has_match(self, pattern: str) -> bool:
         return bool(self.file_system.globStatus(self._to_path(self.hadoop_path, pattern)))
+
+    def bytes_in(self, relative_path: str) -> int:
+        return self.file_system.getContentSummary(self._to_path(self.hadoop_path, relative_path)).getLength()

@@ -22,14 +22,14 @@ def array_sql(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def unfused(sql: str) -> str:
-    """The same value, in a form that keeps its projection out of whole-stage code generation.
+def unfused(number: str) -> str:
+    """The same number, in a form that keeps its projection out of whole-stage code generation.
 
     Spark fuses a scan, a join and a projection into one method. With arithmetic on every channel that
     method outgrows what the JVM will compile and runs five times slower. A projection that holds a lambda
     is generated on its own instead, as many small methods.
     """
-    return f"filter(array({sql}), item -> true)[0]"
+    return f"{number} * aggregate(array(), 1D, (one, nothing) -> one)"
 
 
 def require_columns(available: Iterable[str], wanted: Iterable[str], owner: str = "the table") -> None:

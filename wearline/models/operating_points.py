@@ -62,7 +62,7 @@ class OperatingPoints:
             clusters = _describe_clusters(points, nominal_regime(), F.lit(0.0), count)
             for _ in range(max_steps):
                 divisible = sorted((c for c in clusters if c.n_points > 1 and c.reach > 0), key=lambda c: -c.reach)
-                centres = ([c.mean for c in clusters] + [c.farthest for c in divisible])[:count]
+                centres = sorted(([c.mean for c in clusters] + [c.farthest for c in divisible])[:count])
                 measured = points.withColumn("distances", _squared_distances(centres))
                 before = {cluster.signature for cluster in clusters}
                 clusters = _describe_clusters(measured, _nearest(F.col("distances")), F.array_min("distances"), count)

@@ -3,28 +3,36 @@
 The scores use an engine's whole history. They describe failed engines and must not be fed to a model.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions import scores
-from wearline.functions.columns import aggregate_sql, array_sql, quoted, text_literal, with_sql_columns
+from wearline.functions.columns import aggregate_sql, array_sql, quoted, text_literal, unfused
 from wearline.operators.life import add_failure_probability, add_maintenance_buckets
 from wearline.operators.ordering import last_row
 from wearline.operators.skew import Groups, GroupsLike, Portion
-from wearline.schema import CHANNELS, ENGINE, HISTORY_ORDER, ddl
+from wearline.schema import CHANNELS, ENGINE, HISTORY_ORDER
 
 BASELINE_CYCLES = 5
 
 # The flat table that BI tools read: measures first, then the channels.
-DASHBOARD_DDL = (
-    "subset string, split string, unit bigint, cycle bigint, rul bigint, failure_probability_30 double, "
-    "maintenance_due_in_cycles bigint, maintenance_bucket string, maintenance_flag string, "
-    "component_health_score double, health_rul double, health_sensor double, sensor_delta_norm double, "
-    + ddl(CHANNELS)
-)
-DASHBOARD_COLUMNS = tuple(column.split()[0].strip("`") for column in DASHBOARD_DDL.split(","))
+_DASHBOARD_TYPES = {
+    "subset": "string",
+    "split": "string",
+    "unit": "bigint",
+    "cycle": "bigint",
+    "rul": "bigint",
+    "failure_probability_30": "double",
+    "maintenance_due_in_cycles": "bigint",
+    "maintenance_bucket": "string",
+    "maintenance_flag": "string",
+    **dict.fromkeys(("component_health_score", "health_rul", "health_sensor", "sensor_delta_norm"), "double"),
+    **dict.fromkeys(CHANNELS, "double"),
+}
+DASHBOARD_COLUMNS = tuple(_DASHBOARD_TYPES)
+DASHBOARD_DDL = ", ".join(f"{name} {data_type}" for name, data_type in _DASHBOARD_TYPES.items())
 
 
 def early_life(df: DataFrame, cycles: int = BASELINE_CYCLES) -> DataFrame:
@@ -44,22 +52,28 @@ def early_life_baseline(
     return aggregate_sql(early_life(df, cycles), keys, {"n_rows": "count(*)", **means})
 
 
-def _delta_sql(channel: str) -> str:
-    return f"({quoted(channel)} - {quoted(channel + '_baseline')})"
+def _baseline_vectors(df: DataFrame, keys: Sequence[str], channels: Sequence[str], cycles: int) -> DataFrame:
+    vector = array_sql(quoted(f"{name}_baseline") for name in channels)
+    return early_life_baseline(df, keys, channels, cycles).selectExpr(*map(quoted, keys), f"{vector} AS baseline")
 
 
-def _norm_sql(terms: Iterable[str]) -> str:
-    return f"sqrt({' + '.join(f'pow({term}, 2)' for term in terms)})"
+def _join_baseline(rows: DataFrame, portion: Portion, channels: Sequence[str], cycles: int) -> DataFrame:
+    return portion.join(rows, _baseline_vectors(rows, portion.keys, channels, cycles))
 
 
-def _join_baseline(rows: DataFrame, portion: Portion, channels: Sequence[str], cycles: int) -> DataFrame:
-    return portion.join(rows, early_life_baseline(rows, portion.keys, channels, cycles).drop("n_rows"))
+def _deltas_sql(channels: Sequence[str]) -> dict[str, str]:
+    return {name: f"({quoted(name)} - baseline[{place}])" for place, name in enumerate(channels)}
+
+
+def _norm_sql(channels: Sequence[str]) -> str:
+    squares = (f"pow({delta}, 2)" for delta in _deltas_sql(channels).values())
+    return unfused(f"sqrt({' + '.join(squares)})") + " AS sensor_delta_norm"
 
 
 def add_baseline(
     df: DataFrame, by: GroupsLike = ENGINE, channels: Sequence[str] = CHANNELS, cycles: int = BASELINE_CYCLES
 ) -> DataFrame:
-    """Add the engine's `{channel}_baseline` columns, null for an engine without early readings."""
+    """Add the engine's early-life means as the array `baseline`, null for an engine without early readings."""
     return Groups.of(df, by).apply(df, lambda rows, portion: _join_baseline(rows, portion, channels, cycles))
 
 
@@ -67,11 +81,8 @@ def add_baseline_deviation(
     df: DataFrame, by: GroupsLike = ENGINE, channels: Sequence[str] = CHANNELS, cycles: int = BASELINE_CYCLES
 ) -> DataFrame:
     """Add each `{channel}_delta` from the baseline and their Euclidean length, `sensor_delta_norm`."""
-    deltas = {f"{name}_delta": _delta_sql(name) for name in channels}
-    measured = with_sql_columns(add_baseline(df, by, channels, cycles), deltas)
-    return measured.selectExpr(
-        *map(quoted, df.columns), f"{_norm_sql(map(quoted, deltas))} AS sensor_delta_norm", *map(quoted, deltas)
-    )
+    deltas = (f"{delta} AS {quoted(name + '_delta')}" for name, delta in _deltas_sql(channels).items())
+    return add_baseline(df, by, channels, cycles).selectExpr(*map(quoted, df.columns), _norm_sql(channels), *deltas)
 
 
 def add_health_scores(
@@ -85,11 +96,10 @@ def add_health_scores(
 
     An engine whose drift never exceeds `drift_tolerance` counts as not drifting at all.
     """
-    own_columns = [quoted(name) for name in df.columns]
-    norm = f"{_norm_sql(map(_delta_sql, channels))} AS sensor_delta_norm"
+    columns = [*map(quoted, df.columns), _norm_sql(channels)]
 
     def measure(rows: DataFrame, portion: Portion) -> DataFrame:
-        drifted = _join_baseline(rows, portion, channels, cycles).selectExpr(*own_columns, norm)
+        drifted = _join_baseline(rows, portion, channels, cycles).selectExpr(*columns)
         return portion.attach(drifted, _first=F.min("cycle"), _last=F.max("cycle"), _peak=F.max("sensor_delta_norm"))
 
     rul = F.col("_last") - F.col("cycle")
@@ -119,8 +129,11 @@ def final_deviation_drivers(readings: DataFrame, top: int = 3, channels: Sequenc
     `share` is the channel's part of the squared deviation. Sizes are compared at nine decimals, so that
     floating-point noise neither counts as a deviation nor breaks a tie.
     """
-    final = last_row(readings, ENGINE, HISTORY_ORDER).join(early_life_baseline(readings, ENGINE, channels), [*ENGINE])
-    deltas = array_sql(f"struct({text_literal(name)} AS channel, {_delta_sql(name)} AS delta)" for name in channels)
+    baselines = _baseline_vectors(readings, ENGINE, channels, BASELINE_CYCLES)
+    final = last_row(readings, ENGINE, HISTORY_ORDER).join(baselines, list(ENGINE))
+    deltas = array_sql(
+        f"struct({text_literal(name)} AS channel, {delta} AS delta)" for name, delta in _deltas_sql(channels).items()
+    )
     sized = f"transform({deltas}, d -> struct(-abs(round(d.delta, 9)) AS sort_key, d.channel, d.delta))"
     moved = final.selectExpr(*ENGINE, f"sort_array(filter({sized}, d -> d.sort_key < 0)) AS moved")
     totalled = moved.selectExpr("*", "aggregate(moved, 0D, (total, d) -> total + d.delta * d.delta) AS total")

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.models.evaluation import evaluate_models
-from wearline.models.linear import MODEL_COLUMNS, save_models
+from wearline.models.linear import MODEL_COLUMNS
 from wearline.models.ridge import best_trials, cross_validate
 from wearline.operators.fixes import corrected_readings
 from wearline.operators.lookups import compute_once
 from wearline.schema import SUBSET
 from wearline.scratch import materialize, scratch_scope
-from wearline.sources.sinks import write_table
 
 INPUT_TABLES = ("readings", "reading_fixes", "service_feed", "service_outcomes", "live_models", "model_archive")
 PROMOTED = "promoted"
@@ -41,12 +40,12 @@ def retrain_and_promote(
     out_dir: str,
     min_gain: float = 0.0,
 ) -> DataFrame:
-    """Write a new release of the models to `out_dir` and return its `decisions` table, one row per subset.
+    """Write a release of the models to the new folder `out_dir`, and return its `decisions` per subset.
 
     Each subset's candidate is tuned by cross-validation on the corrected readings. It then meets the live
     model on the engines in service whose outcome is known, which neither has been trained on. The winner
     goes to `live_models` and the loser is added to `model_archive`. Without any such engine the live model
-    stays. The given tables are only read, and `decisions` is written last, so it marks a complete release.
+    stays. Nothing in use is overwritten, and `decisions` is written last, so it marks a complete release.
     """
     spark = readings.sparkSession
     model = [*SUBSET, *MODEL_COLUMNS]
@@ -60,14 +59,13 @@ def retrain_and_promote(
 
         judged = rivals.join(decisions.select(*SUBSET, "decision"), list(SUBSET))
         has_won = F.col("is_live") == (F.col("decision") == KEPT_LIVE)
-        earlier = compute_once(archive)
-        last_id = earlier.agg(F.max("model_id")).first()[0] or 0
+        last_id = archive.agg(F.max("model_id")).first()[0] or 0
         # At most one model per subset loses.
         new_id = F.row_number().over(Window.orderBy(*SUBSET)).cast("bigint") + last_id
         losers = compute_once(judged.where(~has_won).select(new_id.alias("model_id"), *model))
 
-        save_models(earlier.unionByName(losers), f"{out_dir}/model_archive")
-        save_models(judged.where(has_won).select(*model), f"{out_dir}/live_models")
+        archive.unionByName(losers).write.parquet(f"{out_dir}/model_archive")
+        judged.where(has_won).select(*model).write.parquet(f"{out_dir}/live_models")
         report = decisions.join(losers.selectExpr(*SUBSET, "model_id AS archived_model_id"), list(SUBSET), "left")
-        write_table(report, f"{out_dir}/decisions")
+        report.write.parquet(f"{out_dir}/decisions")
     return spark.read.schema(report.schema).parquet(f"{out_dir}/decisions")

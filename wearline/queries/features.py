@@ -64,7 +64,8 @@ SAMPLE_UNITS_SQL = """
 
 def split_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's side in a split by whole engines."""
-    return split.add_side(read_table(spark, data_dir, "readings")).select(*READING_KEYS, "side")
+    train, validation = split.split_by_engine(read_table(spark, data_dir, "readings"), fraction=0.2, seed=0)
+    return train.union(validation).select(*READING_KEYS, "side")
 
 
 SPLIT_BY_UNIT_SQL = f"""
@@ -74,7 +75,7 @@ SPLIT_BY_UNIT_SQL = f"""
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full readings of the engines that are not held out."""
-    return split.split_by_engine(read_table(spark, data_dir, "readings"))[0]
+    return split.split_by_engine(read_table(spark, data_dir, "readings"))[0].drop("side")
 
 
 TRAINING_ROWS_SQL = f"SELECT * FROM {sql.READINGS} ANTI JOIN ({SAMPLE_UNITS_SQL}) USING (subset, unit)"
@@ -82,7 +83,7 @@ TRAINING_ROWS_SQL = f"SELECT * FROM {sql.READINGS} ANTI JOIN ({SAMPLE_UNITS_SQL}
 
 def validation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full readings of the held-out engines."""
-    return split.split_by_engine(read_table(spark, data_dir, "readings"))[1]
+    return split.split_by_engine(read_table(spark, data_dir, "readings"))[1].drop("side")
 
 
 VALIDATION_ROWS_SQL = f"SELECT * FROM {sql.READINGS} SEMI JOIN ({SAMPLE_UNITS_SQL}) USING (subset, unit)"

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from wearline.scratch import scratch_path
-from wearline.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -13,7 +12,7 @@ log = logging.getLogger(__name__)
 def deliver(table: DataFrame, label: str) -> str:
     """Store a table in the shared scratch folder and log where it is."""
     path = scratch_path(table.sparkSession, label)
-    write_table(table, path)
+    table.write.parquet(path)
     log.info("Stored %s at %s", label, path)
     return path
 

@@ -7,7 +7,9 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,50 +20,68 @@ from wearline.functions.columns import quoted
 from wearline.operators.lookups import lookup
 from wearline.operators.ordering import last_row
 
-_FOLDER_NAME = re.compile(r"(\d+)-(changes|snapshot)")
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})-\w+")
 _VERSION = "_version"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    folder: str
+
+
 class AppendTable:
-    """A table whose commits only add rows."""
+    """A table whose commits only add rows.
+
+    A snapshot is taken once over `snapshot_after` folders are in use and the newer ones amount to a quarter
+    of the oldest, so that rewriting costs a constant share of writing however large the table grows.
+    """
 
     _bookkeeping = f"{_VERSION} bigint"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_every: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_after: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.snapshot_every = snapshot_every
+        self.snapshot_after = snapshot_after
         self._columns = [quoted(name) for name in StructType.fromDDL(schema).names]
         self._stored_schema = StructType.fromDDL(f"{schema}, {self._bookkeeping}")
         self._folder = Folder(spark, self.path)
 
-    def _live_folders(self) -> list[str]:
-        """The newest complete snapshot and the complete commits after it, newest first."""
-        live = []
-        for name in sorted(filter(_FOLDER_NAME.fullmatch, self._folder.entries()), reverse=True):
-            if self._folder.holds(f"{name}/_SUCCESS"):
-                live.append(name)
-                if name.endswith("snapshot"):
-                    break
-        return live
+    def _attempts(self) -> list[_Commit]:
+        """All commits, finished or not, newest first. A snapshot comes before the changes that it includes."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.entries()))
+        return sorted((_Commit(int(name[1]), name[2], name[0]) for name in names), reverse=True)
+
+    def _finished(self) -> Iterator[_Commit]:
+        return (commit for commit in self._attempts() if self._folder.holds(f"{commit.folder}/_SUCCESS"))
+
+    def _in_use(self) -> list[_Commit]:
+        """The newest snapshot and the commits after it, newest first."""
+        commits = []
+        for commit in self._finished():
+            commits.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return commits
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{name}" for name in folders))
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{c.folder}" for c in commits))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stored = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).to(self._stored_schema)
-        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:012d}-{kind}")
+        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return stored
 
     def version(self) -> int:
         """The number of the newest commit; -1 for an empty table."""
-        live = self._live_folders()
-        return int(_FOLDER_NAME.fullmatch(live[0])[1]) if live else -1
+        return next((commit.version for commit in self._finished()), -1)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Store `changes` as the next commit, or as commit `version` unless that has been made already."""
@@ -69,35 +89,36 @@ class AppendTable:
         version = newest + 1 if version is None else version
         if version <= newest:
             return
-        self._write(changes, version, "changes")
-        if len(self._live_folders()) > self.snapshot_every:
-            self.snapshot()
+        self._write(changes, version, _CHANGES)
+        if len(in_use := self._in_use()) > self.snapshot_after:
+            *newer, oldest = (self._folder.bytes_in(commit.folder) for commit in in_use)
+            if 4 * sum(newer) >= oldest:
+                self.snapshot()
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit brought."""
-        return self._scan([f"{version:012d}-changes"]).selectExpr(*self._columns)
+        commit = next(c for c in self._finished() if (c.version, c.kind) == (version, _CHANGES))
+        return self._scan([commit]).selectExpr(*self._columns)
 
     def log(self) -> DataFrame:
         """Everything stored, including rows that later commits replaced. Reading it takes no shuffle."""
-        return self._scan(self._live_folders()).selectExpr(*self._columns)
+        return self._scan(self._in_use()).selectExpr(*self._columns)
 
     def read(self, only: RowFilter | None = None) -> DataFrame:
         """The table's current rows. `only` picks rows by their key before commits are resolved."""
-        live = self._live_folders()
-        stored = only(self._scan(live)) if only else self._scan(live)
-        return self._resolve(stored).selectExpr(*self._columns)
+        stored = self._scan(self._in_use())
+        return self._resolve(only(stored) if only else stored).selectExpr(*self._columns)
 
     def snapshot(self) -> None:
         """Fold the commits into one folder, so that reads open fewer files."""
-        live = self._live_folders()
-        if len(live) > 1:
-            self._write(self._resolve(self._scan(live)), self.version(), "snapshot")
+        in_use = self._in_use()
+        if len(in_use) > 1:
+            self._write(self._resolve(self._scan(in_use)), in_use[0].version, _SNAPSHOT)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new read or restart needs. They are left for a retention policy to clear."""
-        oldest = min((name.partition("-")[0] for name in self._live_folders()), default="")
-        names = sorted(filter(_FOLDER_NAME.fullmatch, self._folder.entries()))
-        return [f"{self.path}/{name}" for name in names if name < oldest]
+        oldest = min((commit.version for commit in self._in_use()), default=0)
+        return sorted(f"{self.path}/{commit.folder}" for commit in self._attempts() if commit.version < oldest)
 
 
 class UpsertTable(AppendTable):

@@ -7,7 +7,7 @@ from wearline.functions.scores import sensor_health
 from wearline.models.linear import load_models
 from wearline.models.scoring import Scorer
 from wearline.operators.feed import current_readings, current_scan
-from wearline.operators.health import add_baseline_deviation
+from wearline.operators.health import BASELINE_CYCLES, add_baseline_deviation
 from wearline.operators.lookups import lookup
 from wearline.operators.planning import due_alerts
 from wearline.operators.skew import Groups
@@ -86,33 +86,43 @@ class DueAlerts(LifePredictions):
 class SensorHealth(CurrentReadings):
     """Keeps each engine's latest drift from its baseline, its largest drift so far and the health from both.
 
-    A late early-life reading moves the baseline and a correction can undo the largest drift, so touched
-    engines are measured afresh from their current readings.
+    Of a touched engine's past only the baseline and the reading with the largest drift matter. Its whole
+    history is measured again only if a message reaches back as far as either.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{ENGINE_DDL}, last_cycle bigint, {ddl(['sensor_delta_norm', 'max_delta_norm', 'health_sensor'])}"
+        measures = ddl(["sensor_delta_norm", "max_delta_norm", "health_sensor"])
+        schema = f"{ENGINE_DDL}, last_cycle bigint, {measures}, peak_cycle bigint"
         self.health = UpsertTable(spark, f"{self.folder}/health", schema, ENGINE)
 
+    def _messages_that_matter(self, batch_id: int) -> DataFrame:
+        peaks = self.health.read().select(*ENGINE, "peak_cycle")
+        touched = self._touched_engines(batch_id).join(peaks, list(ENGINE), "left")
+        cycle, since = F.col("cycle"), F.col("since")
+        starts_over = since <= F.greatest("peak_cycle", F.lit(BASELINE_CYCLES))
+        return lookup(self.readings.log(), touched, ENGINE, "inner").where(
+            starts_over | (cycle >= since) | (cycle <= BASELINE_CYCLES) | (cycle == F.col("peak_cycle"))
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        touched = self._touched_engines(batch_id)
-        messages = lookup(self.readings.log(), touched, ENGINE, "left_semi")
+        current = materialize(current_readings(self._messages_that_matter(batch_id)), "to-measure")
         engines = (
-            add_baseline_deviation(current_readings(messages), Groups.of(messages, ENGINE))
+            add_baseline_deviation(current)
             .groupBy(*ENGINE)
             .agg(
                 F.max("cycle").alias("last_cycle"),
                 F.max_by("sensor_delta_norm", "cycle").alias("sensor_delta_norm"),
                 F.max("sensor_delta_norm").alias("max_delta_norm"),
+                F.max_by("cycle", "sensor_delta_norm").alias("peak_cycle"),
             )
         )
         health = sensor_health(F.col("sensor_delta_norm"), F.col("max_delta_norm"))
         self.health.commit(engines.withColumn("health_sensor", health), batch_id)
 
     def read(self) -> DataFrame:
-        return self.health.read()
+        return self.health.read().drop("peak_cycle")
 
 
 class DailyFeedMonitor(StreamJob):
