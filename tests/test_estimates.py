@@ -110,3 +110,11 @@ def test_equal_readings_are_ranked_by_load_order_and_a_small_subset_gives_all_it
     readings = frame(spark, "readings", numbered(past, "reading_id"))
     found = neighbours.similar_past_readings(readings, feed, k=3, leaf_rows=2)
     assert [row.reading_id for row in found.orderBy("subset", "neighbour_rank").collect()] == [1, 2, 3, 61, 60]
+
+
+def test_a_probe_among_a_few_outliers_still_gets_all_its_neighbours(spark):
+    values = [*np.linspace(0, 1, 100), 1000.0, 1001.0]
+    readings = frame(spark, "readings", numbered((reading(1, 1, s02=x) for x in values), "reading_id"))
+    feed = frame(spark, "service_feed", numbered([reading(5, 1, s02=1002), reading(6, 1)], "message_id"))
+    found = neighbours.similar_past_readings(readings, feed, k=4, leaf_rows=10).orderBy("unit", "neighbour_rank")
+    assert [row.reading_id for row in found.collect()] == [102, 101, 100, 99, 1, 2, 3, 4]

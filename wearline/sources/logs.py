@@ -5,8 +5,9 @@ Two layouts are understood below the given paths::
     .../<folder>/<file name>                              a delivery as it arrives
     folder=<folder>/file_name=<file name>/part-<n>-...    a log in parts, as `export_logs` writes it
 
-Large files are read in parallel splits. A line's place is therefore known as (part, split, row in the
-split), which is enough to order lines; true line numbers are worked out only where they are reported.
+A delivery is known by the name of its folder, and later deliveries have names that sort later. Large files
+are read in parallel splits. A line's place is therefore known as (part, split, row in the split), which is
+enough to order lines; true line numbers are worked out only where they are reported.
 """
 
 from __future__ import annotations
