@@ -68,6 +68,11 @@ def test_constant_label_gives_zero_coefficients_and_negative_penalty_is_refused(
         fit_ridge(rows, ["s02"], l2=-1)
 
 
+def test_features_can_be_taken_as_they_are(spark):
+    rows = local_table(spark, [("A", 1.0, 10), ("A", 3.0, 0)], "subset string, s02 double, rul bigint")
+    assert tuple(fit_ridge(rows, ["s02"], l2=10, standardize=False).first()) == ("A", ["s02"], [-0.5], 5, [0], [1])
+
+
 def test_ridge_fit(spark, odd_dir, at_scale):
     assert_same_rows(training.ridge_fit(spark, odd_dir), channel_ridge(odd_dir, 1.0))
 

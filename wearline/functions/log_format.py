@@ -18,11 +18,17 @@ PADDED = "padded"
 BLANK = "blank"
 READABLE = (WELL_FORMED, PADDED)
 
-# Nearly every line looks like this: whole keys and plain decimals too short to overflow.
-_USUAL_LINE = (
-    r"\A[ \t]*+[0-9]{1,15}+[ \t]++[0-9]{1,15}+"
-    rf"(?:[ \t]++-?+[0-9]{{1,99}}+\.?+[0-9]{{0,99}}+){{{len(CHANNELS)}}}+[ \t\r]*+\z"
-)
+
+def _line_pattern(value: str, padding: str = "") -> str:
+    """Matches only lines that are sure to be readable: their keys are too short to reach the limit."""
+    key = r"[0-9]{1,7}+\.?+[0-9]{0,7}+"
+    return rf"\A[ \t]*+{key}[ \t]++{key}(?:[ \t]++{value}){{{len(CHANNELS)}}}+{padding}[ \t\r]*+\z"
+
+
+# Numbers with so few digits, and so short an exponent, cannot overflow.
+_DECIMAL = r"[+-]?+[0-9]{1,99}+\.?+[0-9]{0,99}+"
+_MARK = "|".join(MISSING_MARKS)
+_VALUE = rf"(?:{_DECIMAL}(?:[eE][+-]?+[0-9]{{1,2}}+)?+|{_MARK})"
 
 
 def fields(line: Column) -> Column:
@@ -56,10 +62,13 @@ def _verdict_of_fields(found: Column) -> Column:
 def verdict(line: Column) -> Column:
     """`well_formed`, `padded` (only missing marks follow the 26 fields), `blank`, or why the line is bad.
 
-    One pattern match settles the usual line; only the others are split and examined field by field.
+    Patterns settle most lines, the cheapest first; only the rest are split and examined field by field.
     """
-    examined = F.transform(F.array(fields(line)), _verdict_of_fields)[0]
-    return F.when(line.rlike(_USUAL_LINE), WELL_FORMED).otherwise(examined)
+    return (
+        F.when(line.rlike(_line_pattern(_DECIMAL)) | line.rlike(_line_pattern(_VALUE)), WELL_FORMED)
+        .when(line.rlike(_line_pattern(_VALUE, padding=rf"(?:[ \t]++(?:{_MARK}))++")), PADDED)
+        .otherwise(F.transform(F.array(fields(line)), _verdict_of_fields)[0])
+    )
 
 
 def leading_numbers(line: Column, count: int = FIELD_COUNT) -> Column:

@@ -106,7 +106,7 @@ def _risk_set_terms(blocks: DataFrame, coefs: Points) -> DataFrame:
 
 
 def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
-    """The readings at cycles with a failure, as matrices of about `block_rows` rows at most."""
+    """The readings at cycles with a failure, as matrices. A risk set is spread in shards of about `block_rows`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,7 +61,7 @@ class Moments:
 
     def divisors(self, epsilon: float = EPSILON) -> np.ndarray:
         """Population standard deviations, with 1 for constant variables."""
-        deviations = np.sqrt(np.diag(self.products) / self.n_rows)
+        deviations = np.sqrt(np.maximum(np.diag(self.products), 0.0) / self.n_rows)
         return np.where(deviations > epsilon, deviations, 1.0)
 
 

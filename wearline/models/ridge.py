@@ -35,16 +35,22 @@ def check_penalty(l2: float) -> None:
         raise ValueError(f"The ridge penalty must not be negative, but is {l2}")
 
 
-def solve(moments: Moments, names: Sequence[str], l2: float) -> LinearModel:
-    """Minimise the sum of squared errors plus `l2` times the sum of squared standardised coefficients.
+def solve(moments: Moments, names: Sequence[str], l2: float, standardize: bool = True) -> LinearModel:
+    """Minimise the sum of squared errors plus `l2` times the sum of squared coefficients.
 
-    The label is the last variable of `moments`. The intercept is its mean and is not penalised.
+    The label is the last variable of `moments`, and its mean is the intercept. The coefficients are those
+    of the features' z-scores or, without `standardize`, of the features as they are.
     """
-    x_std = moments.divisors()[:-1]
-    system = moments.products[:-1, :-1] / np.outer(x_std, x_std) + l2 * np.identity(len(names))
+    means, products = moments.means[:-1], moments.products[:-1, :-1]
+    if standardize:
+        x_mean, x_std = means, moments.divisors()[:-1]
+    else:
+        x_mean, x_std = np.zeros(len(names)), np.ones(len(names))
+        products = products + moments.n_rows * np.outer(means, means)
+    system = products / np.outer(x_std, x_std) + l2 * np.identity(len(names))
     target = moments.products[:-1, -1] / x_std
     coef = np.linalg.solve(system, target) if l2 > 0 else np.linalg.lstsq(system, target)[0]
-    return LinearModel(list(names), coef, float(moments.means[-1]), moments.means[:-1], x_std)
+    return LinearModel(list(names), coef, float(moments.means[-1]), x_mean, x_std)
 
 
 def squared_error(model: LinearModel, moments: Moments) -> float:
@@ -54,7 +60,9 @@ def squared_error(model: LinearModel, moments: Moments) -> float:
     return max(float(residual @ moments.products @ residual), 0.0) + moments.n_rows * bias**2
 
 
-def solve_groups(moments: DataFrame, names: Sequence[str], l2: float, keys: Sequence[str] = SUBSET) -> DataFrame:
+def solve_groups(
+    moments: DataFrame, names: Sequence[str], l2: float, keys: Sequence[str] = SUBSET, standardize: bool = True
+) -> DataFrame:
     """Turn a table of moments into a model table."""
     check_penalty(l2)
     schema = StructType([*moments.select(*keys).schema, *StructType.fromDDL(MODEL_DDL)])
@@ -62,7 +70,7 @@ def solve_groups(moments: DataFrame, names: Sequence[str], l2: float, keys: Sequ
 
     def solve_each(batches):
         for key, group in keyed_moments(batches, keys):
-            record = {**dict(zip(keys, key)), **solve(group, names, l2).record()}
+            record = {**dict(zip(keys, key)), **solve(group, names, l2, standardize).record()}
             yield pa.RecordBatch.from_pylist([record], arrow_schema)
 
     return moments.mapInArrow(solve_each, schema)
@@ -74,10 +82,11 @@ def fit_ridge(
     l2: float = 1.0,
     label: str = "rul",
     keys: Sequence[str] = SUBSET,
+    standardize: bool = True,
 ) -> DataFrame:
-    """One model per group from labelled rows. Missing features and labels count as 0."""
+    """One model per group from labelled rows; see `solve`. Missing features and labels count as 0."""
     scan = rows if isinstance(rows, FeatureScan) else FeatureScan(rows)
-    return solve_groups(group_moments(scan, keys, [*names, label]), names, l2, keys)
+    return solve_groups(group_moments(scan, keys, [*names, label]), names, l2, keys, standardize)
 
 
 def train_rul_models(

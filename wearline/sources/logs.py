@@ -149,8 +149,8 @@ class ParsedLogs:
 class LogSource:
     """Where a job finds its logs and what it does with lines it cannot use.
 
-    Such lines are set aside in the table at `rejects_path`. With `fail_on_malformed` the first of them
-    stops the job instead. Without `subsets`, every catalog subset that has been delivered is read; subsets
+    Such lines are left out, and set aside in a table if `rejects_path` names one. With `fail_on_malformed`
+    they stop the job. Without `subsets`, every catalog subset that has been delivered is read; subsets
     that are asked for by name must be known and delivered.
     """
 
