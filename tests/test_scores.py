@@ -58,8 +58,8 @@ def test_health_scores(readings):
 
 
 def test_an_engine_without_early_readings_keeps_its_rows(readings):
-    baselines = [row.s02_baseline for row in add_baseline(readings).orderBy("reading_id").collect()]
-    assert baselines == [14] * 6 + [7] + [None] * 2 + [2] * 3
+    baselines = [row.baseline for row in add_baseline(readings, channels=["s02"]).orderBy("reading_id").collect()]
+    assert baselines == [[14]] * 6 + [[7]] + [None] * 2 + [[2]] * 3
 
 
 def test_a_motionless_engine_is_healthy_though_its_sum_is_inexact(spark):

@@ -71,7 +71,7 @@ def test_running_totals_carry_over_segments_even_empty_ones(spark, at_scale):
 
 
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, at_scale):
-    rows = fleet_with_rig(spark)
+    rows = fleet_with_rig(spark).where("unit > 0")
     summary = rows.groupBy("unit").count()
     broadcast = lookup(rows, summary, ["unit"])
     assert "BroadcastExchange" in plan_of(broadcast)
@@ -83,6 +83,15 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, at_scale):
             few_rows(summary, "units")
 
 
+def test_of_a_large_summary_only_the_rigs_row_is_broadcast(spark, at_scale):
+    rows = fleet_with_rig(spark)
+    summary = rows.groupBy("unit").count()
+    with configured(spark, {MAX_ROWS_SETTING: 10}):
+        joined = lookup(rows, summary, ["unit"])
+        assert re.findall(r"(\w+Join) .*LeftOuter", plan_of(joined)) == ["SortMergeJoin", "BroadcastHashJoin"]
+        assert_same_rows(joined, rows.join(summary, "unit"))
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [

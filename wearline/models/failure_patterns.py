@@ -31,9 +31,10 @@ def lifetime_drift(readings: DataFrame, cycles: int = 20) -> DataFrame:
         return portion.attach(rows, first_cycle=F.min("cycle"), last_cycle=F.max("cycle"))
 
     early, late = f"cycle < first_cycle + {cycles}", f"cycle > last_cycle - {cycles}"
-    signals = Groups.of(readings, ENGINE).apply(wear_signals(readings, fit_regime_scaler(readings)), ends)
+    at_either_end = Groups.of(readings, ENGINE).apply(readings, ends).where(f"{early} OR {late}")
+    signals = wear_signals(at_either_end, fit_regime_scaler(readings))
     moves = (f"coalesce(avg({s}) FILTER (WHERE {late}) - avg({s}) FILTER (WHERE {early}), 0D)" for s in SENSORS)
-    drifts = aggregate_sql(signals.where(f"{early} OR {late}"), (*ENGINE, "last_cycle"), {"drift": array_sql(moves)})
+    drifts = aggregate_sql(signals, (*ENGINE, "last_cycle"), {"drift": array_sql(moves)})
     return drifts.selectExpr("*", "sqrt(aggregate(drift, 0D, (sum, x) -> sum + x * x)) AS drift_size")
 
 

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from wearline.functions.columns import aggregate_sql, array_sql
 from wearline.models.newton import Points, Slope, maximize
-from wearline.operators.features import pack_features
 from wearline.operators.lookups import compute_once, few_rows, local_table, lookup
 from wearline.operators.ordering import last_row
 from wearline.operators.rolling import starts_run
-from wearline.operators.scaling import MISSING_AS_MEAN, Scaler
+from wearline.operators.scaling import Scaler
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, SUBSET
 from wearline.scratch import materialize, scratch_scope
 
@@ -125,13 +124,13 @@ def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> D
 def _prepare(readings: DataFrame, block_rows: int) -> tuple[DataFrame, dict[str, np.ndarray]]:
     """The stored risk sets, and per subset the sum of the z-scores at its failures."""
     kept = materialize(last_row(readings, ENGINE_CYCLE, ["reading_id"]), "kept-readings")
-    z_scores = pack_features(Scaler.fit(kept).transform(kept, finish=MISSING_AS_MEAN), CHANNELS, "z")
+    scaler = Scaler.fit(kept)
     summed = array_sql(f"sum(z[{place}])" for place in range(_SIZE))
-    last_readings = last_row(z_scores.select(*ENGINE_CYCLE, "z"), ENGINE, ["cycle"])
+    last_readings = scaler.add_vector(last_row(kept, ENGINE, ["cycle"]), "z")
     failures = compute_once(aggregate_sql(last_readings, _RISK_SET, {"n_failed": "count(*)", "z": summed}))
     sizes = kept.groupBy(*_RISK_SET).agg(F.count("*").alias("n_at_risk")).join(failures.drop("z"), list(_RISK_SET))
     totals = few_rows(aggregate_sql(failures, SUBSET, {"z": summed}), "subsets")
-    blocks = materialize(_pack_risk_sets(z_scores, sizes, block_rows), "risk-sets")
+    blocks = materialize(_pack_risk_sets(scaler.add_vector(kept, "z"), sizes, block_rows), "risk-sets")
     return blocks, {row.subset: np.array(row.z) for row in totals}
 
 

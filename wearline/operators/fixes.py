@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearline.operators.lookups import lookup
 from wearline.operators.ordering import last_row
-from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE_CYCLE
 
 # Null sorts first, so any fix outranks any loaded reading.
@@ -22,9 +22,8 @@ def apply_fixes(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     Other rows stay as they are, repeats included. Rows that come from a fix are null in the columns that
     only `readings` has.
     """
-    deciding = newest_fixes(fixes)
-    untouched = Groups.of(readings, ENGINE_CYCLE).join(readings, fixes.select(*ENGINE_CYCLE).distinct(), "left_anti")
-    replacements = deciding.where(~F.col("withdrawn")).selectExpr(*ENGINE_CYCLE, *CHANNELS)
+    untouched = lookup(readings, fixes.select(*ENGINE_CYCLE).distinct(), ENGINE_CYCLE, "left_anti")
+    replacements = newest_fixes(fixes).where(~F.col("withdrawn")).selectExpr(*ENGINE_CYCLE, *CHANNELS)
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 

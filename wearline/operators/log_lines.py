@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wearline.functions import log_format
 from wearline.functions.columns import with_sql_columns
 from wearline.functions.log_format import BLANK, KEY_FIELDS, PADDED, READABLE, WELL_FORMED
+from wearline.operators.lookups import lookup
 from wearline.operators.ordering import add_position
-from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS
 from wearline.scratch import materialize
 from wearline.sources.catalog import LABELS, TEST, TRAIN, Catalog
@@ -88,7 +88,7 @@ def _ends_of_life(readings: DataFrame, label_lines: DataFrame) -> DataFrame:
         "unit-labels",
     )
     uneven = paired.where(F.col("unit").isNull() | F.col("line_no").isNull()).select(*delivery).distinct()
-    trusted = Groups.of(paired, delivery).join(paired, uneven, "left_anti")
+    trusted = lookup(paired, uneven, delivery, "left_anti")
     return trusted.select(*delivery, "unit", (F.col("last_cycle") + F.col("label")).alias("end_of_life"))
 
 
@@ -101,6 +101,5 @@ def label_test_readings(lines: DataFrame, catalog: Catalog) -> DataFrame:
     engine = ("folder", "subset", "unit")
     parsed = parse_lines(catalog.tag(lines, [TEST]), channels=()).select(*engine, "cycle")
     readings = materialize(parsed, "test-keys").where(F.col("unit").isNotNull())
-    ends = _ends_of_life(readings, catalog.tag(lines, [LABELS]))
-    labelled = Groups.of(readings, engine).join(readings, ends)
+    labelled = lookup(readings, _ends_of_life(readings, catalog.tag(lines, [LABELS])), engine)
     return labelled.select(*engine, "cycle", (F.col("end_of_life") - F.col("cycle")).alias("rul"))

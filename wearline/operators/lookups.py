@@ -1,7 +1,8 @@
-"""Joins against summaries that are small in practice: statistics and models per subset.
+"""Joins against summaries: statistics and models per subset, or the engines that a change touches.
 
-Their key has a handful of values, so a shuffle join would be badly skewed. They are broadcast, but only
-after their size has been checked.
+A summary is often small, and a few of its keys often match much of the other side, so a broadcast is best.
+But nothing promises that it is small. Its rows are therefore counted first, and a large one is stored and
+joined without a broadcast.
 """
 
 from collections.abc import Iterable, Sequence

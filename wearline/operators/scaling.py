@@ -22,7 +22,6 @@ from wearline.schema import CHANNELS, SUBSET
 
 # A column whose deviation is no larger than this counts as constant and is divided by 1.
 EPSILON = 1e-12
-MISSING_AS_MEAN = "coalesce({z}, 0D)"
 
 
 def divisor(deviation: Column | str, epsilon: float = EPSILON) -> Column:
@@ -75,7 +74,7 @@ class Scaler:
     def transform(self, df: DataFrame, columns: Sequence[str] | None = None, finish: str = "{z}") -> DataFrame:
         """Replace columns with z-scores: null where the value is, or where its group has no statistics.
 
-        `finish` is SQL that is applied to each z-score `{z}`, such as `MISSING_AS_MEAN`.
+        `finish` is SQL that is applied to each z-score `{z}`.
         """
         columns = list(self.columns if columns is None else columns)
         require_columns(self.columns, columns, "the statistics")
@@ -91,3 +90,8 @@ class Scaler:
             z_score = finish.replace("{z}", f"({quoted(name)} - _mean[{place}]) / _divisor[{place}]")
             outputs[name] = f"{z_score if place else unfused(z_score)} AS {quoted(name)}"
         return joined.selectExpr(*outputs.values())
+
+    def add_vector(self, df: DataFrame, name: str) -> DataFrame:
+        """Transform all columns and add them as one array, in which a missing value counts as the mean."""
+        z_scores = self.transform(df, finish="coalesce({z}, 0D)")
+        return z_scores.withColumn(name, F.expr(array_sql(map(quoted, self.columns))))

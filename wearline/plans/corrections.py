@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wearline.operators.fixes import PRECEDENCE, apply_fixes, newest_fixes
 from wearline.operators.health import DASHBOARD_DDL, build_dashboard
+from wearline.operators.lookups import lookup
 from wearline.operators.ordering import last_row
-from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, TABLE_SCHEMAS
 from wearline.scratch import materialize, scratch_scope
 from wearline.sources.stored_tables import GroupTable, UpsertTable
@@ -49,10 +49,10 @@ class DashboardStore:
         """
         news = fixes if after_fix_id is None else fixes.where(F.col("fix_id") > after_fix_id)
         touched = news.select(*ENGINE).distinct()
-        if after_fix_id is not None:
-            fixes = Groups.of(fixes, ENGINE).join(fixes, touched, "left_semi")
         with scratch_scope(self.table.spark):
-            affected = Groups.of(readings, ENGINE).join(readings, touched, "left_semi")
+            if after_fix_id is not None:
+                fixes = lookup(fixes, touched, ENGINE, "left_semi")
+            affected = lookup(readings, touched, ENGINE, "left_semi")
             histories = materialize(apply_fixes(affected, fixes), "fixed-histories")
             self.table.replace(touched, build_dashboard(histories))
 

@@ -38,7 +38,10 @@ class CurrentReadings(StreamJob):
 
 
 class LifePredictions(CurrentReadings):
-    """Keeps a prediction for each current reading, revising those whose frame a late message enters."""
+    """Keeps a prediction for each current reading, revising those whose frame a late message enters.
+
+    The models are loaded when the job is created. To score the past with new ones, start in a new folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
