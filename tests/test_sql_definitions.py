@@ -1,23 +1,29 @@
 """Every query that has a SQL definition returns what that SQL returns."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import AT_SCALE, configured
-from wearline.queries import all_queries, sql_definition, streams
+from wearline.queries import all_queries, sql_definition
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
 def run_all(spark, data_dir: str, settings: dict) -> dict[str, Future]:
     """On tables this small a query is nearly all planning, so several run side by side."""
-    with configured(spark, settings), ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as streaming:
-        return {
-            name: (streaming if hasattr(streams, name) else batch).submit(lambda q=query: q(spark, data_dir).toArrow())
-            for name, query in DEFINED.items()
-        }
+
+    def run(name: str) -> pa.Table:
+        return DEFINED[name](spark, data_dir).toArrow()
+
+    # A session's first stream sets up its callback channel, which two threads must not do at once.
+    first = "stream_feed_upsert"
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        results = {first: pool.submit(run, first)}
+        wait(results.values())
+        return results | {name: pool.submit(run, name) for name in reversed(DEFINED) if name != first}
 
 
 @pytest.fixture(scope="module")
