@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that SQL returns."""
 
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pyarrow as pa
@@ -7,12 +8,24 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import AT_SCALE, configured
+from wearline.operators.lookups import MAX_ROWS_SETTING
 from wearline.queries import all_queries, sql_definition
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
-
-
-def run_all(spark, data_dir: str, settings: dict) -> dict[str, Future]:
+# These join a summary that has more than a row per subset.
+WITH_LARGE_SUMMARIES = (
+    "channel_drift",
+    "dashboard_refresh",
+    "label_test_files",
+    "regime_adjusted_health",
+    "sensor_anomalies",
+    "stream_log_ingest",
+    "stream_sensor_health",
+    "stream_due_alerts",
+)
+
+
+def run_all(spark, data_dir: str, settings: dict, names: Sequence[str] = tuple(DEFINED)) -> dict[str, Future]:
     """On tables this small a query is nearly all planning, so several run side by side."""
 
     def run(name: str) -> pa.Table:
@@ -23,7 +36,7 @@ def run_all(spark, data_dir: str, settings: dict) -> dict[str, Future]:
     with configured(spark, settings), ThreadPoolExecutor(6) as pool:
         results = {first: pool.submit(run, first)}
         wait(results.values())
-        return results | {name: pool.submit(run, name) for name in reversed(DEFINED) if name != first}
+        return results | {name: pool.submit(run, name) for name in reversed(names) if name != first}
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +49,11 @@ def odd_results(spark, odd_dir):
     return run_all(spark, odd_dir, AT_SCALE)
 
 
+@pytest.fixture(scope="module")
+def unbroadcast_results(spark, odd_dir):
+    return run_all(spark, odd_dir, {**AT_SCALE, MAX_ROWS_SETTING: 4}, WITH_LARGE_SUMMARIES)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_the_sample_tables(sample_results, sample_dir, name):
     assert_same_rows(sample_results[name].result(), run_sql(sql_definition(DEFINED[name]), sample_dir))
@@ -44,3 +62,8 @@ def test_on_the_sample_tables(sample_results, sample_dir, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_odd_rows_with_groups_split(odd_results, odd_dir, name):
     assert_same_rows(odd_results[name].result(), run_sql(sql_definition(DEFINED[name]), odd_dir))
+
+
+@pytest.mark.parametrize("name", WITH_LARGE_SUMMARIES)
+def test_with_summaries_too_large_to_broadcast(unbroadcast_results, odd_dir, name):
+    assert_same_rows(unbroadcast_results[name].result(), run_sql(sql_definition(DEFINED[name]), odd_dir))
