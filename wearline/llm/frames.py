@@ -48,6 +48,12 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def hashed_side(notes: DataFrame) -> DataFrame:
+    """Mark the slim side of a join with texts. It grows with the corpus, so it must not be broadcast; and hashing
+    it partition by partition spares the texts a sort."""
+    return notes.hint("shuffle_hash")
+
+
 def attach(
     df: DataFrame, results: DataFrame, columns: Callable[[Column], dict[str, Column]], **keys: Column
 ) -> DataFrame:
@@ -59,7 +65,8 @@ def attach(
     name = unused_name(df)
     result = F.col(name)
     matches = [value == result[key] for key, value in keys.items()]
-    return df.join(results.select(F.struct("*").alias(name)), matches, "left").withColumns(columns(result)).drop(name)
+    packed = hashed_side(results.select(F.struct("*").alias(name)))
+    return df.join(packed, matches, "left").withColumns(columns(result)).drop(name)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import WORD, attach, bind, store, text_or_empty
+from wearline.llm.frames import WORD, attach, bind, hashed_side, store, text_or_empty
 
 _LAST_ID = 2**63 - 1
 # No line holds a line feed, so it can mark a gap.
@@ -103,9 +103,8 @@ def _with_line_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     def answers(lines: Column) -> Column:
         return F.transform("requests", lambda request: request.withField("line", lines[request["place"]["line_no"]]))
 
-    return texts.join(store(asked, "wanted-lines"), ["doc", "tie"]).select(
-        F.inline(bind(F.split("text", "\n"), answers))
-    )
+    joined = texts.join(hashed_side(store(asked, "wanted-lines")), ["doc", "tie"])
+    return joined.select(F.inline(bind(F.split("text", "\n"), answers)))
 
 
 def _whole_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
