@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import configured
-from wearline.operators.lookups import MAX_ROWS_SETTING, few_rows, lookup
+from wearline.operators.lookups import MAX_BYTES_SETTING, MAX_ROWS_SETTING, few_rows, lookup
 from wearline.operators.ordering import SEGMENT, add_running, arrange, running_max, running_min, running_sum
 from wearline.operators.rolling import add_rolling_features
 from wearline.operators.skew import Groups
@@ -83,6 +83,27 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, at_scale):
             few_rows(summary, "units")
 
 
+def test_a_wide_summary_is_not_broadcast_and_is_evaluated_once(spark, at_scale):
+    rows, evaluated = fleet_with_rig(spark).where("unit > 0"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    summary = spark.range(51).selectExpr("id AS unit", "repeat('x', 10000) AS note")
+    with configured(spark, {MAX_BYTES_SETTING: 200_000}):
+        joined = lookup(rows, summary.mapInArrow(counted, summary.schema), ["unit"], "inner")
+    assert "BroadcastExchange" not in plan_of(joined)
+    assert (joined.count(), evaluated.value) == (rows.count(), 51)
+
+
+@pytest.mark.parametrize(("query", "scans"), [(health.health_scores, 3), (features.split_by_unit, 1)])
+def test_scans_of_the_readings_with_an_oversized_engine(spark, odd_dir, at_scale, query, scans):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert plan_of(query(spark, odd_dir)).count("/readings.parquet") == scans
+
+
 def test_of_a_large_summary_only_the_rigs_row_is_broadcast(spark, at_scale):
     rows = fleet_with_rig(spark)
     summary = rows.groupBy("unit").count()

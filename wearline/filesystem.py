@@ -17,6 +17,13 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path)]
 
+    def segments(self) -> list[str]:
+        """The names along the absolute path, without scheme and host."""
+        return [name for name in self.file_system.makeQualified(self.hadoop_path).toUri().getPath().split("/") if name]
+
+    def add_empty_file(self, name: str) -> None:
+        self.file_system.create(self._to_path(self.hadoop_path, name)).close()
+
     def holds(self, relative_path: str) -> bool:
         return self.file_system.exists(self._to_path(self.hadoop_path, relative_path))
 

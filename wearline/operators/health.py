@@ -14,6 +14,7 @@ from wearline.operators.life import add_failure_probability, add_maintenance_buc
 from wearline.operators.ordering import last_row
 from wearline.operators.skew import Groups, GroupsLike, Portion
 from wearline.schema import CHANNELS, ENGINE, HISTORY_ORDER
+from wearline.scratch import materialize
 
 BASELINE_CYCLES = 5
 
@@ -97,9 +98,14 @@ def add_health_scores(
     An engine whose drift never exceeds `drift_tolerance` counts as not drifting at all.
     """
     columns = [*map(quoted, df.columns), _norm_sql(channels)]
+    engines = Groups.of(df, by)
+    baselines = _baseline_vectors(df, engines.keys, channels, cycles)
+    if engines.oversized is not None:
+        # The split plan joins them three times, and each would be another scan.
+        baselines = materialize(baselines, "baselines")
 
     def measure(rows: DataFrame, portion: Portion) -> DataFrame:
-        drifted = _join_baseline(rows, portion, channels, cycles).selectExpr(*columns)
+        drifted = portion.join(rows, baselines).selectExpr(*columns)
         return portion.attach(drifted, _first=F.min("cycle"), _last=F.max("cycle"), _peak=F.max("sensor_delta_norm"))
 
     rul = F.col("_last") - F.col("cycle")
@@ -108,7 +114,7 @@ def add_health_scores(
         "health_rul": scores.life_health(rul, F.col("_last") - F.col("_first")),
         "health_sensor": scores.sensor_health(F.col("sensor_delta_norm"), F.col("_peak"), drift_tolerance),
     }
-    scored = Groups.of(df, by).apply(df, measure).withColumns(parts).drop("_first", "_last", "_peak")
+    scored = engines.apply(df, measure).withColumns(parts).drop("_first", "_last", "_peak")
     return scored.withColumn("component_health_score", (F.col("health_rul") + F.col("health_sensor")) / 2.0)
 
 

@@ -1,8 +1,8 @@
 """Joins against summaries: statistics and models per subset, or the engines that a change touches.
 
 A summary is often small, and a few of its keys often match much of the other side, so a broadcast is best.
-But nothing promises that it is small. Its rows are therefore counted first, and a large one is stored and
-joined without a broadcast.
+But nothing promises that it is small. It is therefore computed once into a stored table, and broadcast only if
+both its bytes and its rows are few.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wearline.filesystem import Folder
 from wearline.operators.skew import Groups, within_range_of
-from wearline.scratch import materialize
+from wearline.scratch import scratch_path, write_and_scan
 
 MAX_ROWS_SETTING = "spark.wearline.maxSummaryRows"
 DEFAULT_MAX_ROWS = 20_000
+MAX_BYTES_SETTING = "spark.wearline.maxSummaryBytes"
+DEFAULT_MAX_BYTES = 32 << 20
 
 
 def max_summary_rows(spark: SparkSession) -> int:
@@ -31,40 +34,46 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _if_small(summary: DataFrame) -> pa.Table | None:
-    limit = max_summary_rows(summary.sparkSession)
-    head = summary.limit(limit + 1).toArrow()
-    return head if head.num_rows <= limit else None
+def _evaluate(summary: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """The summary in a form that is cheap to read again; and if it is small, its rows, which the plan then holds."""
+    spark = summary.sparkSession
+    max_rows, max_bytes = max_summary_rows(spark), int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    schema = summary.schema
+    if not summary.isLocal():
+        path = scratch_path(spark, "summary")
+        summary = write_and_scan(summary, path)
+        if Folder(spark, path).bytes_in(".") > max_bytes:
+            return summary, None
+    rows = summary.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows.nbytes > max_bytes:
+        return summary, None
+    return spark.createDataFrame(rows, schema), rows
 
 
 def compute_once(summary: DataFrame) -> DataFrame:
     """Evaluate a summary for repeated use: held in the plan if it is small, otherwise stored."""
-    rows = _if_small(summary)
-    if rows is None:
-        return materialize(summary, "summary")
-    return summary.sparkSession.createDataFrame(rows, summary.schema)
+    return _evaluate(summary)[0]
 
 
 def lookup(df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a summary by broadcast if it is small, otherwise by a shuffle that oversized groups stay out of."""
-    rows = _if_small(summary)
+    summary, rows = _evaluate(summary)
     if rows is None:
-        return Groups.of(df, on).join(df, materialize(summary, "summary"), how)
+        return Groups.of(df, on).join(df, summary, how)
     if how in ("inner", "left_semi"):
         df = within_range_of(df, rows.select(list(on)))
-    return df.join(F.broadcast(df.sparkSession.createDataFrame(rows, summary.schema)), list(on), how)
+    return df.join(F.broadcast(summary), list(on), how)
 
 
 def rows_if_few(summary: DataFrame) -> list[Row] | None:
-    """The rows of a summary, or None if there are too many to hold in memory."""
-    limit = max_summary_rows(summary.sparkSession)
-    rows = summary.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
+    """The rows of a summary, or None if they are too many or too large to hold in memory."""
+    summary, rows = _evaluate(summary)
+    return None if rows is None else summary.collect()
 
 
 def few_rows(summary: DataFrame, what: str) -> list[Row]:
     """The rows of a table of settings or fit parameters, refusing one that is unexpectedly large."""
     rows = rows_if_few(summary)
     if rows is None:
-        raise ValueError(f"More {what} than {MAX_ROWS_SETTING} allows ({max_summary_rows(summary.sparkSession)})")
+        raise ValueError(f"More {what} than {MAX_ROWS_SETTING} and {MAX_BYTES_SETTING} allow")
     return rows

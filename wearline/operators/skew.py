@@ -18,15 +18,19 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearline.functions.columns import quoted
+
 MIN_ROWS_SETTING = "spark.wearline.minOversizedRows"
 DEFAULT_MIN_ROWS = 50_000
 # Segments are cut well below the size limit, so that they still balance when hashed to partitions.
 _SEGMENTS_PER_LIMIT = 4
+_MAX_KEY_RANGES = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,13 +38,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def within_range_of(df: DataFrame, keys: pa.Table) -> DataFrame:
-    """A filter that a join with `keys` implies. Unlike the join it reaches the scan, which can skip row groups."""
-    for name in keys.column_names:
-        extent = pc.min_max(keys[name]).as_py()
-        df = df.where(F.col(name).between(extent["min"], extent["max"]))
+    """A filter that a join with `keys` implies. Unlike the join it reaches the scan, which can skip pages."""
+    for name, values in zip(keys.column_names, keys.columns):
+        if pa.types.is_integer(values.type) and values.null_count < len(values):
+            df = df.where(
+                " OR ".join(f"{quoted(name)} BETWEEN {low} AND {high}" for low, high in _ranges_around(values))
+            )
+        else:
+            extent = pc.min_max(values).as_py()
+            df = df.where(F.col(name).between(extent["min"], extent["max"]))
     return df
 
 
+def _ranges_around(integers: pa.ChunkedArray) -> list[tuple[int, int]]:
+    """A few ranges that hold all the integers, leaving out the widest gaps between them."""
+    values = np.unique(integers.drop_null().to_numpy())
+    gaps = np.diff(values.astype(float))
+    widest = np.argsort(-gaps)[: min(_MAX_KEY_RANGES - 1, np.count_nonzero(gaps > 1))]
+    return [(part[0], part[-1]) for part in np.split(values, np.sort(widest) + 1)]
+
+
 @dataclass(frozen=True, eq=False)
 class Groups:
     """The key columns of a table's groups, and which groups are too large for one task.

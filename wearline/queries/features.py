@@ -64,8 +64,7 @@ SAMPLE_UNITS_SQL = """
 
 def split_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's side in a split by whole engines."""
-    train, validation = split.split_by_engine(read_table(spark, data_dir, "readings"), fraction=0.2, seed=0)
-    return train.union(validation).select(*READING_KEYS, "side")
+    return split.add_side(read_table(spark, data_dir, "readings"), fraction=0.2, seed=0).select(*READING_KEYS, "side")
 
 
 SPLIT_BY_UNIT_SQL = f"""

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wearline-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -63,8 +63,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         own.file_system.delete(own.hadoop_path, True)
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Compute `df` once and return a scan of the stored result."""
-    path = scratch_path(df.sparkSession, label)
+def write_and_scan(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute `df` once and return a scan of the stored result."""
+    return write_and_scan(df, scratch_path(df.sparkSession, label))
