@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.small_fleet import frame, history, numbered, reading
-from wearline.models.failure_patterns import group_failure_patterns
+from wearline.models.failure_patterns import group_failure_patterns, lifetime_drift
 from wearline.models.learners import FAILURE_CLASSIFIER, LIFE_FOREST
 from wearline.models.operating_points import OperatingPoints
 from wearline.queries import channels, training
-from wearline.schema import SETTINGS
+from wearline.schema import SENSORS, SETTINGS
 from wearline.sources.tables import read_table
 
 
@@ -40,18 +40,37 @@ def test_few_distinct_settings_give_few_regimes(spark, settings, regimes):
     assert [row.regime for row in OperatingPoints.fit(readings).assign(readings).collect()] == regimes
 
 
-def test_failure_patterns_recover_two_kinds_of_wear(spark):
+def test_failure_patterns_recover_two_kinds_of_wear_despite_a_spike(spark):
     rng = np.random.default_rng(3)
     rows = [row for unit in range(1, 19) for row in history(rng, "FD001", unit, range(1, 90))]
     for row in rows:
         if row["unit"] > 12:
             reversal = 2 * (row["cycle"] / 89) ** 2
             row.update({name: row[name] and row[name] - reversal for name in ("s03", "s05", "s07")})
+    rows[85]["s04"] += 25.0
     rows += history(rng, "FD001", 99, [1, 2, 3])
     groups = group_failure_patterns(frame(spark, "readings", numbered(rows, "reading_id"))).orderBy("unit").collect()
     assert [engine.pattern for engine in groups] == [1] * 12 + [2] * 6 + [None]
     assert set(groups[12].leading_sensors.split(", ")) == {"s03 falls", "s05 falls", "s07 falls"}
     assert all(engine.similarity > 0.95 for engine in groups[:-1])
+    assert [engine.no_pattern_reason for engine in groups] == [None] * 18 + ["history too short or unchanging"]
+
+
+def test_one_kind_of_wear_is_one_pattern(spark):
+    rng = np.random.default_rng(4)
+    rows = [row for unit in range(1, 31) for row in history(rng, "FD001", unit, range(1, 90))]
+    groups = group_failure_patterns(frame(spark, "readings", numbered(rows, "reading_id")))
+    assert [engine.pattern for engine in groups.collect()] == [1] * 30
+
+
+def test_a_lasting_shift_of_twelve_deviations_leads_its_engines_drift(spark):
+    rng = np.random.default_rng(5)
+    rows = [row for unit in range(1, 101) for row in history(rng, "FD001", unit, range(1, 90), holes=0)]
+    shift = 12 * np.std([row["s02"] for row in rows])
+    for row in rows[64:89]:
+        row["s02"] += shift
+    drift = lifetime_drift(frame(spark, "readings", numbered(rows, "reading_id"))).where("unit = 1").first().drift
+    assert SENSORS[np.argmax(np.abs(drift))] == "s02" and max(drift) > 8
 
 
 @pytest.mark.parametrize(("cycles", "pattern"), [(3, None), (90, 1)])
@@ -72,7 +91,7 @@ def test_classifier_on_held_out_engines(spark, sample_dir):
 
 def test_forest_on_held_out_engines(spark, sample_dir):
     rows = training.rul_nonlinear_model(spark, sample_dir).toPandas()
-    assert (rows.pred_rul >= 0).all()
+    assert (rows.pred_rul >= 0).all() and rows.pred_rul.max() > 125
     held_out = rows[rows.side == "validation"]
     truth = held_out.rul.clip(upper=100)
     assert np.sqrt(((held_out.pred_rul.clip(upper=100) - truth) ** 2).mean()) < 0.65 * truth.std()

@@ -1,7 +1,5 @@
 """Kinds of failure, told apart by the direction in which an engine's sensors drift over its life."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -9,22 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import aggregate_sql, array_sql
+from wearline.functions.columns import aggregate_sql, array_sql, row_per_cell
 from wearline.models.mllib import training_set
 from wearline.operators.lookups import local_table
-from wearline.operators.regimes import fit_regime_scaler, wear_signals
+from wearline.operators.regimes import add_regime, fit_regime_scaler
 from wearline.operators.skew import Groups, Portion
 from wearline.schema import ENGINE, SENSORS
 from wearline.scratch import materialize
 
 _PATTERN_DDL = "prediction int, pattern int, leading_sensors string, centre array<double>"
 _LEADING_SENSORS = 3
+# The search for the number of patterns ends after this many in a row that are no better.
+_PATIENCE = 2
 
 
 def lifetime_drift(readings: DataFrame, cycles: int = 20) -> DataFrame:
     """Per engine, how far each sensor moved from the first to the last `cycles` cycles of its history.
 
-    `drift` is in standard deviations within the operating point, and `drift_size` is its Euclidean length.
+    `drift` is in standard deviations within the operating point, and `drift_size` is its Euclidean length. Each
+    end is described by its median, so a lasting shift counts in full however large it is, and a spike does not.
     """
 
     def ends(rows: DataFrame, portion: Portion) -> DataFrame:
@@ -32,22 +33,29 @@ def lifetime_drift(readings: DataFrame, cycles: int = 20) -> DataFrame:
 
     early, late = f"cycle < first_cycle + {cycles}", f"cycle > last_cycle - {cycles}"
     at_either_end = Groups.of(readings, ENGINE).apply(readings, ends).where(f"{early} OR {late}")
-    signals = wear_signals(at_either_end, fit_regime_scaler(readings))
-    moves = (f"coalesce(avg({s}) FILTER (WHERE {late}) - avg({s}) FILTER (WHERE {early}), 0D)" for s in SENSORS)
-    drifts = aggregate_sql(signals, (*ENGINE, "last_cycle"), {"drift": array_sql(moves)})
+    z_scores = fit_regime_scaler(readings).transform(add_regime(at_either_end))
+    cells = row_per_cell(z_scores, (*ENGINE, "cycle", "first_cycle", "last_cycle"), SENSORS)
+    before, after = (f"percentile_approx(value, 0.5) FILTER (WHERE {end})" for end in (early, late))
+    moves = aggregate_sql(cells, (*ENGINE, "last_cycle", "place"), {"move": f"coalesce({after} - {before}, 0D)"})
+    in_order = "sort_array(collect_list(struct(place, move))).move"
+    drifts = aggregate_sql(moves, (*ENGINE, "last_cycle"), {"drift": in_order})
     return drifts.selectExpr("*", "sqrt(aggregate(drift, 0D, (sum, x) -> sum + x * x)) AS drift_size")
 
 
-def _cluster(directions: DataFrame, counts: Sequence[int], seed: int) -> DataFrame:
-    """Add `prediction` from the k-means model with the best silhouette; all 0 if there is too little to divide."""
+def _cluster(directions: DataFrame, min_silhouette: float, seed: int) -> DataFrame:
+    """Add `prediction` from the k-means model with the best silhouette; all 0 if none reaches `min_silhouette`."""
     engines, different = directions.agg(F.count("*"), F.approx_count_distinct(F.xxhash64("direction"))).first()
-    feasible = [count for count in counts if count < different]
-    if not feasible:
-        return directions.withColumn("prediction", F.lit(0))
     vectors = directions.withColumn("features", array_to_vector("direction"))
+    best, best_count, best_silhouette = None, 1, -1.0
     with training_set(vectors, ENGINE, engines) as rows:
-        models = (KMeans(k=count, seed=seed, tol=1e-2).fit(rows) for count in feasible)
-        return max(models, key=lambda model: ClusteringEvaluator().evaluate(model.transform(rows))).transform(vectors)
+        for count in range(2, different):
+            if count > best_count + _PATIENCE:
+                break
+            model = KMeans(k=count, seed=seed, tol=1e-2).fit(rows)
+            silhouette = ClusteringEvaluator().evaluate(model.transform(rows))
+            if silhouette > best_silhouette:
+                best, best_count, best_silhouette = model, count, silhouette
+    return best.transform(vectors) if best_silhouette >= min_silhouette else vectors.withColumn("prediction", F.lit(0))
 
 
 def _name_patterns(clustered: DataFrame) -> DataFrame:
@@ -66,20 +74,22 @@ def _name_patterns(clustered: DataFrame) -> DataFrame:
 
 
 def group_failure_patterns(
-    readings: DataFrame, counts: Sequence[int] = (2, 3, 4), min_drift: float = 2.0, seed: int = 0
+    readings: DataFrame, min_silhouette: float = 0.3, min_drift: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """One row per failed engine with its `pattern`, chosen among `counts` groupings by silhouette.
+    """One row per failed engine with its `pattern`. The number of patterns is the one with the best silhouette.
 
-    `similarity` is the cosine between the engine's drift and its pattern's. An engine that drifted less
-    than `min_drift` shows only noise and gets no pattern.
+    If even that is below `min_silhouette`, the engines differ only by noise and share one pattern. `similarity`
+    is the cosine between the engine's drift and its pattern's. An engine that drifted no more than `min_drift`
+    has no direction to compare; it gets no pattern, and `no_pattern_reason` says why.
     """
     engines = materialize(lifetime_drift(readings), "drifts")
     has_drifted = F.col("drift_size") > min_drift
     directions = engines.where(has_drifted).withColumn("direction", F.expr("transform(drift, x -> x / drift_size)"))
-    clustered = _cluster(directions, counts, seed)
+    clustered = _cluster(directions, min_silhouette, seed)
     named = clustered.join(F.broadcast(_name_patterns(clustered)), "prediction")
     cosine = "aggregate(zip_with(direction, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
     described = [*ENGINE, "last_cycle", "drift_size"]
+    reason = F.when(F.col("drift_size") == 0, "history too short or unchanging").otherwise("drift within noise")
     return named.selectExpr(*described, "pattern", "leading_sensors", f"{cosine} AS similarity").unionByName(
-        engines.where(~has_drifted).select(*described), allowMissingColumns=True
+        engines.where(~has_drifted).select(*described, reason.alias("no_pattern_reason")), allowMissingColumns=True
     )
