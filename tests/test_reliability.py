@@ -4,11 +4,14 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.conftest import configured, tables_of
 from wearline.models.hazard import fit_hazard_model
-from wearline.models.newton import Slope, maximize
+from wearline.models.newton import maximize
+from wearline.models.scoring import Scorer
+from wearline.models.spares import failure_forecast
 from wearline.models.survival import fit_weibull, kaplan_meier
-from wearline.operators.lookups import local_table
-from wearline.queries import reliability
+from wearline.operators.lookups import MAX_ROWS_SETTING, local_table
+from wearline.queries import features, reliability
 from wearline.schema import CHANNELS
 from wearline.sources.tables import read_table
 
@@ -20,12 +23,14 @@ def numeric_gradient(objective, point: np.ndarray, step: float = 1e-5) -> np.nda
     return np.array([objective(point + move) - objective(point - move) for move in moves]) / (2 * step)
 
 
-def test_newton_backs_off_where_full_steps_would_diverge():
+def test_newton_backs_off_where_full_steps_would_diverge(spark):
     def evaluate(points):
-        roots = {key: np.sqrt(1 + x @ x) for key, x in points.items()}
-        return {key: Slope(-root, -points[key] / root, np.array([[root**-3]])) for key, root in roots.items()}
+        return points.selectExpr("*", "hypot(1, point[0]) AS root").selectExpr(
+            "subset", "-root AS value", "array(-point[0] / root) AS gradient", "array(pow(root, -3)) AS curvature"
+        )
 
-    found = maximize(evaluate, {"far": np.array([8.0]), "near": np.array([0.3])}, tolerance=1e-9)
+    start = local_table(spark, [("far", [8.0]), ("near", [0.3])], "subset string, point array<double>")
+    found = dict(maximize(evaluate, start, tolerance=1e-9).collect())
     assert found == {"far": pytest.approx([0], abs=1e-9), "near": pytest.approx([0], abs=1e-9)}
 
 
@@ -65,19 +70,51 @@ def test_weibull_fit_of_very_tight_and_very_wide_lives(spark):
         assert fit.shape == pytest.approx(2.399357280515 / np.log(lives[fit.subset][1] / lives[fit.subset][0]))
 
 
-def test_failure_forecast_adds_up_each_running_engines_chance(spark, odd_dir):
-    fits = reliability.weibull_life_fit(spark, odd_dir).toPandas()[["subset", "shape", "scale_cycles"]]
-    engines = brute_force.table(odd_dir, "service_feed").groupby(["subset", "unit"]).cycle.max().clip(lower=0)
-    engines = pd.concat(engines.reset_index().merge(fits).assign(horizon=h) for h in (10, 30, 50, 100))
+def test_failure_forecast_worked_example(spark):
+    predicted = [("A", 1, 5.0), ("A", 2, 20.0), ("A", 3, 50.0), ("B", 1, None)]
+    latest = local_table(spark, predicted, "subset string, unit bigint, pred_rul double")
+    known = [("A", 1, 15), ("A", 2, 10), ("A", 3, None), ("B", 1, 4)]
+    outcomes = local_table(spark, known, "subset string, unit bigint, remaining_cycles bigint")
+    # The misses are +10 and -10. With the first no engine fails within 10 cycles, with the second two do.
+    assert sorted(failure_forecast(latest, outcomes, [10]).collect()) == [
+        ("A", 10, 3, 1.0, pytest.approx((2 * 0.25 + 1 / 2) ** 0.5)),
+        ("B", 10, 1, None, None),
+    ]
 
-    def survival(age):
-        return np.exp(-((age / engines.scale_cycles) ** engines["shape"]))
 
-    chance = 1 - survival(engines.cycle + engines.horizon) / survival(engines.cycle)
-    terms = engines.assign(n_running=1, expected_failures=chance, failures_std=chance * (1 - chance))
-    expected = terms.groupby(["subset", "horizon"])[["n_running", "expected_failures", "failures_std"]].sum(min_count=1)
-    expected["failures_std"] **= 0.5
-    assert_same_rows(reliability.spare_engine_forecast(spark, odd_dir), expected.reset_index())
+def test_failure_forecast_holds_for_engines_that_gave_no_miss_and_a_rig_barely_moves_it(spark):
+    models, feed, outcomes = (
+        read_table(spark, tables_of("sf0.1"), name) for name in ("live_models", "service_feed", "service_outcomes")
+    )
+    latest = Scorer(models).score_latest(feed).join(outcomes.dropna(), ["subset", "unit"]).drop("cycle").checkpoint()
+
+    def forecast(engines):
+        known = engines.where("unit % 2 = 0").drop("pred_rul")
+        return failure_forecast(engines.drop("remaining_cycles"), known).toPandas().set_index(["subset", "horizon"])
+
+    whole, seen = forecast(latest), forecast(latest.where("unit % 2 = 0"))
+    unseen = latest.where("unit % 2 = 1").toPandas()
+    for (subset, horizon), expected in (whole.expected_failures - seen.expected_failures).items():
+        failed = ((unseen.subset == subset) & (unseen.remaining_cycles <= horizon)).sum()
+        assert abs(expected - failed) <= 3 * seen.failures_std[subset, horizon], (subset, horizon)
+
+    rig = spark.createDataFrame([("FD004", 900_002, 140.0, 15_000)], latest.schema)
+    assert ((forecast(latest.union(rig)).expected_failures / whole.expected_failures - 1).abs() < 0.03).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.standardize_features,
+        reliability.weibull_life_fit,
+        reliability.spare_engine_forecast,
+        reliability.sensor_hazard_model,
+    ],
+)
+def test_more_subsets_than_a_summary_may_hold_change_nothing(spark, odd_dir, query):
+    expected = query(spark, odd_dir).toArrow()
+    with configured(spark, {MAX_ROWS_SETTING: 1}):
+        assert_same_rows(query(spark, odd_dir), expected)
 
 
 def test_hazard_model_is_a_maximum_of_the_partial_likelihood(spark, odd_dir, at_scale):

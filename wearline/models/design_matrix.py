@@ -5,13 +5,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wearline.functions.columns import array_sql, text_literal
 from wearline.functions.feature_names import DEFAULT_WINDOW, model_feature_names
 from wearline.models.moments import group_moments, with_divisors
 from wearline.operators.features import NAMES_METADATA, training_scan
-from wearline.operators.lookups import compute_once, few_rows
+from wearline.operators.lookups import compute_once, lookup, rows_if_few
 from wearline.operators.rolling import FeatureBatch, as_vectors
 from wearline.schema import READING_KEYS, SUBSET
 
@@ -20,7 +21,8 @@ def standardized_features(readings: DataFrame, window: int = DEFAULT_WINDOW) ->
     """Each reading with its `rul` and the array `features`; and per subset `feature_names`, `x_mean`, `x_std`.
 
     Missing features become 0 before scaling, as they do when a model is trained or applied. The features
-    are computed twice, which costs less than storing them between the two passes.
+    are computed twice, which costs less than storing them between the two passes. The statistics of a few subsets
+    travel with the tasks; those of many are joined to the unscaled features.
     """
     names, keep = model_feature_names(window), [*READING_KEYS, "rul"]
     scan = training_scan(readings, window)
@@ -29,16 +31,21 @@ def standardized_features(readings: DataFrame, window: int = DEFAULT_WINDOW) ->
             *SUBSET, f"{array_sql(map(text_literal, names))} AS feature_names", "means AS x_mean", "divisors AS x_std"
         )
     )
-    scales = {row.subset: (np.array(row.x_mean), np.array(row.x_std)) for row in few_rows(parameters, "subsets")}
+    few = rows_if_few(parameters)
+    scales = {row.subset: (np.array(row.x_mean), np.array(row.x_std)) for row in few or ()}
 
     def standardize(batches: Iterator[FeatureBatch]) -> Iterator[pa.RecordBatch]:
         for (subset,), rows in (part for batch in batches for part in batch.split(SUBSET)):
-            x_mean, x_std = scales[subset]
+            x_mean, x_std = scales.get(subset, (0.0, 1.0))
             features = as_vectors((rows.matrix(names).T - x_mean) / x_std)
             yield pa.record_batch([*rows.columns(keep), features], [*keep, "features"])
 
-    vector = StructField("features", ArrayType(DoubleType()), metadata={NAMES_METADATA: names})
-    return scan.map(standardize, [*keep, *names], StructType([*scan.fields(keep), vector])), parameters
+    schema = StructType([*scan.fields(keep), StructField("features", ArrayType(DoubleType()))])
+    matrix = scan.map(standardize, [*keep, *names], schema)
+    if few is None:
+        z_scores = F.expr("transform(features, (x, place) -> (x - x_mean[place]) / x_std[place]) AS features")
+        matrix = lookup(matrix, parameters.drop("feature_names"), SUBSET).select(*keep, z_scores)
+    return matrix.withMetadata("features", {NAMES_METADATA: names}), parameters
 
 
 def gram_matrix(readings: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:

@@ -15,22 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.columns import aggregate_sql, array_sql
-from wearline.models.newton import Points, Slope, maximize
-from wearline.operators.lookups import compute_once, few_rows, local_table, lookup
+from wearline.functions.columns import aggregate_sql, array_sql, name_channels
+from wearline.models.newton import maximize
+from wearline.operators.lookups import compute_once, lookup
 from wearline.operators.ordering import last_row
 from wearline.operators.rolling import starts_run
 from wearline.operators.scaling import Scaler
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, SUBSET
-from wearline.scratch import materialize, scratch_scope
+from wearline.scratch import materialize
 
 _RISK_SET = (*SUBSET, "cycle")
 _BLOCK_DDL = "subset string, cycle bigint, n_failed bigint, block binary"
 _TILT_DDL = "subset string, cycle bigint, n_failed bigint, log_weight double, mean array<double>, spread array<double>"
-_TERMS_DDL = "subset string, log_weight double, mean array<double>, spread array<double>"
 _SIZE = len(CHANNELS)
-# At most this many tasks report their sums per subset and step.
-_REPORTING_TASKS = 256
 
 
 class _Tilt(NamedTuple):
@@ -68,14 +65,14 @@ def _risk_sets(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in (*_RISK_SET, "n_failed")))
 
 
-def _risk_set_terms(blocks: DataFrame, coefs: Points) -> DataFrame:
-    """Rows whose sum per subset is that of each risk set's `_Tilt` times its number of failures."""
+def _risk_set_terms(blocks: DataFrame, points: DataFrame) -> DataFrame:
+    """Per subset, the sum of each risk set's `_Tilt` times its number of failures, as one flat array `terms`."""
 
     def tilt_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tilts = _merged(
-            (key, _Tilt.of(np.frombuffer(block.as_buffer()).reshape(-1, _SIZE), coefs[key[0]]))
+            (key, _Tilt.of(np.frombuffer(block.as_buffer()).reshape(-1, _SIZE), point.values.to_numpy()))
             for batch in batches
-            for key, block in zip(_risk_sets(batch), batch["block"])
+            for key, block, point in zip(_risk_sets(batch), batch["block"], batch["point"])
         )
         if tilts:
             names = (*_RISK_SET, "n_failed", *_Tilt._fields)
@@ -87,21 +84,20 @@ def _risk_set_terms(blocks: DataFrame, coefs: Points) -> DataFrame:
             for batch in batches
             for key, log_weight, mean, spread in zip(_risk_sets(batch), *(batch[name] for name in _Tilt._fields))
         )
-        sums: dict[str, dict] = {}
+        sums: dict[str, np.ndarray] = {}
         for (subset, _, n_failed), tilt in tilts.items():
-            total = sums.setdefault(subset, {"subset": subset})
-            for name, value in tilt._asdict().items():
-                total[name] = total.get(name, 0.0) + n_failed * value
+            sums[subset] = sums.get(subset, 0.0) + n_failed * np.hstack(tilt)
         if sums:
-            yield pa.RecordBatch.from_pylist(list(sums.values()))
+            yield pa.record_batch({"subset": list(sums), "terms": list(sums.values())})
 
-    return (
-        blocks.where(F.col("subset").isin(*coefs))
+    per_task = (
+        lookup(blocks, points, SUBSET, "inner")
         .mapInArrow(tilt_blocks, _TILT_DDL)
         .repartition(*_RISK_SET)
-        .coalesce(_REPORTING_TASKS)
-        .mapInArrow(close_risk_sets, _TERMS_DDL)
+        .mapInArrow(close_risk_sets, "subset string, terms array<double>")
     )
+    cells = aggregate_sql(per_task.selectExpr(*SUBSET, "posexplode(terms)"), (*SUBSET, "pos"), {"term": "sum(col)"})
+    return aggregate_sql(cells, SUBSET, {"terms": "sort_array(collect_list(struct(pos, term))).term"})
 
 
 def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
@@ -121,7 +117,7 @@ def _pack_risk_sets(z_scores: DataFrame, sizes: DataFrame, block_rows: int) -> D
     return together.select(*_RISK_SET, "n_failed", "z").mapInArrow(pack, _BLOCK_DDL)
 
 
-def _prepare(readings: DataFrame, block_rows: int) -> tuple[DataFrame, dict[str, np.ndarray]]:
+def _prepare(readings: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """The stored risk sets, and per subset the sum of the z-scores at its failures."""
     kept = materialize(last_row(readings, ENGINE_CYCLE, ["reading_id"]), "kept-readings")
     scaler = Scaler.fit(kept)
@@ -129,9 +125,9 @@ def _prepare(readings: DataFrame, block_rows: int) -> tuple[DataFrame, dict[str,
     last_readings = scaler.add_vector(last_row(kept, ENGINE, ["cycle"]), "z")
     failures = compute_once(aggregate_sql(last_readings, _RISK_SET, {"n_failed": "count(*)", "z": summed}))
     sizes = kept.groupBy(*_RISK_SET).agg(F.count("*").alias("n_at_risk")).join(failures.drop("z"), list(_RISK_SET))
-    totals = few_rows(aggregate_sql(failures, SUBSET, {"z": summed}), "subsets")
+    totals = compute_once(aggregate_sql(failures, SUBSET, {"z": summed}))
     blocks = materialize(_pack_risk_sets(scaler.add_vector(kept, "z"), sizes, block_rows), "risk-sets")
-    return blocks, {row.subset: np.array(row.z) for row in totals}
+    return blocks, totals
 
 
 def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int = 50_000) -> DataFrame:
@@ -140,25 +136,18 @@ def fit_hazard_model(readings: DataFrame, penalty: float = 1.0, block_rows: int
     The fit maximises the partial likelihood minus `penalty` times the sum of squared coefficients. Of a
     cycle loaded more than once the last copy counts, and a missing value counts as the subset's mean.
     """
-    spark = readings.sparkSession
-    with scratch_scope(spark):
-        blocks, at_failures = _prepare(readings, block_rows)
-
-        def evaluate(coefs: Points) -> dict[str, Slope]:
-            slopes = {
-                subset: Slope(
-                    at_failures[subset] @ coef - penalty * coef @ coef,
-                    at_failures[subset] - 2 * penalty * coef,
-                    2 * penalty * np.identity(_SIZE),
-                )
-                for subset, coef in coefs.items()
-            }
-            for terms in _risk_set_terms(blocks, dict(coefs)).collect():
-                value, gradient, curvature = slopes[terms.subset]
-                spread = np.reshape(terms.spread, (_SIZE, _SIZE))
-                slopes[terms.subset] = Slope(value - terms.log_weight, gradient - terms.mean, curvature + spread)
-            return slopes
-
-        fitted = maximize(evaluate, {subset: np.zeros(_SIZE) for subset in at_failures}, tolerance=1e-4)
-    rows = ((subset, channel, value) for subset, coef in fitted.items() for channel, value in zip(CHANNELS, coef))
-    return local_table(spark, rows, "subset string, channel string, coef double")
+    blocks, at_failures = _prepare(readings, block_rows)
+
+    def partial_likelihood(points: DataFrame) -> DataFrame:
+        known = _risk_set_terms(blocks, points).join(points, "subset").join(at_failures, "subset")
+        spread, on_diagonal = f"slice(terms, {_SIZE + 2}, {_SIZE**2})", f"at % {_SIZE + 1} = 0"
+        return known.withColumn("penalty", F.lit(float(penalty))).selectExpr(
+            *SUBSET,
+            "aggregate(zip_with(z, point, (x, b) -> (x - penalty * b) * b), -terms[0], (sum, x) -> sum + x) AS value",
+            "transform(point, (b, at) -> z[at] - 2 * penalty * b - terms[1 + at]) AS gradient",
+            f"transform({spread}, (x, at) -> if({on_diagonal}, x + 2 * penalty, x)) AS curvature",
+        )
+
+    start = at_failures.selectExpr(*SUBSET, f"array_repeat(0D, {_SIZE}) AS point")
+    fitted = maximize(partial_likelihood, start, tolerance=1e-4)
+    return name_channels(fitted.selectExpr(*SUBSET, "posexplode(point) AS (place, coef)"), CHANNELS)

@@ -1,46 +1,57 @@
-"""Newton's method for several concave objectives at once, so that one pass over the data serves them all."""
+"""Newton's method for one concave objective per subset, so that one pass over the data serves them all.
 
-from collections.abc import Callable, Hashable, Mapping
-from typing import NamedTuple
+The state of the search is a table with a row per subset, so their number is not limited.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wearline.operators.lookups import compute_once
 
 # An objective may seem to fall by this share of itself through rounding alone.
 _ROUNDING = 1e-11
-
-
-class Slope(NamedTuple):
-    """An objective at one point; `curvature` is the negated Hessian."""
-
-    value: float
-    gradient: np.ndarray
-    curvature: np.ndarray
-
-
-Points = Mapping[Hashable, np.ndarray]
+_STATE_DDL = "subset string, point array<double>, best_point array<double>, best_value double, is_done boolean"
 
 
 def maximize(
-    evaluate: Callable[[Points], Mapping[Hashable, Slope]], start: Points, tolerance: float, max_passes: int = 200
-) -> dict[Hashable, np.ndarray]:
-    """The maximum of each objective. A step that makes an objective worse is halved and tried again.
+    evaluate: Callable[[DataFrame], DataFrame], start: DataFrame, tolerance: float, max_passes: int = 200
+) -> DataFrame:
+    """From rows of (subset, point), the points at which the objectives are largest.
 
-    An objective is done once a full step moves no coordinate by more than `tolerance` of its size or of 1.
+    `evaluate` takes such rows and gives for each the objective's `value`, its `gradient` and, row by row, its
+    negated Hessian as `curvature`. A step that makes an objective worse is halved and tried again. An objective
+    is done once a full step moves no coordinate by more than `tolerance` of its size or of 1.
     """
-    trying = dict(start)
-    best: dict[Hashable, tuple[np.ndarray, float]] = {}
-    done = {}
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pylist([_next_state(row, tolerance) for row in batch.to_pylist()])
+
+    untried = ("point AS best_point", "double('-inf') AS best_value", "false AS is_done")
+    state = compute_once(start.selectExpr("subset", "point", *untried))
     for _ in range(max_passes):
-        if not trying:
-            return done
-        for key, slope in evaluate(trying).items():
-            point = trying.pop(key)
-            best_point, best_value = best.get(key, (point, slope.value))
-            if not slope.value >= best_value - _ROUNDING * (1 + abs(best_value)):
-                trying[key] = (point + best_point) / 2
-                continue
-            best[key] = point, slope.value
-            step = np.linalg.solve(slope.curvature, slope.gradient)
-            settled = np.all(np.abs(step) <= tolerance * np.maximum(np.abs(point), 1.0))
-            (done if settled else trying)[key] = point + step
-    raise ArithmeticError(f"No convergence within {max_passes} passes for {', '.join(map(str, trying))}")
+        trying = state.where(~F.col("is_done"))
+        if trying.isEmpty():
+            return state.select("subset", "point")
+        slopes = evaluate(trying.select("subset", "point")).select("subset", "value", "gradient", "curvature")
+        state = compute_once(
+            slopes.join(trying, "subset").mapInArrow(advance, _STATE_DDL).union(state.where("is_done"))
+        )
+    raise ArithmeticError(f"No convergence within {max_passes} passes, for one in subset {trying.first().subset}")
+
+
+def _next_state(row: dict, tolerance: float) -> dict:
+    point, best_point, best_value = np.array(row["point"]), np.array(row["best_point"]), row["best_value"]
+    if row["value"] is not None and row["value"] >= best_value - _ROUNDING * (1 + abs(best_value)):
+        step = np.linalg.solve(np.reshape(row["curvature"], (len(point), -1)), row["gradient"])
+        is_done = bool(np.all(np.abs(step) <= tolerance * np.maximum(np.abs(point), 1.0)))
+        point, best_point, best_value = point + step, point, row["value"]
+    else:
+        point, is_done = (point + best_point) / 2, False
+    return {
+        "subset": row["subset"], "point": point, "best_point": best_point, "best_value": best_value, "is_done": is_done
+    }

@@ -1,21 +1,15 @@
 """How long engines last, estimated from those that failed and those that are still running."""
 
-import math
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.scores import RISK_HORIZON
-from wearline.models.newton import Points, Slope, maximize
-from wearline.operators.lookups import compute_once, few_rows, local_table, lookup
+from wearline.models.newton import maximize
+from wearline.operators.lookups import compute_once, lookup
 from wearline.operators.ordering import add_running, running_max, running_sum
 from wearline.operators.skew import Groups
 from wearline.schema import ENGINE, SUBSET
 
-_WEIBULL_DDL = "subset string, n_failed bigint, n_running bigint, shape double, scale_cycles double"
-
 
 def life_table(failed: DataFrame, running: DataFrame) -> DataFrame:
     """Per subset and age (`cycle`): the engines that failed at it, and those last seen running at it."""
@@ -60,71 +54,41 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
     For a given shape the best scale has a closed form, so only the shape is searched for. Both are null
     unless the subset has failures at two different ages. Lives below one cycle are left out.
     """
-    spark = lives.sparkSession
     lives = compute_once(lives.where(F.col("cycle") >= 1))
-    totals = lives.groupBy(*SUBSET).agg(
-        F.sum("n_failed").alias("n_failed"),
-        F.sum("n_running").alias("n_running"),
-        F.count_if(F.col("n_failed") > 0).alias("failure_ages"),
-        F.max("cycle").alias("longest"),
+    fleets = compute_once(
+        lives.groupBy(*SUBSET).agg(
+            F.sum("n_failed").alias("n_failed"),
+            F.sum("n_running").alias("n_running"),
+            F.count_if(F.col("n_failed") > 0).alias("failure_ages"),
+            F.max("cycle").alias("longest"),
+        )
     )
-    fleets = {row.subset: row for row in few_rows(totals, "subsets")}
-
     # Ages are taken relative to the longest, so that raising them to the shape cannot overflow.
-    log_age = F.log(F.col("cycle") / F.col("longest"))
-    exposure = (F.col("n_failed") + F.col("n_running")) * F.exp(F.col("shape") * log_age)
-    sums = [F.sum(term) for term in (exposure, exposure * log_age, exposure * log_age**2, F.col("n_failed") * log_age)]
-
-    def weigh(shapes: Points) -> dict[str, tuple]:
-        rows = ((subset, float(shape[0]), fleets[subset].longest) for subset, shape in shapes.items())
-        trial = F.broadcast(local_table(spark, rows, "subset string, shape double, longest bigint"))
-        return {row.subset: row[1:] for row in lives.join(trial, "subset").groupBy("subset").agg(*sums).collect()}
-
-    def profile(subset: str, shape: float, total: float, first: float, second: float, at_failures: float) -> Slope:
-        if shape <= 0:
-            return Slope(-math.inf, np.zeros(1), np.ones((1, 1)))
-        mean_failed, mean = at_failures / fleets[subset].n_failed, first / total
-        return Slope(
-            math.log(shape / total) + shape * mean_failed,
-            np.array([1 / shape - mean + mean_failed]),
-            np.array([[1 / shape**2 + second / total - mean**2]]),
+    ages = lookup(lives, fleets.select(*SUBSET, "longest"), SUBSET).withColumn("log_age", F.expr("ln(cycle / longest)"))
+
+    def weigh(points: DataFrame) -> DataFrame:
+        log_age = F.col("log_age")
+        exposure = (F.col("n_failed") + F.col("n_running")) * F.exp(F.col("shape") * log_age)
+        return (
+            lookup(ages, points.selectExpr(*SUBSET, "point[0] AS shape"), SUBSET, "inner")
+            .groupBy(*SUBSET, "shape")
+            .agg(
+                F.sum(exposure).alias("exposure"),
+                (F.sum(exposure * log_age) / F.sum(exposure)).alias("mean"),
+                (F.sum(exposure * log_age**2) / F.sum(exposure)).alias("mean_square"),
+                (F.sum(F.col("n_failed") * log_age) / F.sum("n_failed")).alias("mean_at_failure"),
+            )
         )
 
-    def evaluate(shapes: Points) -> dict[str, Slope]:
-        return {subset: profile(subset, shapes[subset][0], *found) for subset, found in weigh(shapes).items()}
-
-    start = {subset: np.ones(1) for subset, fleet in fleets.items() if fleet.failure_ages > 1}
-    shapes = maximize(evaluate, start, tolerance=1e-6)
-    fits = {}
-    for subset, (total, *_) in weigh(shapes).items():
-        shape, fleet = float(shapes[subset][0]), fleets[subset]
-        fits[subset] = shape, fleet.longest * (total / fleet.n_failed) ** (1 / shape)
-    rows = ((name, fleet.n_failed, fleet.n_running, *fits.get(name, (None, None))) for name, fleet in fleets.items())
-    return local_table(spark, rows, _WEIBULL_DDL)
-
-
-def failure_forecast(lives: DataFrame, horizons: Sequence[int] = (10, 30, 50, 100)) -> DataFrame:
-    """Per subset and horizon, how many running engines are expected to fail within that many more cycles.
-
-    Each engine's chance follows from its age and the subset's Weibull fit; `failures_std` takes engines
-    to fail independently. Both are null for a subset without a fit.
-    """
-    lives = compute_once(lives)
-    fits = fit_weibull(lives).select(*SUBSET, "shape", "scale_cycles")
-    running = lookup(lives.where(F.col("n_running") > 0), fits, SUBSET)
-
-    def wear_at(age: Column) -> Column:
-        return F.pow(age / F.col("scale_cycles"), "shape")
-
-    age = F.greatest("cycle", F.lit(0))
-    # An engine so old that its wear overflows is sure to fail.
-    chance = F.nanvl(-F.expm1(wear_at(age) - wear_at(age + F.col("horizon"))), F.lit(1.0))
-    return (
-        running.withColumn("horizon", F.explode(F.lit(list(horizons))))
-        .groupBy(*SUBSET, "horizon")
-        .agg(
-            F.sum("n_running").alias("n_running"),
-            F.sum(F.col("n_running") * chance).alias("expected_failures"),
-            F.sqrt(F.sum(F.col("n_running") * chance * (1 - chance))).alias("failures_std"),
+    def profile_likelihood(points: DataFrame) -> DataFrame:
+        return weigh(points).selectExpr(
+            *SUBSET,
+            "ln(shape / exposure) + shape * mean_at_failure AS value",
+            "array(pow(shape, -1) - mean + mean_at_failure) AS gradient",
+            "array(pow(shape, -2) + mean_square - mean * mean) AS curvature",
         )
-    )
+
+    start = fleets.where(F.col("failure_ages") > 1).selectExpr(*SUBSET, "array(1D) AS point")
+    fits = fleets.join(weigh(maximize(profile_likelihood, start, tolerance=1e-6)), list(SUBSET), "left")
+    scale = "longest * pow(exposure / n_failed, 1 / shape) AS scale_cycles"
+    return fits.selectExpr(*SUBSET, "n_failed", "n_running", "shape", scale)

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models import survival
 from wearline.models.hazard import fit_hazard_model
+from wearline.models.scoring import Scorer
+from wearline.models.spares import failure_forecast
+from wearline.schema import ENGINE
 from wearline.sources.tables import read_table
 
 
@@ -38,7 +41,10 @@ def weibull_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spare_engine_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many engines in service are expected to fail within 10, 30, 50 and 100 cycles, to stock spares."""
-    return survival.failure_forecast(_lives(spark, data_dir))
+    feed = read_table(spark, data_dir, "service_feed")
+    predicted = Scorer(read_table(spark, data_dir, "live_models")).score_latest(feed)
+    latest = feed.select(*ENGINE).distinct().join(predicted, list(ENGINE), "left")
+    return failure_forecast(latest, read_table(spark, data_dir, "service_outcomes"))
 
 
 def sensor_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
