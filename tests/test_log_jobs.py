@@ -13,7 +13,7 @@ from wearline.cli import main
 from wearline.operators.health import DASHBOARD_COLUMNS, build_dashboard
 from wearline.plans.dashboard import extract_dashboard, publish_fleet_report, read_dashboard
 from wearline.plans.deliveries import CHECKS
-from wearline.plans.life_model import score_logs, train_from_logs
+from wearline.plans.life_model import score_logs, train_from_logs, train_then_score
 from wearline.sources.catalog import TRAIN, Catalog, SubsetFiles
 from wearline.sources.logs import LogSource, MalformedLogError, export_logs, read_log_lines
 from wearline.sources.tables import read_table
@@ -139,8 +139,11 @@ def test_training_and_scoring_from_the_command_line(spark, deliveries, tmp_path,
     keys = [(row["subset"], row["split"], int(row["unit"]), int(row["cycle"])) for row in csv_rows(out)]
     assert len(keys) == 46 and keys == sorted(keys)
 
-    assert score_logs(spark, models, LogSource(f"{deliveries}/week 1+/train_FD001.txt.bak"), str(out)) == 0
-    assert csv_rows(out) == []
+    with pytest.raises(FileNotFoundError):
+        score_logs(spark, models, LogSource(f"{deliveries}/week 1+/train_FD001.txt.bak"), str(out))
+    assert len(csv_rows(out)) == 46
+    with pytest.raises(FileExistsError, match="earlier output of predictions"):
+        score_logs(spark, models, LogSource(deliveries), models)
     with pytest.raises(KeyError, match="window 5.*s01_roll_mean_3"):
         score_logs(spark, models, LogSource(f"{tmp_path}/never read"), str(out), window=5)
 
@@ -148,3 +151,31 @@ def test_training_and_scoring_from_the_command_line(spark, deliveries, tmp_path,
 def test_training_refuses_a_short_window_before_reading(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 2"):
         train_from_logs(spark, LogSource(f"{tmp_path}/never read"), f"{tmp_path}/models", window=1)
+
+
+@pytest.mark.parametrize("source", ["drop", "absent", "drop/absent_*.txt"])
+def test_jobs_without_input_fail_and_write_nothing(spark, tmp_path, source):
+    deliver(tmp_path / "drop", "engines.txt", engine_lines(1, range(1, 4)))
+    logs, out = LogSource(f"{tmp_path}/{source}", rejects_path=f"{tmp_path}/out/rejects"), f"{tmp_path}/out/result"
+    for job in (extract_dashboard, publish_fleet_report, train_from_logs, lambda *given: train_then_score(*given, out)):
+        with pytest.raises(FileNotFoundError):
+            job(spark, logs, out)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_file_of_any_name_is_trained_on_and_scored(spark, tmp_path):
+    deliver(tmp_path, "engines.txt", engine_lines(1, range(1, 21)))
+    logs, models = [f"{tmp_path}/engines.txt", "--as-subset", "north", "--fail-on-malformed"], f"{tmp_path}/models"
+    main(["train", *logs, "--out", models])
+    with pytest.raises(FileNotFoundError, match="gone.txt"):
+        main(["train", f"{tmp_path}/gone.txt", *logs, "--out", models])
+    main(["score", *logs, "--models", models, "--out", f"{tmp_path}/scores"])
+    assert [row["subset"] for row in csv_rows(tmp_path / "scores")] == ["north"] * 20
+
+
+def test_deliveries_of_the_same_name_stay_apart(spark, tmp_path):
+    for site in ("siteA", "siteB"):
+        deliver(tmp_path / site / "w1", "train_FD001.txt", [site, "cut"])
+    expected = [(f"{site}/w1", number, text) for site in ("siteA", "siteB") for number, text in ((1, site), (2, "cut"))]
+    for paths in (str(tmp_path), [f"{tmp_path}/siteA/w1", f"file://{tmp_path}/siteB"], f"{tmp_path}/site*/w1"):
+        assert sorted(read_log_lines(spark, paths).drop("file_name").collect()) == expected

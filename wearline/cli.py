@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from wearline.functions.feature_names import DEFAULT_WINDOW
 from wearline.models.ridge import DEFAULT_L2
 from wearline.plans import dashboard, deliveries, life_model, promotion
-from wearline.sources.catalog import Catalog
+from wearline.sources.catalog import AnyFiles, Catalog
 from wearline.sources.logs import LogSource, stream_lines
 from wearline.sources.tables import read_table
 from wearline.streaming import feed
@@ -26,7 +26,8 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
 
 
 def _log_source(spark: SparkSession, args: argparse.Namespace) -> LogSource:
-    return LogSource(args.logs, _catalog(spark, args), args.subsets, args.rejects, args.fail_on_malformed)
+    catalog = AnyFiles(args.as_subset) if args.as_subset else _catalog(spark, args)
+    return LogSource(args.logs, catalog, args.subsets, args.rejects, args.fail_on_malformed)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,7 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False, parents=[catalog])
     files.add_argument("logs", nargs="+", help="log files, or folders with logs at any depth")
     logs = argparse.ArgumentParser(add_help=False, parents=[files])
-    logs.add_argument("--subsets", nargs="+", help="subsets that must be present (default: all that are)")
+    chosen = logs.add_mutually_exclusive_group()
+    chosen.add_argument("--subsets", nargs="+", help="subsets that must be present (default: all that are)")
+    chosen.add_argument("--as-subset", help="read every file, whatever its name, as a log of this subset")
     unusable = logs.add_mutually_exclusive_group(required=True)
     unusable.add_argument("--rejects", help="folder in which to set unusable lines aside")
     unusable.add_argument("--fail-on-malformed", action="store_true", help="stop if there is an unusable line")

@@ -46,7 +46,7 @@ class LinearModel:
 
 def save_models(models: DataFrame, path: str) -> None:
     """Store a model table as plain Parquet, which any tool can read and which runs no code when loaded."""
-    write_table(models, path)
+    write_table(models, path, "models")
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:

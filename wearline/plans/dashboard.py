@@ -26,7 +26,7 @@ def extract_dashboard(spark: SparkSession, logs: LogSource, out_path: str, singl
         dashboard = build_dashboard(logs.read(spark, [TRAIN], strict=True))
         if single_file:
             dashboard = dashboard.repartition(1).sortWithinPartitions(*ENGINE_CYCLE)
-        count = write_csv(dashboard, out_path)
+        count = write_csv(dashboard, out_path, "dashboard")
     log.info("The dashboard at %s has %d rows", out_path, count)
     return count
 
@@ -43,6 +43,6 @@ def publish_fleet_report(spark: SparkSession, logs: LogSource, out_dir: str) ->
         engines = materialize(fleet.summarize_engines(read_dashboard(spark, f"{out_dir}/dashboard")), "engines")
         for name, chart in CHARTS.items():
             table = chart(engines)
-            write_table(table, f"{out_dir}/{name}")
+            write_table(table, f"{out_dir}/{name}", name)
             published[name] = spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
     return published

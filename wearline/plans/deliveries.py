@@ -16,4 +16,4 @@ def check_deliveries(spark: SparkSession, paths: Paths, out_dir: str, catalog: C
     with scratch_scope(spark):
         lines = read_log_lines(spark, paths)
         for name, check in CHECKS.items():
-            write_table(check(lines, catalog), f"{out_dir}/{name}")
+            write_table(check(lines, catalog), f"{out_dir}/{name}", name)

@@ -13,6 +13,7 @@ from wearline.models.ridge import DEFAULT_L2, check_penalty, fit_ridge
 from wearline.models.scoring import Scorer
 from wearline.operators.features import training_scan
 from wearline.operators.rolling import FeatureScan
+from wearline.schema import ENGINE_CYCLE, ENGINE_CYCLE_DDL
 from wearline.scratch import materialize, scratch_scope
 from wearline.sources.catalog import TEST, TRAIN
 from wearline.sources.logs import LOG_ORDER, LogSource
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 # Train and test files number their units apart.
 _LOGGED_ENGINE = ("subset", "split", "unit")
 PREDICTIONS_DDL = "subset string, split string, unit bigint, cycle bigint, pred_rul double"
+BACKTEST_DDL = f"folder string, {ENGINE_CYCLE_DDL}, rul bigint, pred_rul double"
 
 
 def train_from_logs(
@@ -58,9 +60,20 @@ def score_logs(
     key = [*_LOGGED_ENGINE, "cycle"]
     with scratch_scope(spark):
         scan = FeatureScan.ordered(logs.read(spark, splits), scorer.window, _LOGGED_ENGINE, LOG_ORDER)
-        # A global sort reads its input twice, first to find the range borders.
-        predictions = materialize(scorer.score(scan, key), "predictions")
-        count = write_csv(predictions.orderBy(*key), out_path)
+        return _write_predictions(scorer.score(scan, key), key, out_path)
+
+
+def backtest_logs(spark: SparkSession, model_path: str, logs: LogSource, out_path: str) -> int:
+    """As `score_logs` for engines that ran to failure, adding each line's delivery `folder` and true `rul`."""
+    scorer = Scorer(load_models(spark, model_path))
+    with scratch_scope(spark):
+        scan = training_scan(logs.read(spark, [TRAIN]), scorer.window, order=LOG_ORDER)
+        return _write_predictions(scorer.score(scan, ["folder", *ENGINE_CYCLE, "rul"]), ENGINE_CYCLE, out_path)
+
+
+def _write_predictions(predictions: DataFrame, order: Sequence[str], out_path: str) -> int:
+    # A global sort reads its input twice, first to find the range borders.
+    count = write_csv(materialize(predictions, "predictions").orderBy(*order), out_path, "predictions")
     log.info("There are %d predictions at %s", count, out_path)
     return count
 

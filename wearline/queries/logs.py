@@ -14,9 +14,9 @@ from wearline.plans import dashboard, life_model
 from wearline.queries import sql
 from wearline.schema import ENGINE
 from wearline.scratch import scratch_path
-from wearline.sources.catalog import TEST, TRAIN, Catalog
+from wearline.sources.catalog import LABELS, TEST, TRAIN, AnyFiles, Catalog
 from wearline.sources.logs import REJECTED_DDL, TELEMETRY_COLUMNS, LogSource, export_logs
-from wearline.sources.sinks import write_table
+from wearline.sources.sinks import read_csv, write_table
 from wearline.sources.tables import read_table, table_path
 
 
@@ -66,7 +66,7 @@ LOG_FILE_VALIDATION_SQL = f"""
 def rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the quarantine table: each line that no reader accepts, with its place and the reason."""
     path = scratch_path(spark, "quarantine")
-    write_table(log_lines.bad_lines(*_lines_and_catalog(spark, data_dir)), path)
+    write_table(log_lines.bad_lines(*_lines_and_catalog(spark, data_dir)), path, "rejected_lines")
     return spark.read.schema(REJECTED_DDL).parquet(path)
 
 
@@ -155,3 +155,15 @@ def train_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "predictions")
     life_model.train_then_score(spark, exported_logs(spark, data_dir), scratch_path(spark, "models"), path)
     return life_model.read_predictions(spark, path).drop("split")
+
+
+def train_and_score_named_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes each file name but those of test and label files as a fleet, fits it a model, and scores its lines."""
+    lines, catalog = _lines_and_catalog(spark, data_dir)
+    folder, models, out = (scratch_path(spark, label) for label in ("deliveries", "models", "predictions"))
+    export_logs(lines.where(~catalog.holds([TEST, LABELS])), folder)
+    life_model.train_from_logs(
+        spark, LogSource(folder, AnyFiles(), rejects_path=scratch_path(spark, "rejects")), models
+    )
+    life_model.backtest_logs(spark, models, LogSource(folder, AnyFiles()), out)
+    return read_csv(spark, out, life_model.BACKTEST_DDL).withColumnRenamed("subset", "file_name")

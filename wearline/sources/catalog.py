@@ -61,9 +61,12 @@ class Catalog:
             raise KeyError(f"Unknown subset {', '.join(unknown)}; known are {', '.join(self.subsets)}")
         return Catalog(tuple(entry for entry in self.entries if entry.subset in wanted))
 
+    def holds(self, splits: Sequence[str]) -> Column:
+        """Whether a row's `file_name` is a catalog file of one of these splits."""
+        return F.col("file_name").isin([entry.file_name(split) for entry in self.entries for split in splits])
+
     def select(self, lines: DataFrame, splits: Sequence[str]) -> DataFrame:
-        """Keep the rows whose `file_name` is a catalog file of one of these splits."""
-        return lines.where(F.col("file_name").isin([e.file_name(split) for e in self.entries for split in splits]))
+        return lines.where(self.holds(splits))
 
     def tag(self, lines: DataFrame, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
         """As `select`, adding the `subset` and `split` that each file belongs to."""
@@ -74,3 +77,18 @@ class Catalog:
                 "split": _by_file_name({name: split for name, _, split in files}),
             }
         )
+
+
+@dataclass(frozen=True)
+class AnyFiles:
+    """Stands in for a catalog where every file given is a log, whatever its name.
+
+    All files belong to `subset`; without one, each file name is a subset of its own. Their split is the first
+    that a job asks for.
+    """
+
+    subset: str | None = None
+
+    def tag(self, lines: DataFrame, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
+        subset = F.lit(self.subset) if self.subset else F.col("file_name")
+        return lines.withColumns({"subset": subset, "split": F.lit(splits[0])})

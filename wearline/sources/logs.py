@@ -5,13 +5,16 @@ Two layouts are understood below the given paths::
     .../<folder>/<file name>                              a delivery as it arrives
     folder=<folder>/file_name=<file name>/part-<n>-...    a log in parts, as `export_logs` writes it
 
-A delivery is known by the name of its folder, and later deliveries have names that sort later. Large files
-are read in parallel splits. A line's place is therefore known as (part, split, row in the split), which is
-enough to order lines; true line numbers are worked out only where they are reported.
+A delivery is known by the path of its folder below what the given paths have in common, or "." for that folder
+itself. Later deliveries have names that sort later.
+
+Large files are read in parallel splits. A line's place is therefore known as (part, split, row in the split),
+which is enough to order lines; true line numbers are worked out only where they are reported.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +28,7 @@ from wearline.functions.log_format import BLANK, READABLE, WELL_FORMED
 from wearline.operators.log_lines import FILE, parse_lines
 from wearline.schema import CHANNELS
 from wearline.scratch import materialize
-from wearline.sources.catalog import TEST, TRAIN, Catalog
+from wearline.sources.catalog import TEST, TRAIN, AnyFiles, Catalog
 from wearline.sources.sinks import write_table
 
 LINE_ORDER = ("folder", "file_part", "block_start", "block_row")
@@ -47,7 +50,19 @@ def _is_export(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).has_match("folder=*")
 
 
-def _read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths, is_export: bool) -> DataFrame:
+def _common_depth(spark: SparkSession, paths: Sequence[str]) -> int:
+    """How many folders all the paths share, up to the first with a wildcard."""
+    common = os.path.commonprefix([Folder(spark, path).segments() for path in paths])
+    return next((depth for depth, name in enumerate(common) if set(name) & set("*?[{")), len(common))
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _read_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, paths: Paths, is_export: bool
+) -> DataFrame:
     """Text lines with the delivery folder, log and split that they come from."""
     # A carriage return is a field separator here, not the end of a line.
     reader = reader.option("lineSep", "\n")
@@ -56,7 +71,10 @@ def _read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths, is_exp
         origin = ("coalesce(folder, '')", "file_name", "CAST(split_part(_metadata.file_name, '-', 2) AS int)")
     else:
         text = reader.option("recursiveFileLookup", True).text(paths)
-        escaped = ("split_part(_metadata.file_path, '/', -2)", "_metadata.file_name")
+        below_root = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{_common_depth(spark, _listed(paths))}}}/(.+)/"
+        escaped = (
+            f"coalesce(nullif(regexp_extract(_metadata.file_path, '{below_root}'), ''), '.')", "_metadata.file_name"
+        )
         origin = (*(f"url_decode(replace({name}, '+', '%2B'))" for name in escaped), "0")
     lines = text.selectExpr(*origin, "_metadata.file_block_start", "value")
     return lines.toDF(*_BLOCK, "line_text")
@@ -64,17 +82,21 @@ def _read_lines(reader: DataFrameReader | DataStreamReader, paths: Paths, is_exp
 
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of all files at or below `paths`. A filter on `file_name` skips the other files unread."""
-    listed = [paths] if isinstance(paths, str) else list(paths)
+    listed = _listed(paths)
+    if absent := [path for path in listed if not Folder(spark, path).has_match(".")]:
+        raise FileNotFoundError(f"No such file or folder: {', '.join(absent)}")
     exports = [path for path in listed if _is_export(spark, path)]
-    scans = [_read_lines(spark.read, path, is_export=True) for path in exports]
+    scans = [_read_lines(spark, spark.read, path, is_export=True) for path in exports]
     if deliveries := [path for path in listed if path not in exports]:
-        scans.append(_read_lines(spark.read, deliveries, is_export=False))
+        scans.append(_read_lines(spark, spark.read, deliveries, is_export=False))
     return reduce(DataFrame.union, scans)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """As `scan_lines`, for files as they arrive."""
-    return _read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, _is_export(spark, path))
+    return _read_lines(
+        spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, _is_export(spark, path)
+    )
 
 
 def _with_block_row(lines: DataFrame) -> DataFrame:
@@ -151,11 +173,12 @@ class LogSource:
 
     Such lines are left out, and set aside in a table if `rejects_path` names one. With `fail_on_malformed`
     they stop the job. Without `subsets`, every catalog subset that has been delivered is read; subsets
-    that are asked for by name must be known and delivered.
+    that are asked for by name must be known and delivered. If a path is absent or no file with a line
+    matches, `read` raises `FileNotFoundError` before anything is written, so earlier outputs stay as they are.
     """
 
     paths: Paths
-    catalog: Catalog = Catalog.standard()
+    catalog: Catalog | AnyFiles = Catalog.standard()
     subsets: Sequence[str] | None = None
     rejects_path: str | None = None
     fail_on_malformed: bool = False
@@ -168,8 +191,10 @@ class LogSource:
             if catalog.only([subset]).select(lines, splits).isEmpty():
                 raise FileNotFoundError(f"No {' or '.join(splits)} file of subset {subset} below {self.paths}")
         logs = ParsedLogs.parse(catalog.tag(lines, splits), strict)
+        if logs.lines.isEmpty():
+            raise FileNotFoundError(f"No {' or '.join(splits)} file below {self.paths}")
         if self.rejects_path:
-            write_table(logs.rejected(), self.rejects_path)
+            write_table(logs.rejected(), self.rejects_path, "rejected_lines")
         if self.fail_on_malformed:
             logs.raise_if_malformed()
         return logs.telemetry()

@@ -1,4 +1,10 @@
-"""Writers for job outputs. An output is a folder of part files, and a rerun replaces it."""
+"""Writers for job outputs. An output is a folder of part files, marked with its kind.
+
+A rerun replaces an earlier output of the same kind, and refuses a folder that holds anything else.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +14,30 @@ from wearline.filesystem import Folder
 # RFC 4180 quoting and no trimming, so that BI tools and `read_csv` get back exactly what was written.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _OUTPUT_PREFIXES = ("part-", "_", ".part-", "._")
+# All that a write leaves behind if it fails.
+_UNFINISHED = "_temporary"
 
 
-def _replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, but not a folder of other things named by mistake."""
-    foreign = [name for name in Folder(df.sparkSession, path).entries() if not name.startswith(_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
-    return df.write.mode("overwrite")
+@contextmanager
+def _replacing(df: DataFrame, path: str, kind: str) -> Iterator[DataFrameWriter]:
+    folder, marker = Folder(df.sparkSession, path), f"_wearline_{kind}"
+    entries = [name for name in folder.entries() if name != _UNFINISHED]
+    if entries and not (marker in entries and all(name.startswith(_OUTPUT_PREFIXES) for name in entries)):
+        raise FileExistsError(f"{path} holds something other than an earlier output of {kind}")
+    yield df.write.mode("overwrite")
+    folder.add_empty_file(marker)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    _replacing(df, path).parquet(path)
+def write_table(df: DataFrame, path: str, kind: str) -> None:
+    with _replacing(df, path, kind) as writer:
+        writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+def write_csv(df: DataFrame, path: str, kind: str) -> int:
     """Write CSV with a header in every part and return the number of rows, counted while writing."""
     written = Observation()
-    _replacing(df.observe(written, F.count("*").alias("rows")), path).options(**_CSV_OPTIONS).csv(path)
+    with _replacing(df.observe(written, F.count("*").alias("rows")), path, kind) as writer:
+        writer.options(**_CSV_OPTIONS).csv(path)
     return written.get["rows"]
 
 
