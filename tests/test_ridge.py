@@ -6,8 +6,8 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import configured
-from tests.small_fleet import frame, model
+from tests.conftest import configured, tables_of
+from tests.small_fleet import frame, history, log_line, model, numbered, write_tables
 from wearline.functions.feature_names import model_feature_names
 from wearline.models.design_matrix import standardized_features
 from wearline.models.evaluation import error_summary
@@ -19,6 +19,7 @@ from wearline.operators.features import feature_names_of
 from wearline.operators.lookups import MAX_ROWS_SETTING, local_table
 from wearline.queries import logs, service, sql, streams, training
 from wearline.schema import CHANNELS, READING_KEYS
+from wearline.sources.catalog import Catalog
 from wearline.sources.tables import read_table
 
 
@@ -156,3 +157,41 @@ def test_unusable_models_are_reported_with_their_problem(spark, caplog):
     ]
     assert [row.model_id for row in usable_models(archive, "model_id").collect()] == [0, 1]
     assert "Model 5 cannot be used: several windows" in caplog.text
+
+
+def test_channel_ridge_with_a_long_rig_matches_extended_precision(spark):
+    data_dir = tables_of("sf0.1")
+    rows = brute_force.with_rul(brute_force.table(data_dir, "readings").query("subset == 'FD004'"))
+    assert rows.rul.max() > 19_000
+    x, y = rows[list(CHANNELS)].fillna(0).to_numpy(np.longdouble), rows.rul.to_numpy(np.longdouble)
+    z = (x - x.mean(axis=0)) / np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1)
+    system, coef = (z.T @ z).astype(float) + np.identity(len(CHANNELS)), np.zeros(len(CHANNELS), np.longdouble)
+    for _ in range(4):
+        coef += np.linalg.solve(system, (z.T @ (y - y.mean() - z @ coef) - coef).astype(float))
+    fitted = training.ridge_fit(spark, data_dir).where("subset = 'FD004'").orderBy("feature_pos").toPandas()
+    np.testing.assert_allclose(fitted.coef, coef.astype(float), rtol=0, atol=1e-6)
+
+
+def test_every_file_name_is_fitted_and_scored_as_a_fleet_of_its_own(spark, tmp_path):
+    # The logs, and the cut line among them, are made up.
+    rng, names = np.random.default_rng(2), ["engines.txt", "Engines.TXT", "_old copy=1.gz", "007"]
+    readings = [
+        row
+        for name in [*names, "test_FD001.txt"]
+        for unit in (1, 2)
+        for row in history(rng, name, unit, range(1, 25), 0)
+    ]
+    lines = [
+        {"folder": f"w{row['cycle'] // 20}", "file_name": row["subset"], "line_text": log_line(row)} for row in readings
+    ]
+    lines = numbered([*lines, {"folder": "w0", "file_name": "notes", "line_text": "1 2 3"}], "line_no")
+    catalog = [entry._asdict() for entry in Catalog.standard().entries]
+    write_tables(str(tmp_path), {"log_lines": lines, "subset_catalog": catalog})
+
+    rows, features = brute_force.with_features(
+        brute_force.with_rul(pd.DataFrame(readings).query("subset in @names")), ["cycle"]
+    )
+    rows["pred_rul"] = brute_force.predictions(brute_force.ridge_models(rows, features, 10.0), rows, features)
+    expected = rows.assign(folder="w" + (rows.cycle // 20).astype(str), file_name=rows.subset)
+    found = logs.train_and_score_named_files(spark, str(tmp_path))
+    assert_same_rows(found, expected[["folder", "file_name", "unit", "cycle", "rul", "pred_rul"]])

@@ -2,10 +2,11 @@
 
 A row's label is its engine's last cycle minus its own, so every new reading can change the labels of a
 whole history. But the last cycle is constant within an engine, and its products with the channels depend
-only on each engine's row count and means. Two mergeable summaries therefore suffice:
+only on each engine's row count and means. Mergeable summaries therefore suffice:
 
 * per subset, the moments of the channels and the cycle;
-* per engine, its row count, last cycle and means.
+* per engine, its row count, last cycle and means;
+* per subset again, the moments of those engine summaries, in which a changed engine replaces its old self.
 
 No reading is ever shuffled, labelled or read a second time when more arrive.
 """
@@ -13,12 +14,13 @@ No reading is ever shuffled, labelled or read a second time when more arrive.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearline.functions.columns import aggregate_sql
 from wearline.models.moments import MOMENTS_DDL, Moments, group_moments
-from wearline.models.ridge import solve_groups
+from wearline.models.ridge import refine, solve_groups
 from wearline.operators.lookups import compute_once, lookup
 from wearline.operators.rolling import FeatureScan
 from wearline.schema import CHANNELS, ENGINE, ENGINE_DDL, SUBSET, ddl
@@ -58,7 +60,12 @@ def _with_label(rows: Moments, engines: Moments) -> Moments:
     return Moments(rows.n_rows, to_label @ means, to_label @ products @ to_label.T)
 
 
-def fit_from_summaries(subsets: DataFrame, engines: DataFrame, l2: float) -> DataFrame:
+def summarize_between(engines: DataFrame) -> DataFrame:
+    """Per subset, the moments of its engine summaries, each counting as often as the engine has rows."""
+    return group_moments(FeatureScan(engines), SUBSET, [*_VARIABLES, "last_cycle"], counts="n_rows")
+
+
+def fit_from_summaries(subsets: DataFrame, between: DataFrame, l2: float) -> DataFrame:
     """One model per subset, equal to the one that labelling all summarised readings would give."""
     schema = StructType.fromDDL(SUBSET_SUMMARY_DDL)
     arrow_schema = to_arrow_schema(schema)
@@ -67,7 +74,6 @@ def fit_from_summaries(subsets: DataFrame, engines: DataFrame, l2: float) -> Dat
         labelled = _with_label(Moments.from_row(of_rows, 0), Moments.from_row(of_engines, 0))
         return pa.Table.from_pylist([{"subset": of_rows["subset"][0].as_py(), **labelled.record()}], arrow_schema)
 
-    between = group_moments(FeatureScan(engines), SUBSET, [*_VARIABLES, "last_cycle"], counts="n_rows")
     labelled = subsets.groupBy(*SUBSET).cogroup(between.groupBy(*SUBSET)).applyInArrow(relabel, schema)
     return solve_groups(labelled, CHANNELS, l2)
 
@@ -75,4 +81,7 @@ def fit_from_summaries(subsets: DataFrame, engines: DataFrame, l2: float) -> Dat
 def fit_channel_ridge(readings: DataFrame, l2: float = 1.0) -> DataFrame:
     """One model per subset on the 24 channels, with 0 for missing values."""
     subsets = compute_once(summarize_subsets(readings))
-    return fit_from_summaries(subsets, merge_engine_summaries(as_engine_summaries(readings), subsets), l2)
+    engines = compute_once(merge_engine_summaries(as_engine_summaries(readings), subsets))
+    ended = lookup(readings, engines.select(*ENGINE, "last_cycle"), ENGINE)
+    labelled = ended.withColumn("rul", F.col("last_cycle") - F.col("cycle"))
+    return refine(fit_from_summaries(subsets, summarize_between(engines), l2), labelled, CHANNELS, l2)

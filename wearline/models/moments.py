@@ -93,11 +93,18 @@ def merge_moments(parts: DataFrame, keys: Sequence[str], lanes: Sequence[str] =
     arrow_schema = to_arrow_schema(schema)
 
     def merge(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_summed(keyed_moments([group], keys), keys, arrow_schema))
+        # Retractions go last, so that no running total is of zero rows.
+        largest_first = group.sort_by([("n_rows", "descending")])
+        return pa.Table.from_batches(_summed(keyed_moments([largest_first], keys), keys, arrow_schema))
 
     return parts.groupBy(*keys, *lanes).applyInArrow(merge, schema)
 
 
+def retracted(moments: DataFrame) -> DataFrame:
+    """A moments table that takes these rows out of a total when `merge_moments` merges the two."""
+    return moments.withColumns({"n_rows": -F.col("n_rows"), "products": F.transform("products", lambda x: -x)})
+
+
 def with_divisors(moments: DataFrame) -> DataFrame:
     """Add the array `divisors`, as in `Moments.divisors`, to a table of moments."""
 

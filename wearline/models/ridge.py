@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wearline.functions.columns import array_sql, quoted
 from wearline.functions.feature_names import DEFAULT_WINDOW, model_feature_names
 from wearline.models.linear import LinearModel
 from wearline.models.moments import Moments, group_moments, keyed_moments
 from wearline.operators.features import training_scan
+from wearline.operators.lookups import compute_once, lookup
 from wearline.operators.rolling import FeatureScan
 from wearline.operators.skew import GroupsLike
 from wearline.schema import ENGINE, HISTORY_ORDER, MODEL_DDL, SUBSET
@@ -89,6 +91,33 @@ def fit_ridge(
     return solve_groups(group_moments(scan, keys, [*names, label]), names, l2, keys, standardize)
 
 
+def refine(models: DataFrame, labelled: DataFrame, names: Sequence[str], l2: float) -> DataFrame:
+    """One step of iterative refinement for models of `rul` on the columns `names`, on the rows they were fitted to.
+
+    With nearly collinear features, rounding in the moments costs the coefficients half of their digits. A fit to
+    the residuals, which come from the rows themselves, wins them back.
+    """
+    models = compute_once(models)
+    schema = models.schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def correct(batches):
+        for batch in batches:
+            for row, (_, left) in zip(batch.select(schema.names).to_pylist(), keyed_moments([batch], ())):
+                products = left.products.copy()
+                products[:-1, -1] -= l2 * np.multiply(row["coef"], row["x_std"])
+                coef = row["coef"] + solve(Moments(left.n_rows, left.means, products), names, l2).coef
+                yield pa.RecordBatch.from_pylist([{**row, "coef": coef}], arrow_schema)
+
+    values = array_sql(f"coalesce({quoted(name)}, 0D)" for name in names)
+    terms = f"transform({values}, (x, at) -> coef[at] * (x - x_mean[at]) / x_std[at])"
+    residual = F.expr(f"aggregate({terms}, rul - intercept, (rest, term) -> rest - term)")
+    residuals = FeatureScan(lookup(labelled, models, SUBSET).withColumn("_residual", residual))
+    return group_moments(
+        residuals, SUBSET, [*names, "_residual"]
+    ).join(models, list(SUBSET)).mapInArrow(correct, schema)
+
+
 def train_rul_models(
     histories: DataFrame,
     l2: float = DEFAULT_L2,

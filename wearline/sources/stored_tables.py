@@ -24,6 +24,7 @@ _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})-\w+")
 _VERSION = "_version"
+_CLUSTERED_PAGE_ROWS = 1024
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -39,14 +40,20 @@ class AppendTable:
 
     A snapshot is taken once over `snapshot_after` folders are in use and the newer ones amount to a quarter
     of the oldest, so that rewriting costs a constant share of writing however large the table grows.
+
+    With `cluster_by`, commits are sorted by those columns and cut into small pages, so that a read which filters on
+    them skips nearly all the rest.
     """
 
     _bookkeeping = f"{_VERSION} bigint"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, snapshot_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, snapshot_after: int = 16, cluster_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.snapshot_after = snapshot_after
+        self.cluster_by = list(cluster_by)
         self._columns = [quoted(name) for name in StructType.fromDDL(schema).names]
         self._stored_schema = StructType.fromDDL(f"{schema}, {self._bookkeeping}")
         self._folder = Folder(spark, self.path)
@@ -73,8 +80,11 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stored = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).to(self._stored_schema)
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.cluster_by:
+            stored = stored.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
+            options["parquet.page.row.count.limit"] = _CLUSTERED_PAGE_ROWS
+        stored.write.options(**options).parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return stored

@@ -11,12 +11,15 @@ that already have that commit skip it and the others catch up.
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearline.schema import TABLE_SCHEMAS
+from wearline.operators.lookups import lookup
+from wearline.schema import ENGINE, TABLE_SCHEMAS
 from wearline.scratch import scratch_path, scratch_scope
+from wearline.sources.stored_tables import RowFilter
 from wearline.sources.tables import nan_as_null, table_path
 
 REPLAY_BATCHES = 3
@@ -54,6 +57,11 @@ class StreamJob(ABC):
         return self.read()
 
 
+def of_engines(engines: DataFrame, keys: Sequence[str] = ENGINE) -> RowFilter:
+    """Picks the rows of some engines from a stored table. If they are few, only their pages are read."""
+    return lambda rows: lookup(rows, engines, keys, "left_semi")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Parquet files with the schema of the table `name`, as they arrive in `folder`."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -1,20 +1,22 @@
 """Jobs over the service feed. Their results do not depend on the order or batching of the messages."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.scores import sensor_health
 from wearline.models.linear import load_models
 from wearline.models.scoring import Scorer
-from wearline.operators.feed import current_readings, current_scan
+from wearline.operators.feed import RECENCY, current_readings, current_scan
 from wearline.operators.health import BASELINE_CYCLES, add_baseline_deviation
-from wearline.operators.lookups import lookup
+from wearline.operators.lookups import compute_once, lookup
+from wearline.operators.ordering import last_rows
 from wearline.operators.planning import due_alerts
-from wearline.operators.skew import Groups
 from wearline.schema import CHANNELS, ENGINE, ENGINE_CYCLE, ENGINE_CYCLE_DDL, ENGINE_DDL, SUBSET, ddl
 from wearline.scratch import materialize
 from wearline.sources.stored_tables import AppendTable, GroupTable, UpsertTable
-from wearline.streaming.base import StreamJob
+from wearline.streaming.base import StreamJob, of_engines
 
 _READING_DDL = f"{ENGINE_CYCLE_DDL}, message_id bigint, {ddl(CHANNELS)}"
 
@@ -24,7 +26,9 @@ class CurrentReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = UpsertTable(spark, f"{self.folder}/readings", _READING_DDL, ENGINE_CYCLE, ["message_id"])
+        self.readings = UpsertTable(
+            spark, f"{self.folder}/readings", _READING_DDL, ENGINE_CYCLE, ["message_id"], cluster_by=ENGINE_CYCLE
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.commit(current_readings(batch), batch_id)
@@ -32,12 +36,46 @@ class CurrentReadings(StreamJob):
     def read(self) -> DataFrame:
         return self.readings.read()
 
-    def _touched_engines(self, batch_id: int) -> DataFrame:
-        """The engines that a batch had messages for, with the first cycle concerned."""
-        return self.readings.changes(batch_id).groupBy(*ENGINE).agg(F.min("cycle").alias("since"))
+
+class _EngineReviser(CurrentReadings):
+    """A job that revises the results of the engines that a batch has messages for.
+
+    Beside all readings it keeps a `memory`: the few readings of each engine that later cycles need, the latest
+    among them. An engine whose messages all come after that is served from its memory alone. Only for the others,
+    the late ones, is the history opened, and of that only their pages.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.memory = GroupTable(spark, f"{self.folder}/memory", _READING_DDL, ENGINE, cluster_by=ENGINE)
+
+    @abstractmethod
+    def _needed_history(self, late: DataFrame) -> DataFrame:
+        """The stored messages from which the late engines can be revised, with the columns of `late`."""
+
+    @abstractmethod
+    def _revise(self, current: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Commit the results for the `touched` engines, and return those of their `current` readings to remember.
+
+        Both tables tell each engine's first cycle in the batch, `since`, and whether that `is_late`.
+        """
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        arrived = self.readings.changes(batch_id)
+        firsts = compute_once(arrived.groupBy(*ENGINE).agg(F.min("cycle").alias("since")))
+        remembered = self.memory.read(of_engines(firsts))
+        reached = firsts.join(remembered.groupBy(*ENGINE).agg(F.max("cycle").alias("reached")), list(ENGINE), "left")
+        touched = compute_once(reached.selectExpr(*ENGINE, "since", "(since <= reached) <=> true AS is_late"))
+
+        needed = remembered.union(arrived).join(touched.where("NOT is_late"), list(ENGINE))
+        if not (late := touched.where("is_late")).isEmpty():
+            needed = needed.unionByName(current_readings(self._needed_history(late)).select(needed.columns))
+        # The memory is committed last, so a repeated batch finds it as it was until all else is done.
+        self.memory.replace(touched, self._revise(materialize(needed, "to-revise"), touched, batch_id), batch_id)
 
 
-class LifePredictions(CurrentReadings):
+class LifePredictions(_EngineReviser):
     """Keeps a prediction for each current reading, revising those whose frame a late message enters.
 
     The models are loaded when the job is created. To score the past with new ones, start in a new folder.
@@ -47,46 +85,63 @@ class LifePredictions(CurrentReadings):
         super().__init__(spark, folder)
         self.scorer = Scorer(load_models(spark, model_path))
         schema = f"{ENGINE_CYCLE_DDL}, pred_rul double"
-        self.predictions = UpsertTable(spark, f"{self.folder}/predictions", schema, ENGINE_CYCLE)
+        self.predictions = UpsertTable(spark, f"{self.folder}/predictions", schema, ENGINE_CYCLE, cluster_by=ENGINE)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        self._revise(self._touched_engines(batch_id), batch_id)
-
-    def _revise(self, touched: DataFrame, batch_id: int) -> None:
-        """Score each touched engine from its first touched cycle on; of the past only one frame is needed."""
-        known = lookup(self.readings.log(), touched, ENGINE, "inner")
-        is_affected = F.col("cycle") >= F.col("since")
+    def _needed_history(self, late: DataFrame) -> DataFrame:
+        """An engine is scored from its first touched cycle on; of the past only one frame is needed."""
+        known = lookup(self.readings.log(), late, ENGINE, "inner")
         cycles_back = F.dense_rank().over(Window.partitionBy(*ENGINE).orderBy(F.desc("cycle")))
-        earlier = known.where(~is_affected).withColumn("cycles_back", cycles_back)
+        earlier = known.where("cycle < since").withColumn("cycles_back", cycles_back)
         lead_in = earlier.where(F.col("cycles_back") < self.scorer.window).drop("cycles_back")
-        scan = current_scan(materialize(known.where(is_affected).union(lead_in), "to-score"), self.scorer.window)
-        self.predictions.commit(self.scorer.score(scan, [*ENGINE_CYCLE, "since"]).where(is_affected), batch_id)
+        return known.where("cycle >= since").union(lead_in)
+
+    def _revise(self, current: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        scored = self.scorer.score(current_scan(current, self.scorer.window), [*ENGINE_CYCLE, "since"])
+        self.predictions.commit(scored.where("cycle >= since"), batch_id)
+        return last_rows(current, ENGINE, ["cycle"], self.scorer.window, RECENCY)
 
     def read(self) -> DataFrame:
         return self.predictions.read()
 
 
 class DueAlerts(LifePredictions):
-    """Keeps an alert for each stretch of due predictions. A late message can open, split or retract one."""
+    """Keeps an alert for each stretch of due predictions. A late message can open, split or retract one.
+
+    Stretches are stored while still too short for an alert, so that later cycles can just continue them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, min_readings: int = 3):
         super().__init__(spark, folder, model_path)
         self.min_readings = min_readings
         schema = f"{ENGINE_DDL}, first_cycle bigint, last_cycle bigint, n_readings bigint, is_open boolean"
-        self.alerts = GroupTable(spark, f"{self.folder}/alerts", schema, ENGINE)
-
-    def _revise(self, touched: DataFrame, batch_id: int) -> None:
-        super()._revise(touched, batch_id)
-        predictions = self.predictions.read(lambda rows: lookup(rows, touched, ENGINE, "left_semi"))
-        engines = Groups.of(self.predictions.log(), ENGINE)
-        self.alerts.replace(touched, due_alerts(predictions, engines, self.min_readings), batch_id)
+        self.stretches = GroupTable(spark, f"{self.folder}/stretches", schema, ENGINE, cluster_by=ENGINE)
+
+    def _revise(self, current: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        to_remember = super()._revise(current, touched, batch_id)
+        late, in_order = touched.where("is_late"), touched.where("NOT is_late")
+        predictions = self.predictions.changes(batch_id).join(in_order, list(ENGINE), "left_semi")
+        if not late.isEmpty():
+            predictions = materialize(predictions.union(self.predictions.read(of_engines(late))), "to-alert")
+        fresh = due_alerts(predictions, min_readings=1).withColumn("meets_at", F.col("first_cycle"))
+
+        # A stretch that was open goes on in the one that starts with the first new cycle, or else is closed.
+        earlier = self.stretches.read(of_engines(touched)).join(in_order, list(ENGINE))
+        earlier = earlier.withColumns({"meets_at": F.expr("if(is_open, since, first_cycle)"), "is_open": F.lit(False)})
+        joined = fresh.union(earlier.select(fresh.columns)).groupBy(*ENGINE, "meets_at")
+        stretches = joined.agg(
+            F.min("first_cycle").alias("first_cycle"),
+            F.max("last_cycle").alias("last_cycle"),
+            F.sum("n_readings").alias("n_readings"),
+            F.bool_or("is_open").alias("is_open"),
+        )
+        self.stretches.replace(touched, stretches, batch_id)
+        return to_remember
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.stretches.read().where(F.col("n_readings") >= self.min_readings)
 
 
-class SensorHealth(CurrentReadings):
+class SensorHealth(_EngineReviser):
     """Keeps each engine's latest drift from its baseline, its largest drift so far and the health from both.
 
     Of a touched engine's past only the baseline and the reading with the largest drift matter. Its whole
@@ -97,20 +152,17 @@ class SensorHealth(CurrentReadings):
         super().__init__(spark, folder)
         measures = ddl(["sensor_delta_norm", "max_delta_norm", "health_sensor"])
         schema = f"{ENGINE_DDL}, last_cycle bigint, {measures}, peak_cycle bigint"
-        self.health = UpsertTable(spark, f"{self.folder}/health", schema, ENGINE)
+        self.health = UpsertTable(spark, f"{self.folder}/health", schema, ENGINE, cluster_by=ENGINE)
 
-    def _messages_that_matter(self, batch_id: int) -> DataFrame:
-        peaks = self.health.read().select(*ENGINE, "peak_cycle")
-        touched = self._touched_engines(batch_id).join(peaks, list(ENGINE), "left")
+    def _needed_history(self, late: DataFrame) -> DataFrame:
+        peaks = self.health.read(of_engines(late)).select(*ENGINE, "peak_cycle")
         cycle, since = F.col("cycle"), F.col("since")
         starts_over = since <= F.greatest("peak_cycle", F.lit(BASELINE_CYCLES))
-        return lookup(self.readings.log(), touched, ENGINE, "inner").where(
+        return lookup(self.readings.log(), late.join(peaks, list(ENGINE), "left"), ENGINE, "inner").where(
             starts_over | (cycle >= since) | (cycle <= BASELINE_CYCLES) | (cycle == F.col("peak_cycle"))
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        current = materialize(current_readings(self._messages_that_matter(batch_id)), "to-measure")
+    def _revise(self, current: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
         engines = (
             add_baseline_deviation(current)
             .groupBy(*ENGINE)
@@ -123,6 +175,10 @@ class SensorHealth(CurrentReadings):
         )
         health = sensor_health(F.col("sensor_delta_norm"), F.col("max_delta_norm"))
         self.health.commit(engines.withColumn("health_sensor", health), batch_id)
+        landmarks = self.health.changes(batch_id).select(*ENGINE, "last_cycle", "peak_cycle")
+        return current.join(landmarks, list(ENGINE)).where(
+            f"cycle <= {BASELINE_CYCLES} OR cycle IN (last_cycle, peak_cycle)"
+        )
 
     def read(self) -> DataFrame:
         return self.health.read().drop("peak_cycle")

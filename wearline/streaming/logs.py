@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.lookups import lookup
+from wearline.operators.lookups import compute_once, lookup
 from wearline.schema import CHANNELS, ddl
 from wearline.sources.catalog import Catalog
 from wearline.sources.logs import REJECTED_DDL, ParsedLogs
-from wearline.sources.stored_tables import AppendTable
-from wearline.streaming.base import StreamJob
+from wearline.sources.stored_tables import AppendTable, UpsertTable
+from wearline.streaming.base import StreamJob, of_engines
 
 _ENGINE = ("subset", "split", "unit")
 _COLUMNS = (*_ENGINE, "cycle", *CHANNELS)
@@ -24,8 +24,12 @@ class LogIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog = Catalog.standard()):
         super().__init__(spark, folder)
         self.catalog = catalog
-        schema = f"subset string, split string, unit bigint, cycle bigint, {ddl(CHANNELS)}"
-        self.telemetry = AppendTable(spark, f"{self.folder}/telemetry", schema)
+        engine = "subset string, split string, unit bigint"
+        schema = f"{engine}, cycle bigint, {ddl(CHANNELS)}"
+        self.telemetry = AppendTable(spark, f"{self.folder}/telemetry", schema, cluster_by=(*_ENGINE, "cycle"))
+        self.engines = UpsertTable(
+            spark, f"{self.folder}/engines", f"{engine}, reached bigint", _ENGINE, cluster_by=_ENGINE
+        )
         self.rejected = AppendTable(spark, f"{self.folder}/rejected", REJECTED_DDL)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,13 +37,19 @@ class LogIngest(StreamJob):
         self.rejected.commit(logs.rejected(), batch_id)
 
         arrived = logs.telemetry().selectExpr(*_COLUMNS)
-        # Most deliveries bring new engines or later cycles, so little of the table can hold a copy.
         spans = arrived.groupBy(*_ENGINE).agg(F.min("cycle").alias("first_cycle"), F.max("cycle").alias("last_cycle"))
-        same_engines = lookup(self.telemetry.read(), spans, _ENGINE, "inner")
-        overlap = same_engines.where("cycle BETWEEN first_cycle AND last_cycle")
-        is_copy = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in _COLUMNS))
-        fresh = arrived.distinct().alias("arrived").join(overlap.alias("stored"), is_copy, "left_anti")
+        spans = compute_once(spans)
+        touched = compute_once(spans.join(self.engines.read(of_engines(spans, _ENGINE)), list(_ENGINE), "left"))
+        fresh = arrived.distinct()
+        # Most deliveries bring new engines or later cycles. Those can have no copy, and the table stays unread.
+        if not (late := touched.where("first_cycle <= reached")).isEmpty():
+            overlap = lookup(self.telemetry.read(), late, _ENGINE, "inner").where(
+                "cycle BETWEEN first_cycle AND last_cycle"
+            )
+            is_copy = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in _COLUMNS))
+            fresh = fresh.alias("arrived").join(overlap.alias("stored"), is_copy, "left_anti")
         self.telemetry.commit(fresh, batch_id)
+        self.engines.commit(touched.withColumn("reached", F.greatest("reached", "last_cycle")), batch_id)
 
     def read(self) -> DataFrame:
         return self.telemetry.read()

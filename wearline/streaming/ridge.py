@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.models import incremental
-from wearline.models.moments import merge_moments
+from wearline.models.moments import merge_moments, retracted
 from wearline.models.ridge import DEFAULT_L2
-from wearline.operators.lookups import lookup
 from wearline.schema import ENGINE, SUBSET, TABLE_SCHEMAS
+from wearline.scratch import materialize
 from wearline.sources.stored_tables import UpsertTable
-from wearline.streaming.base import StreamJob
+from wearline.streaming.base import StreamJob, of_engines
 
 
 class RidgeRefresh(StreamJob):
     """Saves, after each batch, the models that a fit on all readings so far would give.
 
-    The readings themselves are not kept, only the summaries of `wearline.models.incremental`.
+    The readings themselves are not kept, only the summaries of `wearline.models.incremental`. A batch
+    reads those of the subsets, and of the engines that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, l2: float = DEFAULT_L2):
         super().__init__(spark, folder)
         self.l2 = l2
         self.subsets = UpsertTable(spark, f"{self.folder}/subsets", incremental.SUBSET_SUMMARY_DDL, SUBSET)
-        self.engines = UpsertTable(spark, f"{self.folder}/engines", incremental.ENGINE_SUMMARY_DDL, ENGINE)
+        self.engines = UpsertTable(
+            spark, f"{self.folder}/engines", incremental.ENGINE_SUMMARY_DDL, ENGINE, cluster_by=ENGINE
+        )
+        self.between = UpsertTable(spark, f"{self.folder}/between", incremental.SUBSET_SUMMARY_DDL, SUBSET)
         self.models = UpsertTable(spark, f"{self.folder}/models", TABLE_SCHEMAS["live_models"], SUBSET)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -29,11 +33,15 @@ class RidgeRefresh(StreamJob):
         self.subsets.commit(merge_moments(subset_parts, SUBSET), batch_id)
         subsets = self.subsets.changes(batch_id)
 
-        known = self.engines.read(lambda rows: lookup(rows, batch.select(*ENGINE).distinct(), ENGINE, "left_semi"))
+        known = materialize(self.engines.read(of_engines(batch.select(*ENGINE).distinct())), "known-engines")
         engine_parts = known.union(incremental.as_engine_summaries(batch))
-        self.engines.commit(incremental.merge_engine_summaries(engine_parts, subsets), batch_id)
+        updated = materialize(incremental.merge_engine_summaries(engine_parts, subsets), "updated-engines")
+        difference = incremental.summarize_between(updated).union(retracted(incremental.summarize_between(known)))
+        # The difference needs the engines' old summaries, so it is committed before they are replaced.
+        self.between.commit(merge_moments(self.between.read().union(difference), SUBSET), batch_id)
+        self.engines.commit(updated, batch_id)
 
-        self.models.commit(incremental.fit_from_summaries(subsets, self.engines.read(), self.l2), batch_id)
+        self.models.commit(incremental.fit_from_summaries(subsets, self.between.changes(batch_id), self.l2), batch_id)
 
     def read(self) -> DataFrame:
         return self.models.read()
