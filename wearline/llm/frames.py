@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearline.operators.skew import shuffle_partitions
 from wearline.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,9 +49,20 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate in a form that lets adaptive execution split a hot key when it is joined back to its rows.
+
+    Spark does that only if both sides of the join come straight from a shuffle. A coalesce moves no row, but it
+    hides that the aggregate is partitioned by the key already.
+    """
+    return per_key.coalesce(shuffle_partitions(per_key.sparkSession))
+
+
 def hashed_side(notes: DataFrame) -> DataFrame:
-    """Mark the slim side of a join with texts. It grows with the corpus, so it must not be broadcast; and hashing
-    it partition by partition spares the texts a sort."""
+    """The slim side of a join with texts, to be hashed partition by partition.
+
+    That spares the texts a sort, and never broadcasts a table that grows with the corpus.
+    """
     return notes.hint("shuffle_hash")
 
 

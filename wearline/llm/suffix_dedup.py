@@ -1,10 +1,11 @@
 """Removal of every passage that an earlier document has too, by suffix order from a prefix-free parse.
 
 1. The corpus is parsed into phrases (see `prefix_free`), and only a hash of each closing trigger is shuffled. Text
-   whose triggers occur once can repeat nothing and is set aside. What remains is highly repetitive.
+   whose triggers occur once can repeat nothing and is set aside. Of equal passages among the rest, known
+   by a 128-bit hash, only the earliest goes on. What remains is highly repetitive.
 2. The phrases of the remainder are dealt out by trigger. Each task builds the suffix arrays of its dictionary and
    its parse, combines them into corpus order, and reads the repeats off runs of equal suffixes. This compares
-   bytes, so the result is exact; hashes only decide where a phrase goes.
+   bytes; the hash of a trigger only decides where a phrase goes.
 3. The stretches found are merged per document and cut out.
 
 Two things keep a passage that a third of the corpus shares from filling one task. Copies that meet in one chunk of
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.batches import chunks, flat_bytes, list_array, map_groups, runs
-from wearline.llm.frames import attach, bind, store, text_or_empty
+from wearline.llm.frames import attach, bind, hashed_side, splittable, store, text_or_empty, wide_hash
 from wearline.llm.prefix_free import Parser, Phrases, window_hashes
 from wearline.operators.skew import shuffle_partitions
 
@@ -76,11 +77,25 @@ def _repeated_spans(texts: DataFrame, parser: Parser) -> DataFrame:
         triggers, "key", partial(_around_recurring, parser), _STRETCH_SCHEMA, n_triggers * _TRIGGER_ROW_BYTES
     )
     suspects = store(_spans_by_document(recurring).drop("tie"), "suspect-spans")
-    remainder = store(_passages(texts.join(suspects, "doc"), parser), "suspect-passages")
+    suspect_passages = _passages(texts.join(hashed_side(suspects), "doc"), parser)
+    remainder, copied = _set_copies_apart(store(suspect_passages, "suspect-passages"))
 
     phrases = _map_passages(remainder, partial(_list_phrases, parser, hot), _PHRASE_SCHEMA)
     phrase_bytes = _total_bytes(remainder) / parser.mean_phrase_step * (_PHRASE_ROW_BYTES + parser.reach + parser.depth)
-    return _spans_by_document(map_groups(phrases, "key", partial(_find_repeats, parser), _STRETCH_SCHEMA, phrase_bytes))
+    repeats = map_groups(phrases, "key", partial(_find_repeats, parser), _STRETCH_SCHEMA, phrase_bytes)
+    return _spans_by_document(repeats.union(copied))
+
+
+def _set_copies_apart(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passages that no earlier document has whole, and the stretches of those that one has."""
+    hashed = passages.withColumn("digest", wide_hash("bytes"))
+    earliest = hashed.groupBy("digest").agg(F.min("doc").alias("earliest"))
+    end, unless_copied = F.col("start") + F.length("bytes"), F.when(F.col("doc") == F.col("earliest"), F.col("bytes"))
+    judged = hashed.join(splittable(earliest), "digest").select(
+        "doc", "tie", "start", end.alias("end"), unless_copied.alias("bytes")
+    )
+    judged = store(judged, "distinct-passages")
+    return judged.where(F.col("bytes").isNotNull()).drop("end"), judged.where(F.col("bytes").isNull()).drop("bytes")
 
 
 def _total_bytes(texts: DataFrame) -> int:
@@ -97,7 +112,8 @@ def _passages(texts: DataFrame, parser: Parser) -> DataFrame:
 
         return F.transform(F.sequence(span["start"], span["end"], F.lit(_PASSAGE_BYTES)), piece)
 
-    return texts.select("doc", "tie", F.inline(F.flatten(F.transform("spans", pieces))))
+    passages = texts.select("doc", "tie", F.inline(F.flatten(F.transform("spans", pieces))))
+    return passages.where(F.length("bytes") >= parser.depth)
 
 
 def _map_passages(
