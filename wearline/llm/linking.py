@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import store
+from wearline.llm.frames import splittable, store
 
 _LINKS_PER_FILE = 250_000
 
@@ -55,7 +55,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stars = _contract_to_stars(links).select("node", F.col("other").alias("root"))
     members = stars.union(stars.select("root", "root").distinct())
     labels = members.join(nodes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labelled = nodes.join(members.join(labels, "root").drop("root"), "node", "left")
+    labelled = nodes.join(members.join(splittable(labels), "root").drop("root"), "node", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
@@ -80,7 +80,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's least neighbour."""
-    onward = _least_neighbours(edges).withColumnRenamed("node", "other")
+    onward = splittable(_least_neighbours(edges)).withColumnRenamed("node", "other")
     return edges.join(onward, "other", "left").select(
         "node", F.coalesce("least", "other").alias("other"), F.col("least").isNotNull().alias("moved")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.batches import map_chunks, map_groups, runs
-from wearline.llm.frames import store, text_or_empty, unused_name
+from wearline.llm.frames import hashed_side, splittable, store, text_or_empty, unused_name
 from wearline.llm.linking import Forest, label_components, split_into_tiles
 
 _BITS = 64
@@ -63,7 +63,7 @@ def simhash_groups(
     prints = store(docs.select(F.col(id_column).alias("id"), node), "fingerprints")
     nodes = store(prints.groupBy("node").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     labelled = label_components(nodes, _links(nodes, max_distance, block_rows))
-    return prints.join(labelled, "node").select(
+    return prints.join(splittable(labelled), "node").select(
         F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id"
     )
 
@@ -84,7 +84,7 @@ def drop_near_duplicates(
     keepers = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
     copy_number = unused_name(docs)
     copies = Window.partitionBy(id_column, F.xxhash64(text_or_empty(text_column))).orderBy(text_column)
-    kept = docs.join(keepers, id_column, "left_semi").withColumn(copy_number, F.row_number().over(copies))
+    kept = docs.join(hashed_side(keepers), id_column, "left_semi").withColumn(copy_number, F.row_number().over(copies))
     return docs.where(F.col(id_column).isNull()).unionByName(kept.where(F.col(copy_number) == 1).drop(copy_number))
 
 
