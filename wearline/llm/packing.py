@@ -129,8 +129,8 @@ def pack_pieces(
 
     shard = unused_name(pieces)
     ordered = (
-        pieces.withColumn(shard, F.pmod(F.xxhash64(id_column, "piece", "length"), F.lit(shards)))
-        .repartition(shard)
+        pieces.withColumn(shard, F.pmod(F.xxhash64(id_column, "piece", "length"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, shard)
         .sortWithinPartitions(shard, F.desc("length"), id_column, "piece")
     )
     placed = F.arrow_udf(place, "sequence_id long, offset long").asNondeterministic()
