@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import WORD, attach, bind, hashed_side, store, text_or_empty
+from wearline.llm.frames import WORD, attach, bind, hashed_side, splittable, store, text_or_empty
 
 _LAST_ID = 2**63 - 1
 # No line holds a line feed, so it can mark a gap.
@@ -115,7 +115,7 @@ def _whole_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 def _with_partner(windows: DataFrame) -> DataFrame:
     """The windows whose surroundings another line has too. Two with a spare character also meet without it."""
     shared = windows.groupBy("around").agg(((F.count("*") > 1) & (F.min("spare") == 0)).alias("is_shared"))
-    return windows.join(shared.where("is_shared"), "around", "left_semi")
+    return windows.join(splittable(shared.where("is_shared")), "around", "left_semi")
 
 
 def _differing_windows(texts: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def _near_repeats(windows: DataFrame, max_edits: int) -> DataFrame:
     earliest = keyed.groupBy("key").agg(
         F.min(F.struct("place", "window")).alias("earliest"), F.count("*").alias("lines")
     )
-    pairs = keyed.join(earliest.where(F.col("lines") > 1), "key").where(F.col("place") > F.col("earliest.place"))
+    pairs = keyed.join(splittable(earliest.where(F.col("lines") > 1)), "key").where("place > earliest.place")
     return pairs.where(F.levenshtein("window", "earliest.window") <= max_edits).select("place")
 
 
