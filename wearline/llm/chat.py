@@ -46,8 +46,8 @@ def format_conversations(
 
     Conversations are compared by their sequence of roles and texts. Of equal ones, that with the least id stays.
     Repeated rows count once. A null turn number comes first, and ties are ordered by role, then by the MD5 of the
-    text. A null text is empty and a null role is `UNKNOWN_ROLE`. Rows without a `conv_id` belong to no
-    conversation, and other columns are ignored.
+    text. A null text is empty and a null role is `UNKNOWN_ROLE`. Rows without a `conv_id` belong to no conversation,
+    and other columns are ignored. An empty table gives no rows.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")

@@ -41,8 +41,8 @@ def embedding_groups(
     equal ones as one, and a cell of over `block_rows` in tiles spread over many tasks.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
-    component. Repeated rows link with each other. A null id links but never names a component, and its row is
-    kept only if no row of the component has an id.
+    component. Repeated rows link with each other. A null id links but never names a component, and its row is kept
+    only if no row of the component has an id. Other columns are ignored. An empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1 or probes < 1:
         raise ValueError("min_cosine must be from -1 to 1, and probes positive")

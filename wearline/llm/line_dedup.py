@@ -36,8 +36,8 @@ def dedup_lines(
     characters, stay and match nothing. Bounds above one list the variants of whole lines and suit short lines only.
 
     Every row is returned. A null text stays null, and one that loses all lines becomes empty. Null ids come last.
-    Rows with the same id are ordered by a hash of their text; if that is the same too, they are one document and
-    all get its result.
+    Rows with the same id are ordered by a hash of their text; if that is the same too, they are one document and all
+    get its result. Other columns pass through, unless an added one has their name. An empty table gives no rows.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

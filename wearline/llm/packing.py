@@ -74,8 +74,8 @@ def cut_pieces(
     """Tokenize each text, append `end_id`, and cut the result if it is longer than `capacity`.
 
     Returns the id, `piece` (from 0), `start` (the document's tokens before it), `length` and the packed `ids`. All
-    pieces but the first are full. A null or empty text is the one token `end_id`. Every row is a document, also
-    if its id is null or repeated.
+    pieces but the first are full. A null or empty text is the one token `end_id`. Every row is a document, also if
+    its id is null or repeated. Other columns are ignored. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -108,8 +108,9 @@ def pack_pieces(
     a shard for every few thousand `documents`; pass their number, or else the pieces are computed once more to be
     counted. The result does not depend on how the input is partitioned.
 
-    Pieces of equal length go in order of id, nulls first. Repeated rows each get a place. A null length is zero,
-    and a length above `capacity` is an error.
+    Pieces of equal length go in order of id, nulls first. Repeated rows each get a place. A null length is zero, and
+    a length above `capacity` is an error. Other columns pass through, unless an added one has their name. An empty
+    table gives no rows.
     """
     if open_bins < 1:
         raise ValueError("open_bins must be positive")

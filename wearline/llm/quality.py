@@ -69,8 +69,9 @@ def apply_rules(
 ) -> DataFrame:
     """Add the `text_counts`, `broken_rules` (their names, in table order) and `kept`, true if none is broken.
 
-    Every row is judged alone and on its whole text, so ids, other nulls and repeated rows do not matter. A null
-    text is empty: all its counts are zero.
+    Every row is judged alone and on its whole text, so ids, other nulls and repeated rows do not matter. A null text
+    is empty: all its counts are zero. Other columns pass through, unless an added one has their name. An empty table
+    gives no rows.
     """
     counted = with_fields(docs, text_counts(text_or_empty(text_column), stop_words))
     verdicts = F.array(*(F.when(rule.is_broken(), rule.name) for rule in rules)).cast("array<string>")

@@ -55,7 +55,8 @@ def simhash_groups(
     of over `block_rows` different ones is spread over several tasks.
 
     Null and empty texts have fingerprint zero and link like any other. Rows that repeat an id are each judged by
-    their own text. A null id links but never names a component, so a component of only such rows has a null id.
+    their own text. A null id links but never names a component, so a component of only such rows has a null id. Other
+    columns are ignored. An empty table gives no rows.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")

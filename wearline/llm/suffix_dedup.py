@@ -48,8 +48,9 @@ def remove_repeated_passages(
     `kept_bytes`, which is binary because a cut may split a character. Strings are judged on the input and never
     cross documents.
 
-    Every row is returned. A null text is empty. Rows with the same id remove nothing from each other, and a row
-    with a null id neither loses nor removes anything.
+    Every row is returned. A null text is empty. Rows with the same id remove nothing from each other, and a row with
+    a null id neither loses nor removes anything. Other columns pass through, unless an added one has their name. An
+    empty table gives no rows.
     """
     parser = Parser(min_bytes)
     content = text_or_empty(text_column).cast("binary")

@@ -46,8 +46,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add `score` (0 to 1), the raw `vote`, and as `evidence` the nearest examples with their cosines and labels.
 
-        The result depends on the whole text and on nothing else. A text that is null, empty or without a telling
-        term has no evidence and the lowest score. Examples that tie are taken in a fixed order.
+        The result depends on the whole text and on nothing else. A text that is null, empty or without a telling term
+        has no evidence and the lowest score. Examples that tie are taken in a fixed order. Other columns pass
+        through, unless an added one has their name. An empty table gives no rows.
         """
 
         def judge_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
