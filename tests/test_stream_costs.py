@@ -22,7 +22,8 @@ def rows_read_by(spark, work) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    ran = [info.stageId for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
 def flights(spark, units: range, cycles: range):
