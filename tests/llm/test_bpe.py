@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpora import bag, documents, odd_rows, physical_plan
-from wearline.llm.bpe import Vocabulary, decode, encode, pack_ids
+from wearline.llm.bpe import Vocabulary, decode, encode
+from wearline.llm.merging import QueueMerger, RoundMerger, pack_ids
 from wearline.llm.pretokenizer import END_OF_TEXT, Pretokenizer
 from wearline.llm.queries import bpe_round_trip
 from wearline.operators.lookups import local_table
@@ -26,10 +27,11 @@ def test_words_are_those_of_the_library(text):
     assert PRETOKENIZER.word_starts(text.encode() + END_OF_TEXT).tolist() == expected
 
 
-def test_odd_rows_get_the_ids_of_the_library_and_come_back(spark, vocabulary, tokenizer):
+@pytest.mark.parametrize("merger", [QueueMerger, RoundMerger])
+def test_odd_rows_get_the_ids_of_the_library_and_come_back(spark, vocabulary, tokenizer, merger):
     rng = random.Random(6)
     rows = odd_rows() + [(i, "".join(rng.choices(FRAGMENTS, k=i % 40))) for i in range(2000)] + [(1, "ab" * 100_000)]
-    encoded = documents(spark, rows).withColumn("ids", encode(F.col("text"), vocabulary))
+    encoded = documents(spark, rows).withColumn("ids", encode(F.col("text"), vocabulary, merger=merger))
     found = encoded.select("doc_id", "text", "ids", decode(F.col("ids"), vocabulary).alias("decoded")).collect()
     assert bag(row[:2] for row in found) == bag(rows)
     for row in found:

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents, odd_rows
-from wearline.llm.bpe import pack_ids
+from wearline.llm.merging import pack_ids
 from wearline.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces
 from wearline.llm.queries import packed_sequences
 

@@ -8,33 +8,28 @@ move and is what training loaders map into memory.
 from __future__ import annotations
 
 import json
-import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wearline.llm.batches import binary_array, flat_bytes, list_array, map_chunks, offsets_of
+from wearline.llm.merging import ID_BYTES, Merges, QueueMerger, pack_ids
 from wearline.llm.pretokenizer import END_OF_TEXT, Pretokenizer
 
-ID_BYTES = 4
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_CACHE_BYTES = 80 << 20
-_CACHE_ENTRY_BYTES = 140
-
 # A vocabulary spells a printable byte as itself, and the others as the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF = {_SPELLING.get(byte, byte): byte for byte in range(256)}
 
-MergeWord = Callable[[bytes], list[int]]
+Merger = Callable[[Merges], Callable[[pa.Array], pa.Array]]
 
 
 @dataclass(frozen=True)
@@ -77,65 +72,28 @@ class Vocabulary:
         }
         return [tokens.get(id_, b"") for id_ in range(max(tokens) + 1)]
 
+    def merges(self) -> Merges:
+        model = json.loads(self.definition)["model"]
+        ids = model["vocab"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        return Merges(
+            id_of_byte=[ids[chr(_SPELLING.get(byte, byte))] for byte in range(256)],
+            by_rank=[(ids[left], ids[right], ids[left + right]) for left, right in pairs],
+        )
 
-class QueueMerger:
-    """Merges a word with a priority queue of merge ranks over a doubly linked list of symbols, in n log n steps."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        model = json.loads(vocabulary.definition)["model"]
-        ids = model["vocab"]
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._id_of_byte = [ids[chr(_SPELLING.get(byte, byte))] for byte in range(256)]
-        self._rank_of = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}.get
-        self._merged_id = [ids[left + right] for left, right in pairs]
-
-    def __call__(self, word: bytes) -> list[int]:
-        rank_of = self._rank_of
-        # The closing None is the neighbour of both ends, at index len(word) and at index -1.
-        symbols = [*map(self._id_of_byte.__getitem__, word), None]
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        ranks = map(rank_of, zip(symbols, symbols[1:]))
-        queue = [(rank, left) for left, rank in enumerate(ranks) if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            is_stale = rank_of((symbols[left], symbols[right])) != rank
-            if is_stale:
-                continue
-            merged = symbols[left] = self._merged_id[rank]
-            symbols[right] = None
-            following = after[left] = after[right]
-            before[following] = left
-            if (rank := rank_of((symbols[before[left]], merged))) is not None:
-                heappush(queue, (rank, before[left]))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
-        return [symbol for symbol in symbols if symbol is not None]
-
-
-def library_merger(vocabulary: Vocabulary) -> MergeWord:
-    """Merges a word with the compiled model of the tokenizers library. The ids are those of `QueueMerger`."""
-    model = Tokenizer.from_str(vocabulary.definition).model
-    return lambda word: [token.id for token in model.tokenize(word.decode("latin-1").translate(_SPELLING))]
-
-
-def encode(
-    text: Column, vocabulary: Vocabulary, *, packed: bool = False, merger: Callable[
-        [Vocabulary], MergeWord
-    ] = QueueMerger
-) -> Column:
+def encode(text: Column, vocabulary: Vocabulary, *, packed: bool = False, merger: Merger = QueueMerger) -> Column:
     """The ids of a whole text, as the tokenizers library gives them without adding special tokens.
 
     The string of an added token becomes that token. A null or empty text has no ids, and invalid UTF-8 is read as
     U+FFFD. A result depends on its text alone, so other columns and repeated rows do not matter.
     """
-    added_tokens = vocabulary.added_tokens()
+    merges, added_tokens = vocabulary.merges(), vocabulary.added_tokens()
 
     def encode_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
         for texts in chunks:
-            encoder = encoder or _Encoder(merger(vocabulary), added_tokens)
+            encoder = encoder or _Encoder(merger(merges), added_tokens)
             data, offsets = encoder.encode(texts)
             yield binary_array(data, offsets) if packed else list_array(data.view("<i4"), np.diff(offsets) // ID_BYTES)
 
@@ -164,10 +122,6 @@ def token_count(packed_ids: Column) -> Column:
     return (F.length(packed_ids) / ID_BYTES).cast("long")
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _flat_ids(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_list(chunk.type):
         return chunk.flatten().fill_null(-1).to_numpy(), offsets_of(chunk.value_lengths().fill_null(0).to_numpy())
@@ -177,28 +131,12 @@ def _flat_ids(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view("<i4"), offsets // ID_BYTES
 
 
-class _WordCache(dict):
-    """Packed ids by word. It is emptied when it outgrows its memory; the common words are soon back."""
-
-    def __init__(self, merge: MergeWord, reserved: dict[bytes, bytes]):
-        super().__init__(reserved)
-        self._merge, self._reserved, self._bytes = merge, reserved, 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self.update(self._reserved)
-            self._bytes = 0
-        ids = self[word] = pack_ids(self._merge(word))
-        self._bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return ids
-
-
 class _Encoder:
-    def __init__(self, merge: MergeWord, added_tokens: dict[bytes, int]):
-        reserved = {content: pack_ids([id_]) for content, id_ in added_tokens.items()}
-        self._pretokenizer = Pretokenizer(reserved)
-        self._ids_of = _WordCache(merge, reserved | {END_OF_TEXT: b""})
+    def __init__(self, merge: Callable[[pa.Array], pa.Array], added_tokens: dict[bytes, int]):
+        self._merge = merge
+        self._pretokenizer = Pretokenizer(added_tokens)
+        self._reserved = pa.array([END_OF_TEXT, *added_tokens])
+        self._reserved_ids = pa.array([b"", *(pack_ids([id_]) for id_ in added_tokens.values())])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The packed ids of all texts laid end to end, and the byte offsets of each text's."""
@@ -206,7 +144,7 @@ class _Encoder:
         joined = END_OF_TEXT.join([*texts.to_pylist(), b""])
         word_starts = np.append(self._pretokenizer.word_starts(joined), len(joined))
         words = binary_array(np.frombuffer(joined, np.uint8), word_starts).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._ids_of.__getitem__, different)), pa.large_binary())
+        reserved_ids = self._reserved_ids.take(pc.index_in(words.dictionary, self._reserved))
+        ids = pc.coalesce(reserved_ids, self._merge(words.dictionary)).cast(pa.large_binary())
         data, word_offsets = flat_bytes(ids.take(words.indices))
         return data, word_offsets[np.searchsorted(word_starts, text_starts)]

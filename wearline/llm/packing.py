@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.bpe import ID_BYTES, Vocabulary, encode, library_merger, pack_ids, token_count
+from wearline.llm.bpe import Vocabulary, encode, token_count
 from wearline.llm.frames import text_or_empty, unused_name, with_fields
+from wearline.llm.merging import ID_BYTES, RoundMerger, pack_ids
 
 DEFAULT_CAPACITY = 2048
 
@@ -79,7 +80,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    ids = encode(text_or_empty(text_column), vocabulary, packed=True, merger=library_merger)
+    ids = encode(text_or_empty(text_column), vocabulary, packed=True, merger=RoundMerger)
     encoded = docs.select(F.col(id_column).alias("id"), F.concat(ids, F.lit(pack_ids([end_id]))).alias("ids"))
     total = token_count(F.col("ids"))
 
