@@ -24,7 +24,7 @@ def labels_table(spark, rows):
 
 def plain_terms(text: str | None) -> Counter:
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
-    return Counter(words + [word[:size] + "*" for word in words for size in (4, 6) if len(word) >= size])
+    return Counter(words + [word[:size] + "*" for word in words for size in (0, 4, 6) if len(word) >= size])
 
 
 def test_block_max_search_is_exact_and_skips_blocks():
@@ -56,9 +56,8 @@ def test_calibration_recovers_a_known_curve():
 def test_evidence_is_the_nearest_examples_also_for_odd_rows(spark):
     rng = random.Random(13)
     rows = [(i, " ".join([prose(40, i), *rng.choices(INSULTS, k=3 if i % 4 == 0 else 0)])) for i in range(400)]
-    labels = [(i, int(i % 4 == 0)) for i in range(300)] + [
-        (0, 0), (1, None), (None, 1), (5000, 1), (9001, 0), (9002, 1)
-    ]
+    labels = [(i, int(i % 4 == 0)) for i in range(300)]
+    labels += [(0, 0), (1, None), (None, 1), (5000, 1), (9001, 0), (9002, 1)]
     rows += odd_rows() + [(500, prose(30_000, 1) + " you Blorf!")]
     docs = documents(spark, rows)
     model = fit_toxicity(docs, labels_table(spark, labels), neighbours=5)
@@ -76,7 +75,8 @@ def test_evidence_is_the_nearest_examples_also_for_odd_rows(spark):
         weights = np.array(
             [(1 + math.log(counts[text][term])) * idf[term] if term in counts[text] else 0 for term in idf]
         )
-        return weights / (np.linalg.norm(weights) or 1)
+        has_telling_term = np.count_nonzero(weights) > 1
+        return weights / np.linalg.norm(weights) if has_telling_term else np.zeros(len(idf))
 
     examples = {doc_id: unit_vector(text) for doc_id, text in rows[:300]}
     for row in found:
@@ -88,11 +88,10 @@ def test_evidence_is_the_nearest_examples_also_for_odd_rows(spark):
 
 def test_query_is_accurate_on_held_out_labels(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
-    scored = toxicity_scores(spark, data_dir).where("held_out").join(
-        read_corpus_table(spark, data_dir, "labels"), "doc_id"
-    )
+    labels = read_corpus_table(spark, data_dir, "labels")
+    scored = toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert flagged[1] >= 0.7 and flagged[0] <= 0.03
+    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
 
 
 def test_without_labels_everything_scores_low(spark):

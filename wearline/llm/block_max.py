@@ -58,6 +58,5 @@ class BlockMaxIndex:
         slots = np.repeat(block_of, sizes) * self._block_rows + self._rows[postings] % self._block_rows
         scores = np.bincount(slots, self._weights[postings] * np.repeat(weights[term_of], sizes))
         found = np.flatnonzero(scores)
-        return blocks[
-            found // self._block_rows
-        ] * self._block_rows + found % self._block_rows, scores[found].round(_DECIMALS)
+        block, row_in_block = np.divmod(found, self._block_rows)
+        return blocks[block] * self._block_rows + row_in_block, scores[found].round(_DECIMALS)

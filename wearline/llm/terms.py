@@ -1,7 +1,8 @@
 """The terms of texts, and in how many documents each occurs.
 
 A word is a run of letters and digits, lower-cased. Each word is a term, and so are its stems: its beginnings of
-each of the `STEM_LENGTHS`, marked with a star. By those, inflected and compound forms meet in any language.
+each of the `STEM_LENGTHS`, marked with a star. By those, inflected and compound forms meet in any language. The
+empty stem, `ANY_WORD`, counts the words of a text.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from wearline.llm.batches import binary_array, chunks, flat_bytes, runs
 from wearline.llm.pretokenizer import DIGIT, CharacterClasses
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (0, 4, 6)
+ANY_WORD = "*"
 
 
 class TermCounter:

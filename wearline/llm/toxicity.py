@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 An insult is a few words in a long text, so over all terms the nearest examples would share a text's topic, not its
-tone. The vectors therefore hold only the terms that the labels show to be telling. The examples go into a block-max
-index that every task searches, and the neighbours' votes, weighted by closeness, are calibrated to a probability
-on examples that were held back. No text is shuffled but the examples.
+tone. The vectors therefore hold only the terms that the labels show to be telling, and one term for all words
+together, which sets a stray word in a long text apart from a short text made of such words.
+
+The examples go into a block-max index that every task searches, and the neighbours' votes, weighted by closeness,
+are calibrated to a probability on examples that were held back. No text is shuffled but the examples.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from wearline.llm.batches import list_array, map_chunks, runs
 from wearline.llm.block_max import BlockMaxIndex
 from wearline.llm.frames import bind, store, text_or_empty, with_fields, words_of
-from wearline.llm.terms import TermCounter, document_frequencies
+from wearline.llm.terms import ANY_WORD, TermCounter, document_frequencies
 
 # A neighbour's vote weighs its cosine squared. This much weight always votes "clean", so far neighbours say little.
 _CLEAN_PRIOR_WEIGHT = 0.25
@@ -53,7 +55,7 @@ class ToxicityModel:
 
         def judge_chunks(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             counter = TermCounter(self.terms)
-            return (self._judge(len(texts), *counter.count(texts)[1:]) for texts in chunks)
+            return (self._judge(len(texts), *_telling_counts(counter, texts)) for texts in chunks)
 
         return with_fields(docs, map_chunks(_valid_text(text_column), judge_chunks, _VERDICT))
 
@@ -107,9 +109,8 @@ def fit_toxicity(
     frequencies = store(frequencies.where(sum(F.col("documents")[group] for group in range(4)) > 1), "term-frequencies")
     group_sizes = dict(examples.groupBy(group).count().collect())
     final_terms, trial_terms = (
-        _telling_terms(
-            frequencies, group_sizes, groups, max_terms, false_discovery_rate
-        ) for groups in (range(4), range(2))
+        sorted({ANY_WORD, *_telling_terms(frequencies, group_sizes, groups, max_terms, false_discovery_rate)})
+        for groups in (range(4), range(2))
     )
     idf = _inverse_document_frequencies(texts, sorted({*final_terms, *trial_terms}))
 
@@ -174,13 +175,13 @@ def _telling_terms(
     allowance = false_discovery_rate / max(tested.count(), 1)
     p_values = [math.erfc(math.sqrt(max(row.g, 0) / 2)) / 2 for row in best]
     accepted = max((rank for rank, p in enumerate(p_values, 1) if p <= rank * allowance), default=0)
-    return sorted(row.term for row in best[:accepted])
+    return [row.term for row in best[:accepted]]
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: list[str]) -> dict[str, float]:
     frequencies = document_frequencies(texts.withColumn("group", F.lit(0)), vocabulary=pa.array(terms, pa.string()))
-    total = texts.count()
-    return {term: 1 + math.log((1 + total) / (1 + documents)) for term, (documents,) in frequencies.collect()}
+    total, having = texts.count(), {term: documents for term, (documents,) in frequencies.collect()}
+    return {term: 1 + math.log((1 + total) / (1 + having.get(term, 0))) for term in terms}
 
 
 def _index_examples(examples: DataFrame, terms: list[str], idf_of: dict[str, float], neighbours: int) -> ToxicityModel:
@@ -189,21 +190,20 @@ def _index_examples(examples: DataFrame, terms: list[str], idf_of: dict[str, flo
     def count_terms(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TermCounter(vocabulary)
         for texts in chunks:
-            _, rows, numbers, counts = counter.count(texts)
+            rows, numbers, counts = _telling_counts(counter, texts)
             entries = pa.StructArray.from_arrays([numbers.astype(np.int32), counts.astype(np.int32)], ["term", "count"])
             yield list_array(entries, np.bincount(rows, minlength=len(texts)))
 
     entries = map_chunks(F.col("text"), count_terms, "array<struct<term: int, count: int>>")
-    table = examples.select(
-        "id", "toxic", entries.alias("entries")
-    ).where(F.size("entries") > 0).toArrow().sort_by("id")
+    counted = examples.select("id", "toxic", entries.alias("entries"))
+    table = counted.where(F.size("entries") > 0).toArrow().sort_by("id")
     lists = table["entries"].combine_chunks()
     rows = lists.value_parent_indices().to_numpy()
     numbers, counts = (field.to_numpy() for field in lists.flatten().flatten())
     weights = _unit_weights(rows, numbers, counts, idf)
 
-    # Examples with the same heaviest term become neighbours in the index, which tightens the block maxima.
-    heaviest = np.lexsort((-weights, rows))[runs(rows)[0]]
+    # Examples with the same heaviest telling term become neighbours in the index, which tightens the block maxima.
+    heaviest = np.lexsort((-weights, numbers == terms.index(ANY_WORD), rows))[runs(rows)[0]]
     order = np.lexsort((-weights[heaviest], numbers[heaviest]))
     index = BlockMaxIndex(np.argsort(order)[rows], numbers, weights, len(table), len(terms))
     return ToxicityModel(
@@ -211,6 +211,13 @@ def _index_examples(examples: DataFrame, terms: list[str], idf_of: dict[str, flo
     )
 
 
+def _telling_counts(counter: TermCounter, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term number and count of each term in those texts that have some term besides `ANY_WORD`."""
+    _, rows, numbers, counts = counter.count(texts)
+    has_more = np.bincount(rows)[rows] > 1
+    return rows[has_more], numbers[has_more], counts[has_more]
+
+
 def _unit_weights(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts)) * idf[terms]
     return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
