@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpora import bag, documents, odd_rows, physical_plan
-from wearline.llm.bpe import Vocabulary, decode, encode
+from wearline.llm.bpe import Vocabulary, decode, encode, round_trip
 from wearline.llm.merging import QueueMerger, RoundMerger, pack_ids
 from wearline.llm.pretokenizer import END_OF_TEXT, Pretokenizer
 from wearline.llm.queries import bpe_round_trip
@@ -39,6 +39,13 @@ def test_odd_rows_get_the_ids_of_the_library_and_come_back(spark, vocabulary, to
         assert row.decoded == (row.text or "")
 
 
+def test_a_round_trip_of_odd_rows_is_encoding_then_decoding(spark, vocabulary):
+    docs, text = documents(spark, odd_rows()), F.col("text")
+    encoded = docs.select("doc_id", encode(text, vocabulary, packed=True).alias("ids"))
+    at_once = docs.select("doc_id", round_trip(text, vocabulary).alias("trip")).select("doc_id", "trip.*")
+    assert at_once.collect() == encoded.withColumn("decoded", decode(F.col("ids"), vocabulary)).collect()
+
+
 def test_any_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     rng = random.Random(7)
     lists = [
@@ -55,7 +62,7 @@ def test_query_matches_the_library_without_a_shuffle(spark, sample_dir, sample_d
         return doc_id, len(ids), hashlib.sha256(pack_ids(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     report = bpe_round_trip(spark, sample_dir)
-    assert "Exchange" not in physical_plan(report) and physical_plan(report).count("ArrowEvalPython") == 2
+    assert "Exchange" not in physical_plan(report) and physical_plan(report).count("ArrowEvalPython") == 1
     assert bag(report) == bag(digests(*row) for row in sample_docs)
 
 

@@ -97,8 +97,7 @@ def encode(text: Column, vocabulary: Vocabulary, *, packed: bool = False, merger
             data, offsets = encoder.encode(texts)
             yield binary_array(data, offsets) if packed else list_array(data.view("<i4"), np.diff(offsets) // ID_BYTES)
 
-    valid = F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
-    return map_chunks(valid, encode_chunks, "binary" if packed else "array<int>")
+    return map_chunks(_valid_bytes(text), encode_chunks, "binary" if packed else "array<int>")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -106,22 +105,35 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     Null and unknown ids stand for nothing, a null list gives the empty text, and invalid UTF-8 becomes U+FFFD.
     """
-    tokens = pa.array([*vocabulary.token_bytes(), b""], pa.large_binary())
-    nothing = len(tokens) - 1
+    decoder = _Decoder(vocabulary.token_bytes())
+    return map_chunks(ids, lambda chunks: map(decoder.decode, chunks), "string")
 
-    def decode_chunk(chunk: pa.Array) -> pa.Array:
-        flat, offsets = _flat_ids(chunk)
-        data, token_offsets = flat_bytes(tokens.take(np.where((flat >= 0) & (flat < nothing), flat, nothing)))
-        texts = binary_array(data, token_offsets[offsets]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return map_chunks(ids, lambda chunks: map(decode_chunk, chunks), "string")
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's packed `ids` by `encode`, and the text `decoded` from them by `decode`.
+
+    It shows whether a vocabulary loses anything of a corpus. Calling the two in turn gives the same, but holds two
+    Python workers per task instead of one.
+    """
+    merges, added_tokens, decoder = vocabulary.merges(), vocabulary.added_tokens(), _Decoder(vocabulary.token_bytes())
+
+    def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _Encoder(QueueMerger(merges), added_tokens)
+        for texts in chunks:
+            ids = binary_array(*encoder.encode(texts))
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return map_chunks(_valid_bytes(text), there_and_back, "ids binary, decoded string")
 
 
 def token_count(packed_ids: Column) -> Column:
     return (F.length(packed_ids) / ID_BYTES).cast("long")
 
 
+def _valid_bytes(text: Column) -> Column:
+    return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
+
+
 def _flat_ids(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_list(chunk.type):
         return chunk.flatten().fill_null(-1).to_numpy(), offsets_of(chunk.value_lengths().fill_null(0).to_numpy())
@@ -148,3 +160,16 @@ class _Encoder:
         ids = pc.coalesce(reserved_ids, self._merge(words.dictionary)).cast(pa.large_binary())
         data, word_offsets = flat_bytes(ids.take(words.indices))
         return data, word_offsets[np.searchsorted(word_starts, text_starts)]
+
+
+class _Decoder:
+    def __init__(self, token_bytes: list[bytes]):
+        self._tokens = pa.array([*token_bytes, b""], pa.large_binary())
+        self._nothing = len(token_bytes)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        flat, offsets = _flat_ids(ids)
+        known = np.where((flat >= 0) & (flat < self._nothing), flat, self._nothing)
+        data, token_offsets = flat_bytes(self._tokens.take(known))
+        texts = binary_array(data, token_offsets[offsets]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())

@@ -96,14 +96,13 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = production_vocabulary()
     docs = read_corpus_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode(text_or_empty("text"), vocabulary, packed=True).alias("ids"))
-    return encoded.select(
+    trips = docs.select("doc_id", bpe.round_trip(text_or_empty("text"), production_vocabulary()).alias("trip"))
+    return trips.select(
         "doc_id",
-        bpe.token_count(F.col("ids")).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        bpe.token_count(F.col("trip.ids")).alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
