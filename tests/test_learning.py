@@ -1,6 +1,7 @@
 """Clustering and the trained models, judged by their defining properties and on held-out engines."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,14 @@ def test_regimes_recover_the_operating_points(spark, tiny_dir):
     assert dict(zip(points.setting_1.round(), points.n_rows)) == nominal.value_counts().to_dict()
 
 
+def test_a_single_cloud_of_settings_settles_exactly_in_few_passes(spark):
+    cloud = np.random.default_rng(4).normal(size=(5000, 3)) * (0.02, 0.003, 0)
+    readings = spark.createDataFrame(pd.DataFrame(cloud, columns=SETTINGS))
+    centres = np.array(OperatingPoints.fit(readings, max_steps=20).centres)
+    nearest = np.linalg.norm(cloud[:, None] - centres, axis=2).argmin(axis=1)
+    np.testing.assert_allclose([cloud[nearest == number].mean(axis=0) for number in range(6)], centres, atol=1e-12)
+
+
 @pytest.mark.parametrize(("settings", "regimes"), [([0.1, 0.3, 0.1, 0.1, None], [1, 2, 1, 1, None]), ([None], [None])])
 def test_few_distinct_settings_give_few_regimes(spark, settings, regimes):
     readings = frame(spark, "readings", numbered((reading(1, 1, setting_1=x) for x in settings), "reading_id"))

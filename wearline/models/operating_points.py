@@ -1,8 +1,9 @@
 """Finding the operating points at which engines fly, by k-means on the three settings.
 
 The readings are first reduced to their distinct settings with a count. Lloyd's iteration then runs as one
-aggregation per step until no point changes cluster. Nothing is drawn at random, so the same readings give
-the same regimes however they are partitioned, which MLlib's k-means does not promise.
+aggregation per step until no point changes cluster. If the centres keep creeping, they are run ahead on a weighted
+grid of bounded size, which saves many passes. Nothing is drawn at random, so the same readings give the same
+regimes however they are partitioned, which MLlib's k-means does not promise.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ from wearline.scratch import materialize, scratch_scope
 
 Point = tuple[float, ...]
 
+_STEPS_BETWEEN_GRIDS = 3
+_CELLS_PER_RADIUS = (128, 32, 8)
+_MAX_CELLS = 100_000
+_STEPS_ON_GRID = 200
+
 
 def _squared_distances(centres: Sequence[Point]) -> Column:
     distances = (" + ".join(f"pow({name} - ({x!r}D), 2)" for name, x in zip(SETTINGS, centre)) for centre in centres)
@@ -34,7 +42,7 @@ def _nearest(distances: Column) -> Column:
 
 def _describe_clusters(points: DataFrame, cluster: Column, distance: Column, count: int) -> list[Row]:
     """Size, mean, farthest point and a signature of the members of the `count` largest clusters."""
-    clusters = points.groupBy(cluster).agg(
+    clusters = points.groupBy(cluster.alias("cluster")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_points"),
         F.expr(array_sql(f"sum({name} * n_rows) / sum(n_rows)" for name in SETTINGS)).alias("mean"),
@@ -45,6 +53,42 @@ def _describe_clusters(points: DataFrame, cluster: Column, distance: Column, cou
     return clusters.orderBy(F.desc("n_rows"), "signature").limit(count).collect()
 
 
+def _next_centres(clusters: Sequence[Row], count: int) -> list[list[float]]:
+    """The clusters' means; if those are too few, also the farthest points of the widest clusters."""
+    divisible = sorted((c for c in clusters if c.n_points > 1 and c.reach > 0), key=lambda c: -c.reach)
+    return sorted(([c.mean for c in clusters] + [c.farthest for c in divisible])[:count])
+
+
+def _grid(measured: DataFrame, clusters: Sequence[Row], cells_per_radius: int) -> DataFrame:
+    """The mean and size of each occupied cell. Each cluster has its own grid, so no cell straddles two."""
+    cluster = _nearest(F.col("distances"))
+    radii = F.create_map(*(F.lit(value) for c in clusters for value in (c.cluster, c.reach**0.5 or 1.0)))
+    cell = [F.rint(F.col(name) / radii[cluster] * cells_per_radius) for name in SETTINGS]
+    means = (F.expr(f"sum({name} * n_rows) / sum(n_rows) AS {name}") for name in SETTINGS)
+    return measured.groupBy(cluster, *cell).agg(*means, F.sum("n_rows").alias("n_rows")).select(*SETTINGS, "n_rows")
+
+
+def _run_ahead(measured: DataFrame, clusters: Sequence[Row]) -> list[list[float]]:
+    """Centres that fit no worse than the clusters' means, from the finest grid that is small enough to hold."""
+    for cells_per_radius in _CELLS_PER_RADIUS:
+        cells = _grid(measured, clusters, cells_per_radius).limit(_MAX_CELLS + 1).toArrow()
+        if len(cells) <= _MAX_CELLS:
+            return _settle_on_grid(cells.sort_by([(name, "ascending") for name in SETTINGS]), clusters)
+    return sorted(c.mean for c in clusters)
+
+
+def _settle_on_grid(cells: pa.Table, clusters: Sequence[Row]) -> list[list[float]]:
+    points, weights = np.column_stack([cells[name] for name in SETTINGS]), cells["n_rows"].to_numpy()
+    centres, members = np.array(sorted(c.mean for c in clusters)), None
+    for _ in range(_STEPS_ON_GRID):
+        before, members = members, ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(members, before):
+            break
+        for number in np.unique(members):
+            centres[number] = np.average(points[members == number], axis=0, weights=weights[members == number])
+    return sorted(centres.tolist())
+
+
 @dataclass(frozen=True)
 class OperatingPoints:
     """Cluster centres in ascending order, and the number of readings in each."""
@@ -60,9 +104,8 @@ class OperatingPoints:
             points = materialize(complete.groupBy(*SETTINGS).agg(F.count("*").alias("n_rows")), "settings")
             # The nominal regimes are the start, and no step can fit worse than they do.
             clusters = _describe_clusters(points, nominal_regime(), F.lit(0.0), count)
-            for _ in range(max_steps):
-                divisible = sorted((c for c in clusters if c.n_points > 1 and c.reach > 0), key=lambda c: -c.reach)
-                centres = sorted(([c.mean for c in clusters] + [c.farthest for c in divisible])[:count])
+            centres = _next_centres(clusters, count)
+            for step in range(1, max_steps + 1):
                 measured = points.withColumn("distances", _squared_distances(centres))
                 before = {cluster.signature for cluster in clusters}
                 clusters = _describe_clusters(measured, _nearest(F.col("distances")), F.array_min("distances"), count)
@@ -70,6 +113,8 @@ class OperatingPoints:
                 if is_full and {cluster.signature for cluster in clusters} == before:
                     clusters.sort(key=lambda cluster: cluster.mean)
                     return cls(tuple(tuple(c.mean) for c in clusters), tuple(c.n_rows for c in clusters))
+                is_creeping = is_full and step % _STEPS_BETWEEN_GRIDS == 0
+                centres = _run_ahead(measured, clusters) if is_creeping else _next_centres(clusters, count)
         raise ArithmeticError(f"The operating points did not settle within {max_steps} steps")
 
     def assign(self, readings: DataFrame) -> DataFrame:
