@@ -31,9 +31,8 @@ def plain_report(doc_id, text) -> tuple:
         if is_valid(match[0], re.sub(r"[^0-9]", "", match[0]))
     ]
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
-    return doc_id, *(
-        sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS
-    ), hashlib.sha256(listed.encode()).hexdigest()
+    counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS)
+    return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
 
 def evaluate(spark, function, texts) -> list:

@@ -55,9 +55,8 @@ class Recognizer:
                 start, end = match.span()
                 around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
                 nearby = set(re.findall(r"[^\W\d_]+", around.lower()))
-                is_supported, is_doubted = bool(
-                    nearby.intersection(self.support_words.split())
-                ), bool(nearby & DOUBT_WORDS)
+                is_supported = not nearby.isdisjoint(self.support_words.split())
+                is_doubted = not nearby.isdisjoint(DOUBT_WORDS)
                 score = self.score + SUPPORT_BONUS * is_supported - DOUBT_PENALTY * is_doubted
                 yield Span(self.kind, start, end, round(min(score, 1.0), 6))
 

@@ -55,10 +55,8 @@ def remove_repeated_passages(
     parser = Parser(min_bytes)
     content = text_or_empty(text_column).cast("binary")
     identity = {"doc": F.col(id_column).cast("long"), "tie": F.xxhash64(content)}
-    texts = docs.select(
-        *(value.alias(name) for name, value in identity.items()), content.alias("bytes")
-    ).dropna(subset="doc")
-    removals = store(_repeated_spans(texts, parser), "repeated-spans")
+    texts = docs.select(*(value.alias(name) for name, value in identity.items()), content.alias("bytes"))
+    removals = store(_repeated_spans(texts.dropna(subset="doc"), parser), "repeated-spans")
 
     def cut(removal: Column) -> dict[str, Column]:
         spans = F.coalesce(removal["spans"], F.array())
@@ -244,11 +242,9 @@ def _find_repeats(parser: Parser, phrases: pa.RecordBatch) -> pa.RecordBatch:
     places = phrases["places"].take(n_settled + rows)
     row_of, triggers = places.value_parent_indices().to_numpy(), places.flatten().to_numpy()
     rows = np.append(np.arange(n_settled), n_settled + rows[row_of])
-    return _merge_stretches(
-        docs[rows], ties[rows], np.append(settled[:, 0], triggers + starts[row_of]), np.append(
-            settled[:, 1], triggers + ends[row_of]
-        )
-    )
+    starts = np.append(settled[:, 0], triggers + starts[row_of])
+    ends = np.append(settled[:, 1], triggers + ends[row_of])
+    return _merge_stretches(docs[rows], ties[rows], starts, ends)
 
 
 def _merge_stretches(docs: np.ndarray, ties: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
