@@ -113,9 +113,8 @@ def refine(models: DataFrame, labelled: DataFrame, names: Sequence[str], l2: flo
     terms = f"transform({values}, (x, at) -> coef[at] * (x - x_mean[at]) / x_std[at])"
     residual = F.expr(f"aggregate({terms}, rul - intercept, (rest, term) -> rest - term)")
     residuals = FeatureScan(lookup(labelled, models, SUBSET).withColumn("_residual", residual))
-    return group_moments(
-        residuals, SUBSET, [*names, "_residual"]
-    ).join(models, list(SUBSET)).mapInArrow(correct, schema)
+    residual_moments = group_moments(residuals, SUBSET, [*names, "_residual"])
+    return residual_moments.join(models, list(SUBSET)).mapInArrow(correct, schema)
 
 
 def train_rul_models(

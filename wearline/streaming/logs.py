@@ -43,9 +43,8 @@ class LogIngest(StreamJob):
         fresh = arrived.distinct()
         # Most deliveries bring new engines or later cycles. Those can have no copy, and the table stays unread.
         if not (late := touched.where("first_cycle <= reached")).isEmpty():
-            overlap = lookup(self.telemetry.read(), late, _ENGINE, "inner").where(
-                "cycle BETWEEN first_cycle AND last_cycle"
-            )
+            history = lookup(self.telemetry.read(), late, _ENGINE, "inner")
+            overlap = history.where("cycle BETWEEN first_cycle AND last_cycle")
             is_copy = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in _COLUMNS))
             fresh = fresh.alias("arrived").join(overlap.alias("stored"), is_copy, "left_anti")
         self.telemetry.commit(fresh, batch_id)
