@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, drop repeated lines and near copies, redact, pack.
 
 Run it with `spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`. Each stage takes `(spark, docs, sf_dir)`, and its
-result is written as Parquet to the shared checkpoint folder and read back as the next stage's `docs`.
+result is written as Parquet to the shared checkpoint folder and read back as the next stage's `docs`. With
+`--work-dir`, the results are kept there instead, and a run that was cut off goes on after its last finished stage.
 
 A stage reads `DOCUMENT_COLUMNS` and ignores all other columns, whatever their names. All but the last return those
 columns, with `n_chars` counted again where a stage edits texts. Nulls in `lang`, `source` and `n_chars` have no
@@ -13,13 +14,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm.frames import WORD, store
+from wearline.llm.frames import WORD
 from wearline.llm.line_dedup import dedup_lines
 from wearline.llm.packing import cut_pieces, pack_pieces
 from wearline.llm.pii import redact_pii
 from wearline.llm.quality import apply_rules
 from wearline.llm.queries import production_vocabulary, read_corpus_table
 from wearline.llm.simhash import drop_near_duplicates
+from wearline.llm.stages import input_version, run_stages
+from wearline.scratch import scratch_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,18 +76,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents.parquet` in the folder `sf_dir`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(STAGES, docs, sf_dir, scratch_path(spark, "corpus-pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """As `run`, but keep each stage's result in `work_dir`, and reuse those made from the very same input files.
+
+    After a change to a stage or to the vocabulary, take a new `work_dir`.
+    """
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return run_stages(STAGES, docs, sf_dir, f"{work_dir}/input-{input_version(docs)}")
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result, to resume from")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.out_dir)
+    data_dir, work_dir = arguments.data_dir, arguments.work_dir
+    pieces = resume(spark, data_dir, work_dir) if work_dir else run(spark, data_dir)
+    pieces.write.parquet(arguments.out_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

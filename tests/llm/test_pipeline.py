@@ -12,7 +12,8 @@ def full_documents(spark, rows):
     return documents(spark, rows).withColumns(columns)
 
 
-def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
+@pytest.mark.parametrize("resumed", [False, True], ids=["run", "resumed"])
+def test_every_stage_takes_effect(spark, tmp_path, tokenizer, resumed):
     article, other, third = (prose(400, seed, words_per_line=400) for seed in (1, 2, 3))
     rows = [
         (1, f"{article}\nPage 1 of the site"),
@@ -24,7 +25,12 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
         (6, third.replace(" the ", "  The ")),
     ]
     full_documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    if resumed:
+        corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work")
+        pieces = corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work").collect()
+        assert len(list(tmp_path.glob("work/*/*/attempt-*"))) == len(corpus_pipeline.STAGES)
+    else:
+        pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     expected = [rows[0], (3, f"{other} or [EMAIL]"), rows[4]]
     assert bag(piece[:5] for piece in pieces) == bag(plain_pieces(expected, tokenizer, 2048))
     checked_sequences(pieces, 2048)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearline.operators.skew import shuffle_partitions
-from wearline.scratch import materialize
+from wearline.scratch import scratch_path, write_and_scan
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -83,10 +83,15 @@ def attach(
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to the shared checkpoint folder, free the shuffle files behind it, and return a scan of it."""
+    return store_at(df, scratch_path(df.sparkSession, label))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
+    """As `store`, into a new folder of the caller's choice."""
     conf = df.sparkSession.conf
     before = conf.get(_FREE_SHUFFLES_SETTING)
     conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        return materialize(df, label)
+        return write_and_scan(df, path)
     finally:
         conf.set(_FREE_SHUFFLES_SETTING, before)
