@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpora import bag, component_ids, with_clashing_columns
-from wearline.llm.embedding_dedup import embedding_groups
+from wearline.llm.embedding_dedup import embedding_groups, spherical_kmeans
 from wearline.llm.queries import embedding_near_duplicates, read_corpus_table
 from wearline.operators.lookups import local_table
 
@@ -28,7 +29,8 @@ def plain_groups(rows, min_cosine=0.93) -> list[tuple]:
     return [(id_, int(n), group, id_ == group) for id_, n, group in zip(ids, degrees, component_ids(ids, links))]
 
 
-def test_odd_rows_and_split_cells_match_all_pairs(spark, at_scale):
+@pytest.mark.parametrize("plan", [{"block_rows": 16}, {"values_per_pass": 4000}], ids=["tiles", "passes"])
+def test_odd_rows_and_split_cells_match_all_pairs(spark, at_scale, plan):
     rng = np.random.default_rng(9)
     crowd = rng.normal(size=8) + 0.12 * rng.normal(size=(120, 8))
     rows = [(i, vector.tolist(), i % 2) for i, vector in enumerate([*crowd, *rng.normal(size=(150, 8))])]
@@ -39,7 +41,7 @@ def test_odd_rows_and_split_cells_match_all_pairs(spark, at_scale):
     rows += [(1000 + i, vector, 0) for i, vector in enumerate(odd * 2)]
     rows += [(2000, base, None), (2001, base, None), (None, base, 0), (None, base, 7), (5, rows[200][1], 0), *rows[:3]]
     rows += [(2002, [x * 1e300 for x in base], 0), (2003, [x * 1e-300 for x in base], 0)]
-    assert bag(embedding_groups(vectors_table(spark, rows), block_rows=16)) == bag(plain_groups(rows))
+    assert bag(embedding_groups(vectors_table(spark, rows), **plan)) == bag(plain_groups(rows))
 
 
 def test_recall_of_pairs_at_the_threshold_and_in_a_large_group(spark):
@@ -54,6 +56,24 @@ def test_recall_of_pairs_at_the_threshold_and_in_a_large_group(spark):
     assert {(row.n_links, row.component_id) for row in found[8000:]} == {(3999, 8000)}
 
 
+@pytest.mark.parametrize("block_rows", [1500, 3000])
+def test_tiles_of_several_strips_count_each_pair_once(spark, block_rows):
+    angles = np.linspace(0, 0.6, 3000)
+    rows = [(i, [math.cos(angle), math.sin(angle)], 0) for i, angle in enumerate(angles)]
+    degrees = (np.cos(angles[:, None] - angles) >= 0.93).sum(axis=1) - 1
+    found = sorted(embedding_groups(vectors_table(spark, rows), block_rows=block_rows).collect())
+    assert [(row.n_links, row.component_id) for row in found] == [(degree, 0) for degree in degrees]
+
+
+def test_a_group_of_near_copies_draws_one_centre():
+    rng = np.random.default_rng(11)
+    crowd = rng.normal(size=64) + 0.05 * rng.normal(size=(1000, 64))
+    points = rng.permutation(np.vstack([crowd, rng.normal(size=(2000, 64))]))
+    centres = spherical_kmeans(points / np.linalg.norm(points, axis=1, keepdims=True), 2000, 0.93)
+    assert len(centres) > 1200
+    assert np.count_nonzero(centres @ crowd[0] / np.linalg.norm(crowd[0]) >= 0.93) == 1
+
+
 def test_query_matches_all_pairs(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "embeddings").collect()
     assert bag(embedding_near_duplicates(spark, sample_dir)) == bag(plain_groups(rows))

@@ -3,9 +3,15 @@
 Each vector joins its few nearest cells, so a close pair that a cell border separates still meets in another. A
 link is therefore never false, but may be missed; `probes` trades recall against work. The number of cells grows
 with the root of the number of vectors, which balances assigning against comparing.
+
+Tiles grow along with the cells, up to a bound on a task's memory, so only crowded cells repeat their vectors. A large
+table's cells are compared in several passes, so that the shuffle holds about one copy of the vectors at a time.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +24,33 @@ from wearline.llm.linking import Forest, label_components, split_into_tiles
 
 _LLOYD_STEPS = 8
 _SAMPLE_ROWS_PER_CELL = 32
-_PRODUCTS_AT_ONCE = 1 << 22
+_PRODUCTS_AT_ONCE = 1 << 20
+_MIN_BLOCK_ROWS = 1024
+_MAX_BLOCK_VALUES = 1 << 22
+_BUCKET = ["label", "size", "cell"]
 _LINK_SCHEMA = "node long, other long, n_links long"
 
 
+class _Cells(NamedTuple):
+    """The `centres`, the vector components they were fitted for, and how many vectors of a label share a cell."""
+
+    centres: np.ndarray
+    n_values: float
+    mean_rows: float
+
+    @property
+    def block_rows(self) -> int:
+        return max(_MIN_BLOCK_ROWS, min(math.ceil(2 * self.mean_rows), _MAX_BLOCK_VALUES // self.centres.shape[1]))
+
+
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     *,
     probes: int = 5,
     max_sample_values: int = 1 << 24,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
+    values_per_pass: int = 1 << 28,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
@@ -38,14 +60,16 @@ def embedding_groups(
     Vectors link if their labels and lengths are equal and their cosine, in double precision, is at least
     `min_cosine`. Without a `label_column`, all are compared. The cell centres are fitted on a sample of at most
     `max_sample_values` vector components, which also bounds their size. Every vector is assigned and compared:
-    equal ones as one, and a cell of over `block_rows` in tiles spread over many tasks.
+    equal ones as one, and a cell of over `block_rows` in tiles spread over many tasks. By default that is twice an
+    average cell. There is a pass for every `values_per_pass` components to shuffle, up to `probes` passes. Neither
+    setting changes the result.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
     component. Repeated rows link with each other. A null id links but never names a component, and its row is kept
     only if no row of the component has an id. Other columns are ignored. An empty table gives no rows.
     """
-    if not -1 <= min_cosine <= 1 or probes < 1:
-        raise ValueError("min_cosine must be from -1 to 1, and probes positive")
+    if not -1 <= min_cosine <= 1 or min(probes, values_per_pass) < 1:
+        raise ValueError("min_cosine must be from -1 to 1, and probes and values_per_pass positive")
     vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
     rows = vectors.select(
         F.col(id_column).alias("id"),
@@ -59,16 +83,14 @@ def embedding_groups(
         nodes.withColumns({"size": F.size("vector"), "node": F.monotonically_increasing_id()}), "distinct-vectors"
     )
 
-    centres = _fit_centres(nodes, min_cosine, probes, max_sample_values)
-    members = nodes.select("node", "label", "size", "copies", "vector", _nearest_cells(centres, probes).alias("cells"))
-    bucket = ["label", "size", "cell"]
-    tiles = split_into_tiles(
-        store(members, "assigned-vectors").withColumn("cell", F.explode("cells")), bucket, block_rows
-    )
-    compared = tiles.groupBy(*bucket, "low_block", "high_block").applyInArrow(
-        lambda tile: _compare_tile(tile, min_cosine), _LINK_SCHEMA
-    )
-    links = store(compared, "vector-links")
+    cells = _fit_cells(nodes, min_cosine, probes, max_sample_values)
+    nearest = _nearest_cells(cells.centres, probes).alias("cells")
+    assigned = store(nodes.select("node", "label", "size", "copies", "vector", nearest), "assigned-vectors")
+    members = assigned.withColumn("cell", F.explode("cells"))
+    passes = int(np.clip(math.ceil(probes * cells.n_values / values_per_pass), 1, probes))
+    block_rows = cells.block_rows if block_rows is None else block_rows
+    shares = (members.where(F.col("cell") % passes == number) for number in range(passes))
+    links = reduce(DataFrame.union, (_links_within_cells(share, min_cosine, block_rows) for share in shares))
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(nodes.select("node", "first_id", "digest", "copies"), links).join(degrees, "node", "left")
@@ -93,45 +115,60 @@ def spherical_kmeans(points: np.ndarray, cells: int, merge_cosine: float) -> np.
         sums = np.zeros_like(centres)
         np.add.at(sums, _best_centres(points, centres, 1)[:, 0], points)
         centres = np.where(sums.any(axis=1, keepdims=True), _unit_rows(sums), centres)
-        is_first = [not (centres[:cell] @ centre >= merge_cosine).any() for cell, centre in enumerate(centres)]
+        is_first = np.ones(len(centres), bool)
+        for _, later, _ in _close_pairs(centres, None, merge_cosine):
+            is_first[later] = False
         centres = centres[is_first]
     return centres
 
 
 def _has_direction(vector: Column) -> Column:
-    is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    return is_finite & F.exists(vector, lambda value: value != 0)
+    """Null if a component is: the search for NaN then has no answer."""
+    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
+    return ~F.array_contains(vector, F.lit(math.nan).cast("float")) & (largest > 0) & (largest < math.inf)
 
 
-def _fit_centres(nodes: DataFrame, min_cosine: float, probes: int, max_sample_values: int) -> np.ndarray:
-    """Centres for vectors of the commonest length. Others are cut or padded to it, only to choose their cells."""
+def _fit_cells(nodes: DataFrame, min_cosine: float, probes: int, max_sample_values: int) -> _Cells:
+    """Cells for vectors of the commonest length. Others are cut or padded to it, only to choose their cells."""
     per_label = nodes.groupBy("size", "label").agg(F.count("*").cast("double").alias("rows"))
     per_size = per_label.groupBy("size").agg(F.sum("rows").alias("rows"), F.sum(F.pow("rows", 2)).alias("pairs"))
     commonest = per_size.orderBy(F.desc("rows"), "size").first()
     if commonest is None:
-        return np.ones((1, 1), np.float32)
+        return _Cells(np.ones((1, 1), np.float32), 0, 0)
     size, rows, pairs = commonest
     cells = math.ceil(probes * math.sqrt(pairs / rows))
     sample_rows = max(1, min(cells * _SAMPLE_ROWS_PER_CELL, max_sample_values // size))
     draw = F.pmod(F.col("digest.low"), F.lit(1 << 52)) / (1 << 52)
     drawn = nodes.where((F.col("size") == size) & (draw < (sample_rows + 64) / rows))
     sample = drawn.orderBy("digest").select("vector").limit(sample_rows).toArrow()["vector"].combine_chunks()
-    return spherical_kmeans(_unit_rows(_as_matrix(sample, size)).astype(np.float32), cells, min_cosine)
+    centres = spherical_kmeans(_unit_rows(_as_matrix(sample, size)).astype(np.float32), cells, min_cosine)
+    return _Cells(centres, rows * size, probes * pairs / rows / min(cells, sample_rows))
 
 
 def _nearest_cells(centres: np.ndarray, probes: int) -> Column:
     def assign(vectors: pa.Array) -> pa.Array:
         points = _unit_rows(_as_matrix(vectors, centres.shape[1])).astype(np.float32)
-        cells = _best_centres(points, centres, probes).astype(np.int32)
+        cells = _best_centres(points, centres, probes)
         return list_array(cells.ravel(), np.full(len(cells), cells.shape[1]))
 
     return map_chunks(F.col("vector"), lambda chunks: map(assign, chunks), "array<int>")
 
 
+def _strips(rows: int, columns: int) -> list[slice]:
+    """Row ranges of a matrix of products that are small enough to compute at once."""
+    height = max(1, _PRODUCTS_AT_ONCE // max(columns, 1))
+    return [slice(first, first + height) for first in range(0, rows, height)]
+
+
 def _best_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count = min(count, len(centres))
-    parts = np.array_split(points, math.ceil(len(points) * len(centres) / _PRODUCTS_AT_ONCE))
-    return np.vstack([np.argpartition(part @ centres.T, -count)[:, -count:].copy() for part in parts])
+    """For a few centres, taking the largest product that many times is much quicker than partitioning."""
+    best = np.empty((len(points), min(count, len(centres))), np.int32)
+    for strip in _strips(len(points), len(centres)):
+        cosines = points[strip] @ centres.T
+        for rank in range(best.shape[1]):
+            best[strip, rank] = cosines.argmax(axis=1)
+            cosines[np.arange(len(cosines)), best[strip, rank]] = -np.inf
+    return best
 
 
 def _as_matrix(vectors: pa.Array, size: int) -> np.ndarray:
@@ -149,6 +186,29 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
+def _links_within_cells(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
+    tiles = split_into_tiles(members, _BUCKET, block_rows).groupBy(*_BUCKET, "low_block", "high_block")
+    return store(tiles.applyInArrow(lambda tile: _compare_tile(tile, min_cosine), _LINK_SCHEMA), "vector-links")
+
+
+def _close_pairs(
+    points: np.ndarray, others: np.ndarray | None, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Strip by strip, the rows of `points` and of `others` that are in some close pair, and a matrix of those pairs.
+
+    Without `others`, each point is compared with the later ones.
+    """
+    for strip in _strips(len(points), len(points if others is None else others)):
+        partners, first_partner = (points[strip.start :], strip.start) if others is None else (others, 0)
+        is_close = points[strip] @ partners.T >= min_cosine
+        if others is None:
+            is_close[:, : len(is_close)] &= ~np.tri(len(is_close), dtype=bool)
+        rows = np.flatnonzero(is_close.any(axis=1))
+        if len(rows):
+            columns = np.flatnonzero(is_close[rows].any(axis=0))
+            yield strip.start + rows, first_partner + columns, is_close[rows].take(columns, axis=1)
+
+
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each linked vector of a tile, its number of links there and one link that keeps its group connected.
 
@@ -158,21 +218,18 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     points = _unit_rows(_as_matrix(tile["vector"].combine_chunks(), size))
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    lower_cells = np.where(cells < cell, cells, -1)
 
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_linked = points[lows] @ points[highs].T >= min_cosine
-    if low == high:
-        is_linked = np.triu(is_linked, 1)
-    if is_linked.any():
-        for lower_cell in np.where(cells < cell, cells, -1)[lows].T:
-            for other_cell in cells[highs].T:
+    forest, n_links = Forest(len(tile)), np.zeros(len(tile))
+    for rows, columns, is_linked in _close_pairs(points[lows], None if low == high else points[highs], min_cosine):
+        rows, columns = lows[rows], highs[columns]
+        for other_cell in np.ascontiguousarray(cells[columns].T):
+            for lower_cell in lower_cells[rows].T:
                 is_linked &= lower_cell[:, None] != other_cell
-    left, right = np.nonzero(is_linked)
-    left, right = lows[left], highs[right]
-
-    forest = Forest(len(tile))
-    forest.unite(left, right)
-    n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-    return pa.table(
-        {"node": nodes, "other": nodes[forest.roots], "n_links": n_links.astype(np.int64)}
-    ).filter(n_links > 0)
+        left, right = np.nonzero(is_linked)
+        left, right = rows[left], columns[right]
+        forest.unite(left, right)
+        n_links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = pa.table({"node": nodes, "other": nodes[forest.roots], "n_links": n_links.astype(np.int64)})
+    return links.filter(n_links > 0)
