@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from wearline.queries import streams
 from wearline.schema import CHANNELS
+from wearline.sources.catalog import Catalog
+from wearline.sources.logs import ParsedLogs
 from wearline.sources.tables import read_table, table_path
 from wearline.streaming.feed import DueAlerts, SensorHealth
+from wearline.streaming.logs import LogIngest
 from wearline.streaming.ridge import RidgeRefresh
 
 
@@ -34,6 +37,12 @@ def flights(spark, units: range, cycles: range):
     return keys.selectExpr("*", "cycle AS message_id", *channels)
 
 
+def as_log_lines(readings):
+    """Made-up lines of one train file, as a scan of text files gives them."""
+    origin = ("'week' AS folder", "'train_FD001.txt' AS file_name", "0 AS file_part", "0L AS block_start")
+    return readings.selectExpr(*origin, f"concat(unit, ' ', cycle, repeat(' 1.5', {len(CHANNELS)})) AS line_text")
+
+
 @pytest.mark.parametrize("job_type", [DueAlerts, SensorHealth, RidgeRefresh])
 def test_a_small_batch_reads_about_as_much_of_a_history_ten_times_as_large(spark, odd_dir, tmp_path, job_type):
     models = [table_path(odd_dir, "live_models")] if job_type is DueAlerts else []
@@ -48,6 +57,23 @@ def test_a_small_batch_reads_about_as_much_of_a_history_ten_times_as_large(spark
     assert 0 < rows_read(15_000, 20) < 1.5 * rows_read(3000, 10)
 
 
+def test_a_delivery_of_later_cycles_reads_no_more_of_histories_ten_times_as_long(spark, tmp_path):
+    def rows_read(cycles: int) -> int:
+        job = LogIngest(spark, f"{tmp_path}/{cycles}")
+        job.process(as_log_lines(flights(spark, range(200), range(1, cycles + 1))), 0)
+        rows = rows_read_by(spark, lambda: job.process(as_log_lines(flights(spark, range(2), range(50, 53))), 1))
+        assert job.read().count() == 200 * cycles + 6
+        return rows
+
+    assert 0 < rows_read(40) <= rows_read(4)
+
+
+def test_a_clean_delivery_is_not_searched_for_rejects(spark):
+    logs = ParsedLogs.parse(Catalog.standard().tag(as_log_lines(flights(spark, range(3), range(1, 5)))), strict=True)
+    assert (logs.n_lines, logs.n_rejected) == (12, 0)
+    assert rows_read_by(spark, logs.raise_if_malformed) == rows_read_by(spark, logs.rejected().collect) == 0
+
+
 def test_batches_in_order_of_cycle_give_the_results_of_the_whole_feed(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "service_feed")
     from_the_end = F.expr("max(cycle) OVER (PARTITION BY subset, unit) - cycle")

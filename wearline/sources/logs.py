@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -131,39 +131,52 @@ def export_logs(lines: DataFrame, path: str) -> None:
     writer.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
+def _is_accepted(strict: bool) -> Column:
+    return F.col("verdict").isin([WELL_FORMED] if strict else list(READABLE))
+
+
+def _is_rejected(strict: bool) -> Column:
+    return ~_is_accepted(strict) & (F.col("verdict") != BLANK)
+
+
 @dataclass(frozen=True)
 class ParsedLogs:
     """Log lines parsed once into a columnar table, from which later steps read only what they need.
 
-    The strict reader accepts lines of exactly 26 fields; the tolerant one also accepts padded lines.
+    The strict reader accepts lines of exactly 26 fields; the tolerant one also accepts padded lines. Lines are
+    counted while the table is written, so a clean delivery is never searched for rejects or numbered.
     """
 
     lines: DataFrame
     strict: bool
+    n_lines: int
+    n_rejected: int
 
     @classmethod
     def parse(cls, tagged_lines: DataFrame, strict: bool) -> ParsedLogs:
         """Parse the output of `scan_lines` after `Catalog.tag`."""
         parsed = parse_lines(_with_block_row(tagged_lines))
         evidence = F.when(F.col("verdict") != WELL_FORMED, F.col("line_text"))
-        return cls(materialize(parsed.withColumn("line_text", evidence), "parsed-logs"), strict)
-
-    def _is_accepted(self) -> Column:
-        return F.col("verdict").isin([WELL_FORMED] if self.strict else list(READABLE))
+        counts = Observation()
+        counted = parsed.withColumn("line_text", evidence).observe(
+            counts, F.count("*").alias("n_lines"), F.count_if(_is_rejected(strict)).alias("n_rejected")
+        )
+        lines = materialize(counted, "parsed-logs")
+        return cls(lines, strict, **counts.get)
 
     def telemetry(self) -> DataFrame:
         """The accepted lines as typed rows, with the columns of `LINE_ORDER` to break ties."""
-        return self.lines.where(self._is_accepted()).selectExpr(*dict.fromkeys(TELEMETRY_COLUMNS + LINE_ORDER))
+        return self.lines.where(_is_accepted(self.strict)).selectExpr(*dict.fromkeys(TELEMETRY_COLUMNS + LINE_ORDER))
 
     def rejected(self) -> DataFrame:
         """The other lines, blank ones aside, with their place and the reason."""
-        refused = self.lines.where(~self._is_accepted() & (F.col("verdict") != BLANK))
+        refused = self.lines.where(_is_rejected(self.strict)) if self.n_rejected else self.lines.limit(0)
         numbered = _with_line_no(refused, self.lines)
         return numbered.select(*FILE, "line_no", F.col("verdict").alias("reason"), "line_text")
 
     def raise_if_malformed(self) -> None:
-        first = self.rejected().drop("line_text").orderBy(*FILE, "line_no").first()
-        if first:
+        if self.n_rejected:
+            first = self.rejected().drop("line_text").orderBy(*FILE, "line_no").first()
             raise MalformedLogError(f"{first.folder}/{first.file_name}, line {first.line_no}: {first.reason}")
 
 
@@ -191,7 +204,7 @@ class LogSource:
             if catalog.only([subset]).select(lines, splits).isEmpty():
                 raise FileNotFoundError(f"No {' or '.join(splits)} file of subset {subset} below {self.paths}")
         logs = ParsedLogs.parse(catalog.tag(lines, splits), strict)
-        if logs.lines.isEmpty():
+        if not logs.n_lines:
             raise FileNotFoundError(f"No {' or '.join(splits)} file below {self.paths}")
         if self.rejects_path:
             write_table(logs.rejected(), self.rejects_path, "rejected_lines")
