@@ -7,6 +7,7 @@ import pandas as pd
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
+from tests.costs import noisy_fleet, shuffled_by
 from tests.small_fleet import frame, numbered, reading
 from wearline.models import neighbours
 from wearline.operators.channels import QUANTILES, channel_quantiles
@@ -118,3 +119,10 @@ def test_a_probe_among_a_few_outliers_still_gets_all_its_neighbours(spark):
     feed = frame(spark, "service_feed", numbered([reading(5, 1, s02=1002), reading(6, 1)], "message_id"))
     found = neighbours.similar_past_readings(readings, feed, k=4, leaf_rows=10).orderBy("unit", "neighbour_rank")
     assert [row.reading_id for row in found.collect()] == [102, 101, 100, 99, 1, 2, 3, 4]
+
+
+def test_indexing_and_both_searches_together_shuffle_little_more_than_the_vectors_once(spark):
+    readings = noisy_fleet(spark, 20_000)
+    feed = readings.where("cycle = 50 AND unit < 5").withColumnRenamed("reading_id", "message_id")
+    _, size = shuffled_by(spark, lambda: neighbours.similar_past_readings(readings, feed))
+    assert 0 < size < 1.25 * 20_000 * 8 * len(CHANNELS)
