@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import configured, tables_of
+from tests.costs import noisy_fleet, shuffled_by
 from tests.small_fleet import frame, history, log_line, model, numbered, write_tables
 from wearline.functions.feature_names import model_feature_names
 from wearline.models.design_matrix import standardized_features
@@ -18,6 +19,7 @@ from wearline.models.scoring import add_predictions, usable_models
 from wearline.operators.features import feature_names_of
 from wearline.operators.lookups import MAX_ROWS_SETTING, local_table
 from wearline.queries import logs, service, sql, streams, training
+from wearline.queries.features import STANDARDIZE_FEATURES_SQL
 from wearline.schema import CHANNELS, READING_KEYS
 from wearline.sources.catalog import Catalog
 from wearline.sources.tables import read_table
@@ -136,6 +138,19 @@ def test_feature_matrix_comes_with_its_names_and_scaling(spark, odd_dir):
         np.testing.assert_allclose(row.x_std, models[row.subset].x_std, atol=1e-9)
 
 
+def test_feature_matrix_shuffles_a_fraction_of_its_readings_size(spark):
+    readings = noisy_fleet(spark, 50_000)
+    _, size = shuffled_by(spark, lambda: standardized_features(readings)[0])
+    assert 0 < size < 0.25 * 50_000 * 8 * len(CHANNELS)
+
+
+def test_frames_and_labels_reach_across_stretches(spark, odd_dir, at_scale, monkeypatch):
+    for name, rows in {"_STRETCH_ROWS": 16, "_ROWS_SORTED_AT_ONCE": 100, "_ROWS_SCANNED_AT_ONCE": 7}.items():
+        monkeypatch.setattr(f"wearline.operators.stretches.{name}", rows)
+    matrix, _ = standardized_features(read_table(spark, odd_dir, "readings").repartition(3))
+    assert_same_rows(matrix, run_sql(STANDARDIZE_FEATURES_SQL, odd_dir))
+
+
 def test_models_too_many_to_ship_are_joined(spark, odd_dir):
     with configured(spark, {MAX_ROWS_SETTING: 2}):
         result = service.score_archived_models(spark, odd_dir)

@@ -14,18 +14,19 @@ from wearline.models.moments import group_moments, with_divisors
 from wearline.operators.features import NAMES_METADATA, training_scan
 from wearline.operators.lookups import compute_once, lookup, rows_if_few
 from wearline.operators.rolling import FeatureBatch, as_vectors
+from wearline.operators.stretches import StoredScan
 from wearline.schema import READING_KEYS, SUBSET
 
 
 def standardized_features(readings: DataFrame, window: int = DEFAULT_WINDOW) -> tuple[DataFrame, DataFrame]:
     """Each reading with its `rul` and the array `features`; and per subset `feature_names`, `x_mean`, `x_std`.
 
-    Missing features become 0 before scaling, as they do when a model is trained or applied. The features
-    are computed twice, which costs less than storing them between the two passes. The statistics of a few subsets
-    travel with the tasks; those of many are joined to the unscaled features.
+    Missing features become 0 before scaling, as they do when a model is trained or applied. The readings are put
+    in order once; the features are computed twice, which costs less than storing them between the two passes. The
+    statistics of a few subsets travel with the tasks; those of many are joined to the unscaled features.
     """
     names, keep = model_feature_names(window), [*READING_KEYS, "rul"]
-    scan = training_scan(readings, window)
+    scan = StoredScan.of(readings, window)
     parameters = compute_once(
         with_divisors(group_moments(scan, SUBSET, names)).selectExpr(
             *SUBSET, f"{array_sql(map(text_literal, names))} AS feature_names", "means AS x_mean", "divisors AS x_std"
