@@ -3,14 +3,21 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.costs import noisy_fleet, shuffled_by
 from tests.small_fleet import frame, history, numbered, reading
 from wearline.models.failure_patterns import group_failure_patterns, lifetime_drift
-from wearline.models.learners import FAILURE_CLASSIFIER, LIFE_FOREST
+from wearline.models.learners import FAILURE_CLASSIFIER, LIFE_FOREST, wear_features
 from wearline.models.operating_points import OperatingPoints
+from wearline.operators.regimes import SUBSET_REGIME
+from wearline.operators.scaling import Scaler
+from wearline.operators.split import add_side
 from wearline.queries import channels, training
 from wearline.schema import SENSORS, SETTINGS
 from wearline.sources.tables import read_table
@@ -120,3 +127,20 @@ def test_predictions_depend_on_neither_validation_engines_nor_later_rows(spark,
 
     reloaded = learner.score(readings.where("subset = 'FD002'"), f"{tmp_path}/model")
     assert_same_rows(reloaded, full.where("subset = 'FD002'").select(reloaded.columns))
+
+
+def test_the_classifier_shuffles_each_reading_once(spark, tmp_path):
+    readings = noisy_fleet(spark, 200_000)
+    rows, _ = shuffled_by(spark, lambda: FAILURE_CLASSIFIER.train_and_score(readings, f"{tmp_path}/model"))
+    assert 200_000 <= rows < 1.5 * 200_000
+
+
+def test_the_classifier_equals_mllibs_and_can_score_from_a_model_saved_by_it(spark, odd_dir, tmp_path):
+    readings, path = read_table(spark, odd_dir, "readings").where("subset != 'FD003'"), f"{tmp_path}/model"
+    ours = FAILURE_CLASSIFIER.train_and_score(readings, path).drop("side", "rul")
+    scaler = Scaler(spark.read.parquet(f"{path}/scaler"), SENSORS, SUBSET_REGIME)
+    train = wear_features(add_side(readings), scaler).where("side = 'train'")
+    examples = train.select(array_to_vector("features").alias("features"), F.expr("double(rul <= 30) AS label"))
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3)
+    Pipeline(stages=[estimator]).fit(examples.localCheckpoint()).save(f"{path}/estimator")
+    assert_same_rows(ours, FAILURE_CLASSIFIER.score(readings, path).select(ours.columns))
